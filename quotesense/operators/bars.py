@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from quotesense.operators.cleaning import priced_quotes
 
-# Quotes of one ticker are ordered by (ts, quote_id): at equal ts the higher id is later.
-_ORDER = F.struct("ts", "quote_id")
+
+
+def _order():
+    """Quotes of one ticker are ordered by (ts, quote_id): at equal ts the higher id is later."""
+    return F.struct("ts", "quote_id")
 
 
 def bar_bucket(unit: str):
@@ -33,10 +36,10 @@ def price_bars(quotes: DataFrame, unit: str = "day") -> DataFrame:
     bucket = bar_bucket(unit)
     name = "bar_date" if unit == "day" else "bucket_start"
     return (quotes.groupBy("ticker", bucket)
-            .agg(F.min_by("price", _ORDER).alias("open"),
+            .agg(F.min_by("price", _order()).alias("open"),
                  F.max("price").alias("high"),
                  F.min("price").alias("low"),
-                 F.max_by("price", _ORDER).alias("close"),
+                 F.max_by("price", _order()).alias("close"),
                  F.count("*").alias("ticks"))
             .select("ticker", name, "open", "high", "low", "close", "ticks"))
 

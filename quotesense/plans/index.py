@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quotesense.operators import bars as B
 from quotesense.operators import index as I
+from quotesense.plans.prices import QUOTES_CTE
 from quotesense.sources.tables import Feeds
 
 
@@ -91,3 +92,58 @@ def abnormal_of(f: Feeds) -> DataFrame:
     return (moves.filter(F.col("ret").isNotNull()).join(idx, "bar_date")
             .select("ticker", "bar_date", "ret", "index_ret",
                     (F.col("ret") - F.col("index_ret")).alias("abnormal")))
+
+
+# Reference SQL (DuckDB) for the tests; see ``quotesense.plans.prices.QUOTES_CTE``.
+
+
+FILLED_CTE = """
+mb AS (SELECT * FROM bars WHERE ticker IN (SELECT ticker FROM companies)),
+td AS (SELECT DISTINCT bar_date FROM mb),
+fst AS (SELECT ticker, min(bar_date) AS f FROM mb GROUP BY ticker),
+grid AS (SELECT fst.ticker, td.bar_date FROM fst JOIN td ON td.bar_date >= fst.f),
+ff AS (
+  SELECT g.ticker, g.bar_date, m.close AS own,
+         last_value(m.close IGNORE NULLS) OVER (PARTITION BY g.ticker ORDER BY g.bar_date
+                                                ROWS UNBOUNDED PRECEDING) AS close
+  FROM grid g LEFT JOIN mb m USING (ticker, bar_date)
+),
+cap AS (
+  SELECT bar_date, sum(CAST(c.shares AS DECIMAL(38, 0)) * ff.close) AS cap, count(*) AS n
+  FROM ff JOIN companies c USING (ticker) GROUP BY bar_date
+),
+d0 AS (SELECT min(bar_date) AS d0 FROM cap WHERE n = (SELECT count(*) FROM companies)),
+idx AS (
+  SELECT bar_date, CAST(cap AS DOUBLE) AS capitalisation,
+         1000 * CAST(cap AS DOUBLE) / (SELECT CAST(cap AS DOUBLE) FROM cap
+                                       WHERE bar_date = (SELECT d0 FROM d0)) AS points
+  FROM cap WHERE bar_date >= (SELECT d0 FROM d0)
+)"""
+
+CLOSES_FORWARD_FILLED_SQL = f"""
+WITH {QUOTES_CTE}, {FILLED_CTE}
+SELECT ticker, bar_date, close, own IS NULL AS carried FROM ff
+"""
+
+INDEX_POINTS_DAILY_SQL = f"""
+WITH {QUOTES_CTE}, {FILLED_CTE}
+SELECT bar_date, capitalisation, points FROM idx
+"""
+
+INDEX_MEMBER_WEIGHTS_SQL = f"""
+WITH {QUOTES_CTE}, {FILLED_CTE},
+mc AS (
+  SELECT ff.ticker, ff.bar_date, CAST(c.shares AS DOUBLE) * CAST(ff.close AS DOUBLE) AS market_cap
+  FROM ff JOIN companies c USING (ticker) WHERE ff.bar_date IN (SELECT bar_date FROM idx)
+)
+SELECT ticker, bar_date, market_cap, market_cap / sum(market_cap) OVER (PARTITION BY bar_date) AS weight
+FROM mc
+"""
+
+ABNORMAL_RETURNS_SQL = f"""
+WITH {QUOTES_CTE}, {FILLED_CTE},
+ir AS (SELECT bar_date, points / lag(points) OVER (ORDER BY bar_date) - 1 AS index_ret FROM idx)
+SELECT r.ticker, r.bar_date, r.ret, i.index_ret, r.ret - i.index_ret AS abnormal
+FROM rets r JOIN ir i USING (bar_date)
+WHERE r.ret IS NOT NULL AND i.index_ret IS NOT NULL AND r.ticker IN (SELECT ticker FROM companies)
+"""

@@ -78,3 +78,73 @@ def intraday_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     moves = (minute.groupBy("ticker", _half_hour_slot(F.col("bucket_start")).alias("slot"))
              .agg(F.avg(F.abs(F.col("close").cast("double") / F.col("open").cast("double") - 1)).alias("mean_abs_ret")))
     return activity.join(moves, ["ticker", "slot"], "left").select("ticker", "slot", "quotes", "days", "mean_abs_ret")
+
+
+# Reference SQL (DuckDB) over the stored tables registered as views; used by
+# the tests to check the DataFrame jobs.  UTC dates come from ``AT TIME ZONE``.
+QUOTES_CTE = """
+uq AS (
+  SELECT quote_id, min(ticker) AS ticker, min(ts) AS ts, min(price) AS price
+  FROM quote_ticks WHERE price IS NOT NULL GROUP BY quote_id
+),
+bars AS (
+  SELECT ticker, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS bar_date,
+         arg_min(price, (ts, quote_id)) AS open, max(price) AS high, min(price) AS low,
+         arg_max(price, (ts, quote_id)) AS close, count(*) AS ticks
+  FROM uq GROUP BY ALL
+),
+moves AS (
+  SELECT ticker, bar_date, close,
+         lag(close) OVER (PARTITION BY ticker ORDER BY bar_date) AS prev_close
+  FROM bars
+),
+rets AS (
+  SELECT ticker, bar_date, close, prev_close, close - prev_close AS change,
+         CAST(close AS DOUBLE) / CAST(prev_close AS DOUBLE) - 1 AS ret
+  FROM moves
+)"""
+
+PRICE_BARS_DAILY_SQL = f"""
+WITH {QUOTES_CTE}
+SELECT ticker, bar_date, open, high, low, close, ticks FROM bars
+"""
+
+COMPANY_MOVES_DAILY_SQL = f"""
+WITH {QUOTES_CTE}
+SELECT ticker, bar_date, close, prev_close, change, ret,
+       CASE WHEN change > 0 THEN 'up' WHEN change < 0 THEN 'down'
+            WHEN change = 0 THEN 'flat' END AS direction
+FROM rets
+"""
+
+LATEST_QUOTES_SQL = f"""
+WITH {QUOTES_CTE},
+last AS (
+  SELECT ticker, arg_max(quote_id, (ts, quote_id)) AS quote_id FROM uq GROUP BY ticker
+)
+SELECT l.ticker, c.name, u.quote_id, u.ts, u.price
+FROM last l JOIN uq u USING (quote_id) LEFT JOIN companies c ON c.ticker = l.ticker
+"""
+
+TOP_MOVERS_SQL = f"""
+WITH {QUOTES_CTE},
+ranked AS (
+  SELECT bar_date, 'gain' AS side, ticker, ret,
+         row_number() OVER (PARTITION BY bar_date ORDER BY ret DESC, ticker) AS rank
+  FROM rets WHERE ret > 0
+  UNION ALL
+  SELECT bar_date, 'loss', ticker, ret,
+         row_number() OVER (PARTITION BY bar_date ORDER BY ret ASC, ticker)
+  FROM rets WHERE ret < 0
+)
+SELECT bar_date, side, CAST(rank AS INTEGER) AS rank, ticker, ret FROM ranked WHERE rank <= 3
+"""
+
+CLOSE_MOVING_AVERAGE_SQL = f"""
+WITH {QUOTES_CTE}
+SELECT ticker, bar_date, close,
+       avg(CAST(close AS DOUBLE)) OVER w AS ma,
+       CAST(count(close) OVER w AS INTEGER) AS bars_used
+FROM bars
+WINDOW w AS (PARTITION BY ticker ORDER BY bar_date ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+"""
