@@ -83,7 +83,7 @@ def lag_episodes(metrics: DataFrame, threshold: float = 1000.0, min_samples: int
     return ep.filter(F.col("samples") >= min_samples).select("instance", "topic", "start_ts", "end_ts", "samples", "peak")
 
 
-def scrape_gaps(metrics: DataFrame, gap_seconds: float | None = None, factor: float = 3.0) -> DataFrame:
+def scrape_gaps(metrics: DataFrame, gap_seconds: float | None = None, factor: float = 1.5) -> DataFrame:
     """Periods in which a broker returned no samples: consecutive distinct scrape
     times more than G seconds apart.
 
