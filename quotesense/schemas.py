@@ -80,25 +80,32 @@ CLEAN_NEWS = T.StructType([
     T.StructField("score", T.DecimalType(5, 4)),
 ])
 
-# Avro schemas the clean records conform to (field order, types, defaults).
+# Avro schemas of the records published on the clean topics: the message key
+# (ticker), the clean record, and the position of the raw message it came from.
 CLEAN_QUOTE_AVRO = """{
   "type": "record", "name": "CleanQuote", "namespace": "quotesense",
   "fields": [
+    {"name": "key", "type": ["null", "string"], "default": null},
     {"name": "quote_id", "type": "long"},
     {"name": "ticker", "type": "string"},
     {"name": "ts", "type": {"type": "long", "logicalType": "timestamp-micros"}},
-    {"name": "price", "type": {"type": "bytes", "logicalType": "decimal", "precision": 18, "scale": 4}}
+    {"name": "price", "type": {"type": "bytes", "logicalType": "decimal", "precision": 18, "scale": 4}},
+    {"name": "kafka_partition", "type": "int"},
+    {"name": "kafka_offset", "type": "long"}
   ]
 }"""
 
 CLEAN_NEWS_AVRO = """{
   "type": "record", "name": "CleanNews", "namespace": "quotesense",
   "fields": [
+    {"name": "key", "type": ["null", "string"], "default": null},
     {"name": "news_id", "type": "long"},
     {"name": "ticker", "type": ["null", "string"], "default": null},
     {"name": "ts", "type": {"type": "long", "logicalType": "timestamp-micros"}},
     {"name": "category", "type": ["null", "string"], "default": null},
     {"name": "text", "type": "string"},
-    {"name": "score", "type": ["null", {"type": "bytes", "logicalType": "decimal", "precision": 5, "scale": 4}], "default": null}
+    {"name": "score", "type": ["null", {"type": "bytes", "logicalType": "decimal", "precision": 5, "scale": 4}], "default": null},
+    {"name": "kafka_partition", "type": "int"},
+    {"name": "kafka_offset", "type": "long"}
   ]
 }"""
