@@ -65,10 +65,10 @@ def live_index(bars: DataFrame, companies: DataFrame, folders: JobFolders) -> No
     run_until_consumed(bars.writeStream.foreachBatch(each), folders.checkpoint)
 
 
-def stream_index_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_index_points(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The index level minute by minute from the live quote stream."""
     folders = JobFolders(spark, "stream_index_points")
-    bars = minute_bars(live_quotes(stream_table(spark, data_dir, "quote_ticks")))
+    bars = minute_bars(live_quotes(stream_table(spark, data_dir, "quote_ticks", files_per_batch)))
     live_index(bars, Feeds(spark, data_dir).companies, folders)
     return spark.read.parquet(folders.output).select("bucket_start", "points")
 
@@ -98,10 +98,10 @@ def spike_alerts(bars: DataFrame, folders: JobFolders, threshold: float = 0.05)
     run_until_consumed(bars.writeStream.foreachBatch(each), folders.checkpoint)
 
 
-def stream_price_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_price_spike_alerts(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Minute closes more than five percent away from the previous minute bar."""
     folders = JobFolders(spark, "stream_price_spike_alerts")
-    bars = minute_bars(live_quotes(stream_table(spark, data_dir, "quote_ticks")))
+    bars = minute_bars(live_quotes(stream_table(spark, data_dir, "quote_ticks", files_per_batch)))
     spike_alerts(bars, folders, 0.05)
     return spark.read.parquet(folders.output).select("ticker", "bucket_start", "prev_close", "close", "ret")
 
@@ -139,8 +139,8 @@ def news_alerts(news: DataFrame, companies: DataFrame, folders: JobFolders, thre
     run_until_consumed(news.writeStream.foreachBatch(each), folders.checkpoint)
 
 
-def stream_news_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_news_alerts(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Alerts for strongly positive or negative news about index members."""
     folders = JobFolders(spark, "stream_news_alerts")
-    news_alerts(stream_table(spark, data_dir, "news_items"), Feeds(spark, data_dir).companies, folders, 0.8)
+    news_alerts(stream_table(spark, data_dir, "news_items", files_per_batch), Feeds(spark, data_dir).companies, folders, 0.8)
     return spark.read.parquet(folders.output).select(*ALERT_COLUMNS)

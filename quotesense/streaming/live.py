@@ -54,9 +54,9 @@ def _to_parquet(df: DataFrame, folders: JobFolders, mode: str = "append") -> Dat
     return df.sparkSession.read.schema(df.schema).parquet(folders.output)
 
 
-def stream_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_price_bars(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Finished one-minute bars per company from the live quote stream."""
-    bars = minute_bars(live_quotes(stream_table(spark, data_dir, "quote_ticks")))
+    bars = minute_bars(live_quotes(stream_table(spark, data_dir, "quote_ticks", files_per_batch)))
     return _to_parquet(bars, JobFolders(spark, "stream_price_bars"))
 
 
@@ -68,9 +68,9 @@ def sentiment_windows(news: DataFrame, length: str = "1 hour", slide: str = "15
             .select("ticker", F.col("window.start").alias("window_start"), "items", "scored", "mean_score"))
 
 
-def stream_sentiment_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sentiment_windows(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Rolling one-hour news sentiment per company, every fifteen minutes."""
-    out = sentiment_windows(live_news(stream_table(spark, data_dir, "news_items")))
+    out = sentiment_windows(live_news(stream_table(spark, data_dir, "news_items", files_per_batch)))
     return _to_parquet(out, JobFolders(spark, "stream_sentiment_windows"))
 
 
@@ -94,10 +94,10 @@ def related_quotes(news: DataFrame, quotes: DataFrame, horizon_minutes: int = 5)
     return agg.select("news_id", "version", "ticker", "quotes_after", "first_price", "last_price", move.alias("move"))
 
 
-def stream_related_news(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_related_news(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Each live news item with the company's price reaction in the next five minutes."""
-    news = live_news(stream_table(spark, data_dir, "news_items"))
-    quotes = live_quotes(stream_table(spark, data_dir, "quote_ticks"))
+    news = live_news(stream_table(spark, data_dir, "news_items", files_per_batch))
+    quotes = live_quotes(stream_table(spark, data_dir, "quote_ticks", files_per_batch))
     return _to_parquet(related_quotes(news, quotes), JobFolders(spark, "stream_related_news"))
 
 
@@ -125,9 +125,9 @@ def distinct_tickers(news: DataFrame) -> DataFrame:
             .select(F.col("window.start").alias("window_start"), "items", "approx_tickers"))
 
 
-def stream_distinct_tickers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_distinct_tickers_approx(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Live hourly breadth: how many different companies are in the news."""
-    out = distinct_tickers(live_news(stream_table(spark, data_dir, "news_items")))
+    out = distinct_tickers(live_news(stream_table(spark, data_dir, "news_items", files_per_batch)))
     return _to_parquet(out, JobFolders(spark, "stream_distinct_tickers_approx"))
 
 
@@ -138,14 +138,14 @@ def latest_by_ticker(quotes: DataFrame) -> DataFrame:
             .select("ticker", "q.quote_id", "q.ts", "q.price"))
 
 
-def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_quotes(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Continuously updated latest price per company.
 
     Complete mode rewrites the small per-ticker table after every micro-batch
     into a folder per batch; the newest complete batch is the current table.
     """
     folders = JobFolders(spark, "stream_latest_quotes")
-    latest = latest_by_ticker(stream_table(spark, data_dir, "quote_ticks"))
+    latest = latest_by_ticker(stream_table(spark, data_dir, "quote_ticks", files_per_batch))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{folders.output}/batch={batch_id}")
