@@ -41,8 +41,14 @@ def first_copies(ticks: DataFrame) -> DataFrame:
     return ticks.groupBy("quote_id").agg(best.alias("r")).select("quote_id", "r.*")
 
 
-def latest_news(news: DataFrame) -> DataFrame:
-    """One row per ``news_id``: its highest version (copies of an edition are equal)."""
+def latest_news(news: DataFrame, *columns: str) -> DataFrame:
+    """One row per ``news_id``: its highest version (copies of an edition are equal).
+
+    Name the ``columns`` a caller needs: only those are carried through the
+    reduction, so a job that needs the score never reads the long texts.
+    """
+    if columns:
+        news = news.select("news_id", "version", *[c for c in columns if c not in ("news_id", "version")])
     cols = [c for c in news.columns if c != "news_id"]
     return (news.groupBy("news_id")
             .agg(F.max_by(F.struct(*cols), F.col("version")).alias("r"))
@@ -51,7 +57,7 @@ def latest_news(news: DataFrame) -> DataFrame:
 
 def scored_member_news(news: DataFrame) -> DataFrame:
     """Latest editions about a company (non-NULL ticker) with a feed score."""
-    return latest_news(news).filter(F.col("ticker").isNotNull() & F.col("score").isNotNull())
+    return latest_news(news, "ticker", "ts", "score").filter(F.col("ticker").isNotNull() & F.col("score").isNotNull())
 
 
 def with_category_key(news: DataFrame) -> DataFrame:

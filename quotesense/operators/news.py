@@ -12,7 +12,7 @@ from quotesense.operators.cleaning import latest_news
 
 def label_news(news: DataFrame) -> DataFrame:
     """Latest edition of each item with its feed label."""
-    return latest_news(news).select("news_id", "ticker", "ts", "score",
+    return latest_news(news, "ticker", "ts", "score").select("news_id", "ticker", "ts", "score",
                                     sentiment_label("score").alias("label"))
 
 
@@ -38,7 +38,7 @@ def lexicon_scores(news: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def daily_scores(news: DataFrame) -> DataFrame:
     """Mean feed score per ticker and UTC date over latest editions with a score."""
-    latest = latest_news(news)
+    latest = latest_news(news, "ticker", "ts", "score")
     return (latest.filter(F.col("ticker").isNotNull() & F.col("score").isNotNull())
             .groupBy("ticker", F.to_date("ts").alias("bar_date"))
             .agg(F.avg(F.col("score").cast("double")).alias("mean_score")))
@@ -46,7 +46,7 @@ def daily_scores(news: DataFrame) -> DataFrame:
 
 def sentiment_series(news: DataFrame) -> DataFrame:
     """Daily volume, mean score and label counts per ticker (NULL = market-wide)."""
-    latest = latest_news(news).withColumn("label", sentiment_label("score"))
+    latest = latest_news(news, "ticker", "ts", "score").withColumn("label", sentiment_label("score"))
     return (latest.groupBy("ticker", F.to_date("ts").alias("news_date"))
             .agg(F.count("*").alias("items"),
                  F.count("score").alias("scored"),
@@ -63,7 +63,7 @@ def sentiment_moving_average(news: DataFrame, days: int = 7) -> DataFrame:
     the day number then adds up the preceding calendar days without filling
     empty days, and the mean weighs every item equally.
     """
-    latest = latest_news(news).filter(F.col("ticker").isNotNull() & F.col("score").isNotNull())
+    latest = latest_news(news, "ticker", "ts", "score").filter(F.col("ticker").isNotNull() & F.col("score").isNotNull())
     daily = (latest.groupBy("ticker", F.to_date("ts").alias("news_date"))
              .agg(F.count("*").alias("n"), F.sum(F.col("score").cast("double")).alias("s")))
     dayno = F.unix_date("news_date")
@@ -74,7 +74,7 @@ def sentiment_moving_average(news: DataFrame, days: int = 7) -> DataFrame:
 
 
 def label_crosscheck(news: DataFrame, lexicon: DataFrame) -> DataFrame:
-    latest = latest_news(news).filter(F.col("score").isNotNull())
+    latest = latest_news(news, "category", "text", "score").filter(F.col("score").isNotNull())
     scored = latest.join(lexicon_scores(latest, lexicon), "news_id")
     return (scored.groupBy(category_key("category").alias("category"),
                            sentiment_label("score").alias("feed_label"),
@@ -84,7 +84,8 @@ def label_crosscheck(news: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def extremes(news: DataFrame, k: int = 3) -> DataFrame:
     """Top-k most positive and most negative items per ticker; ties to the lower id."""
-    latest = latest_news(news).filter(F.col("ticker").isNotNull() & F.col("score").isNotNull())
+    latest = latest_news(news, "ticker", "ts", "score", "headline").filter(
+        F.col("ticker").isNotNull() & F.col("score").isNotNull())
     pos = Window.partitionBy("ticker").orderBy(F.col("score").desc(), "news_id")
     neg = Window.partitionBy("ticker").orderBy(F.col("score").asc(), "news_id")
     cols = ["ticker", "news_id", "score", "ts", "headline"]
@@ -97,7 +98,7 @@ def extremes(news: DataFrame, k: int = 3) -> DataFrame:
 
 
 def source_bias(news: DataFrame) -> DataFrame:
-    latest = latest_news(news).filter(F.col("score").isNotNull())
+    latest = latest_news(news, "source", "score").filter(F.col("score").isNotNull())
     s = F.col("score").cast("double")
     per_source = latest.groupBy("source").agg(
         F.count("*").alias("items"), F.sum(s).alias("total"),
@@ -120,7 +121,7 @@ def burst_days(news: DataFrame, z: float = 2.0) -> DataFrame:
     mean = S / D, var = Q / D - mean^2 with S, Q the sum and the sum of
     squares of the non-zero days.  No calendar grid is needed.
     """
-    latest = latest_news(news)
+    latest = latest_news(news, "ticker", "ts")
     daily = latest.groupBy("ticker", F.to_date("ts").alias("news_date")).agg(F.count("*").alias("items"))
     everything = Window.partitionBy()
     span_days = (F.datediff(F.max("news_date").over(everything),
@@ -155,7 +156,7 @@ def revision_audit(news: DataFrame) -> DataFrame:
 
 
 def report_cube(news: DataFrame) -> DataFrame:
-    latest = latest_news(news).select(
+    latest = latest_news(news, "ticker", "source", "score", "ts", "category").select(
         "news_id", "ticker", "source", "score",
         F.to_date("ts").alias("news_date"), category_key("category").alias("category"))
     cube = latest.cube("ticker", "news_date", "category").agg(

@@ -25,7 +25,7 @@ SEED = 42
 
 def score_features(news: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Latest editions with their text (headline and body, NFC) and lexicon features."""
-    latest = latest_news(news)
+    latest = latest_news(news, "headline", "text", "score")
     docs = compose_accents(
         latest.select("news_id", F.concat_ws(" ", "headline", "text").alias("doc"),
                       F.col("score").cast("double").alias("label")), "doc")
@@ -63,7 +63,7 @@ def direction_features(ticks: DataFrame, news: DataFrame, companies: DataFrame)
     moves = B.member_returns(ticks, companies)
     w = Window.partitionBy("ticker").orderBy("bar_date")
     tone = N.daily_scores(news)
-    volume = (latest_news(news).filter(F.col("ticker").isNotNull())
+    volume = (latest_news(news, "ticker", "ts").filter(F.col("ticker").isNotNull())
               .groupBy("ticker", F.to_date("ts").alias("bar_date")).agg(F.count("*").alias("news_items")))
     feats = (moves.select("ticker", "bar_date", "ret",
                           F.lag("ret", 1).over(w).alias("ret_1"), F.lag("ret", 2).over(w).alias("ret_2"),

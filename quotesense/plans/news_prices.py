@@ -14,7 +14,7 @@ HORIZON_MINUTES = 60
 
 
 def price_at_news_of(news: DataFrame, quotes: DataFrame) -> DataFrame:
-    latest = latest_news(news).select("news_id", "ticker", F.col("ts").alias("news_ts"))
+    latest = latest_news(news, "ticker", "ts").select("news_id", "ticker", F.col("ts").alias("news_ts"))
     probes = latest.filter(F.col("ticker").isNotNull()).select(
         F.col("news_id").alias("probe_id"), "ticker", F.col("news_ts").alias("probe_ts"))
     found = asof_quotes(probes, quotes).withColumnRenamed("probe_id", "news_id")
@@ -34,7 +34,7 @@ def impact_of(news: DataFrame, quotes: DataFrame, horizon_minutes: int = HORIZON
     The last quote in (t, t + h] is the as-of quote at t + h when that quote
     is later than t, so both prices are as-of lookups.
     """
-    latest = latest_news(news).filter(F.col("ticker").isNotNull()).select("news_id", "ticker", "ts")
+    latest = latest_news(news, "ticker", "ts").filter(F.col("ticker").isNotNull()).select("news_id", "ticker", "ts")
     before = asof_quotes(latest.select(F.col("news_id").alias("probe_id"), "ticker", F.col("ts").alias("probe_ts")),
                          quotes)
     end = F.col("ts") + F.expr(f"INTERVAL {int(horizon_minutes)} MINUTES")
@@ -59,7 +59,7 @@ def category_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean one-hour reaction by news category and sentiment label."""
     f = Feeds(spark, data_dir)
     impact = impact_of(f.news_items, priced_quotes(f.quote_ticks))
-    labels = latest_news(f.news_items).select(
+    labels = latest_news(f.news_items, "category", "score").select(
         "news_id", category_key("category").alias("category"), sentiment_label("score").alias("label"))
     j = impact.join(labels, "news_id").filter(F.col("impact").isNotNull() & F.col("label").isNotNull())
     return (j.groupBy("category", "label")
