@@ -1,11 +1,11 @@
 """As-of lookups: the last quote of a ticker at or before a given instant.
 
 Spark has no as-of join, so probes (news items, shifted times) and quotes
-are unioned and ordered by time within (ticker, hour); a running
-``last(ignorenulls)`` gives each probe the latest quote of its hour.  A probe
-whose hour has no earlier quote takes the latest quote of any earlier hour
-from a per-hour summary carried forward per ticker (one row per ticker and
-active hour, bounded by the calendar).  No window spans a ticker's history,
+are unioned and ordered by time within (ticker, minute); a running
+``last(ignorenulls)`` gives each probe the latest quote of its minute.  A
+probe whose minute has no earlier quote takes the latest quote of any
+earlier minute from a per-minute summary carried forward per ticker (one row
+per ticker and active minute, bounded by the calendar).  No window spans a ticker's history,
 so a ticker holding a large share of all quotes does not end up in one task.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def asof_quotes(probes: DataFrame, quotes: DataFrame, unit: str = "hour") -> DataFrame:
+def asof_quotes(probes: DataFrame, quotes: DataFrame, unit: str = "minute") -> DataFrame:
     """For each probe (probe_id, ticker, probe_ts) the last quote with ts <= probe_ts.
 
     ``quotes`` holds unique priced quotes (quote_id, ticker, ts, price); order

@@ -14,26 +14,24 @@ from quotesense.sources.tables import Feeds
 HISTORY_SCHEMA = T.StructType(schemas.QUOTE_TICKS.fields + [T.StructField("trade_date", T.DateType())])
 
 
-def compact_quote_history(spark: SparkSession, path: str) -> None:
-    """Rewrite history at ``path`` so each trade date holds one row per quote_id.
+def compact_quote_history(spark: SparkSession, path: str, target: str) -> None:
+    """Write a compacted version of the history at ``path`` to ``target``.
 
     Copies of a quote share its ts, hence its trade date, so the reduction
     (earliest received_at, then lowest partition and offset) never crosses
-    dates.  The result is materialised with ``checkpoint()`` and then
-    replaces the dates with dynamic partition overwrite: each date's new
-    files are complete before its old ones are replaced.  Compacting again
-    changes nothing.
+    dates.  The new version is written beside the old one, partitioned by
+    trade_date; readers switch to it once it is complete, so no date is ever
+    missing or half-written.  Compacting a compacted history changes nothing.
     """
     history = spark.read.schema(HISTORY_SCHEMA).parquet(path)
-    compacted = first_copies(history).checkpoint()
-    (compacted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("trade_date").parquet(path))
+    compacted = first_copies(history)
+    compacted.write.mode("overwrite").partitionBy("trade_date").parquet(target)
 
 
 def quote_history_compact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the quote table as date-partitioned history, compact it, and read it back."""
-    path = work_dir(spark, "quote_history_compact") + "/quotes"
-    archive_quote_history(Feeds(spark, data_dir).quote_ticks, path)
-    compact_quote_history(spark, path)
-    return spark.read.schema(HISTORY_SCHEMA).parquet(path).select(
+    """Archive the quote table as date-partitioned history, compact it, and read the new version."""
+    root = work_dir(spark, "quote_history_compact")
+    archive_quote_history(Feeds(spark, data_dir).quote_ticks, f"{root}/v1")
+    compact_quote_history(spark, f"{root}/v1", f"{root}/v2")
+    return spark.read.schema(HISTORY_SCHEMA).parquet(f"{root}/v2").select(
         "quote_id", "ticker", "ts", "price", "received_at", "kafka_partition", "kafka_offset", "trade_date")

@@ -3,11 +3,8 @@
 Two stores share one contract -- merge a batch on its key so that replays and
 retries never create duplicates:
 
-* ``merge_keyed_files``: a Parquet table hash-partitioned into buckets of
-  the key.  A batch rewrites only the buckets its keys fall into: the
-  current rows of those buckets and the batch are reduced per key by the
-  caller's rule, lineage is cut with ``checkpoint()``, and the buckets are
-  replaced with dynamic partition overwrite.
+* ``merge_keyed_files``: a Parquet table partitioned by a function of the
+  key.  A batch rewrites only the partitions its keys fall into.
 * ``merge_jdbc``: a relational table.  The batch goes to a staging table with
   Spark's JDBC writer, and one ``MERGE`` statement on the key applies it.
 """
@@ -19,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BUCKET = "_bucket"
+PART = "_part"
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -32,32 +29,42 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def partition_values(df: DataFrame, column: str) -> list:
+    """The distinct values of a partition column in a micro-batch (a handful of
+    dates or id ranges), used as an explicit partition filter."""
+    return [r[0] for r in df.select(column).distinct().collect()]
+
+
 def merge_keyed_files(batch: DataFrame, path: str, key: str, reduce_rows: Callable[[DataFrame], DataFrame],
-                      buckets: int = 64) -> None:
+                      partition_of: Callable[[], F.Column]) -> None:
     """Merge ``batch`` into the keyed Parquet table at ``path``.
 
-    ``reduce_rows`` turns a DataFrame holding several rows per key into one
-    row per key; it must be idempotent (reducing a reduced table changes
-    nothing), which is what makes a replayed batch harmless.
+    ``partition_of()`` gives each row's storage partition and must depend on
+    the key only (all copies of a key land in one partition), e.g. the event
+    date of a quote or the range of a rising news id.  A batch then rewrites
+    just the partitions it touches: their current rows and the batch are
+    reduced per key by ``reduce_rows``, lineage is cut with ``checkpoint()``
+    (the partitions are read from the table they replace), and they are
+    replaced with dynamic partition overwrite.  ``reduce_rows`` must be
+    idempotent, which makes a replayed batch harmless.
     """
     spark = batch.sparkSession
-    incoming = batch.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)))
+    incoming = batch.withColumn(PART, partition_of())
+    touched = partition_values(incoming, PART)
+    if not touched:
+        return
     if _path_exists(spark, path):
-        current = spark.read.schema(incoming.schema).parquet(path)
-        touched = incoming.select(BUCKET).distinct()
-        current = current.join(touched, BUCKET, "left_semi")
+        current = spark.read.schema(incoming.schema).parquet(path).filter(F.col(PART).isin(touched))
         rows = current.unionByName(incoming)
     else:
         rows = incoming
-    merged = reduce_rows(rows.drop(BUCKET)).withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)))
-    # The merged buckets are read from the table they replace: materialise first.
-    merged = merged.checkpoint()
+    merged = reduce_rows(rows.drop(PART)).withColumn(PART, partition_of()).checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
+     .partitionBy(PART).parquet(path))
 
 
 def read_keyed_files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET)
+    return spark.read.parquet(path).drop(PART)
 
 
 def merge_jdbc(batch: DataFrame, url: str, table: str, keys: list, columns: list,

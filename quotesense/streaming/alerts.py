@@ -128,10 +128,10 @@ def news_alerts(news: DataFrame, companies: DataFrame, folders: JobFolders, thre
                  .select("news_id", "version", "r.ticker", "r.ts", "r.score",
                          sentiment_label("r.score").alias("label"), "received_at")
                  .withColumn("news_date", F.to_date("ts"))).persist()
-        if batch_id > 0 and not first.isEmpty():
+        dates = [r[0] for r in first.select("news_date").distinct().collect()]
+        if batch_id > 0 and dates:
             sent = (spark.read.parquet(folders.output)
-                    .filter(F.col("batch") < batch_id)
-                    .join(first.select("news_date").distinct(), "news_date", "left_semi")
+                    .filter((F.col("batch") < batch_id) & F.col("news_date").isin(dates))
                     .select("news_id", "version"))
             first = first.join(sent, ["news_id", "version"], "left_anti")
         write_batch_output(first, folders.output, batch_id, partition_by="news_date")

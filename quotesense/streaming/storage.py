@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from quotesense import schemas
 from quotesense.operators.bars import price_bars
-from quotesense.sources.serving import _path_exists, merge_keyed_files, read_keyed_files
+from quotesense.sources.serving import _path_exists, merge_keyed_files, partition_values, read_keyed_files
 from quotesense.streaming.runtime import JobFolders, run_until_consumed, stream_table
 
 
@@ -38,12 +38,15 @@ def quote_serving_upsert(spark: SparkSession, data_dir: str, files_per_batch: in
         "quote_id", "ticker", "ts", "price", F.col("received_at").alias("first_received_at"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        merge_keyed_files(batch, folders.output, "quote_id", reduce_quotes)
+        # Copies of a quote share its ts, so the trade date is a function of the key.
+        merge_keyed_files(batch, folders.output, "quote_id", reduce_quotes, lambda: F.to_date("ts"))
 
     run_until_consumed(stream.writeStream.foreachBatch(each), folders.checkpoint)
     return read_keyed_files(spark, folders.output).select("quote_id", "ticker", "ts", "price", "first_received_at")
 
 
+NEWS_ID_RANGE = 1 << 16
+
 NEWS_COLUMNS = ["news_id", "version", "ticker", "ts", "received_at", "source", "category", "headline", "text", "score"]
 
 
@@ -53,7 +56,8 @@ def news_serving_upsert(spark: SparkSession, data_dir: str, files_per_batch: int
     stream = stream_table(spark, data_dir, "news_items", files_per_batch)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        merge_keyed_files(batch, folders.output, "news_id", reduce_news)
+        # News ids rise in publication order: a batch touches few id ranges.
+        merge_keyed_files(batch, folders.output, "news_id", reduce_news, lambda: F.floor(F.col("news_id") / NEWS_ID_RANGE))
 
     run_until_consumed(stream.writeStream.foreachBatch(each), folders.checkpoint)
     return read_keyed_files(spark, folders.output).select(*NEWS_COLUMNS)
@@ -67,9 +71,10 @@ def archive_new_rows(batch: DataFrame, path: str, key: list, date_col: str) -> N
     """
     spark = batch.sparkSession
     rows = batch.dropDuplicates(key).withColumn(date_col, F.to_date("ts"))
-    if _path_exists(spark, path):
+    dates = partition_values(rows, date_col)
+    if _path_exists(spark, path) and dates:
         stored = (spark.read.schema(rows.schema).parquet(path)
-                  .join(rows.select(date_col).distinct(), date_col, "left_semi")
+                  .filter(F.col(date_col).isin(dates))
                   .select(*key))
         rows = rows.join(stored, key, "left_anti")
     rows.write.mode("append").partitionBy(date_col).parquet(path)
@@ -113,16 +118,16 @@ def incremental_bars(batch: DataFrame, quote_store: str, bars_path: str) -> None
               .groupBy("quote_id").agg(F.min("ticker").alias("ticker"), F.min("ts").alias("ts"),
                                        F.min("price").alias("price"))
               .withColumn("bar_date", F.to_date("ts")))
-    dates = quotes.select("bar_date").distinct()
+    dates = partition_values(quotes, "bar_date")
+    if not dates:
+        return
     if _path_exists(spark, quote_store):
-        stored = spark.read.schema(quotes.schema).parquet(quote_store).join(dates, "bar_date", "left_semi")
+        stored = spark.read.schema(quotes.schema).parquet(quote_store).filter(F.col("bar_date").isin(dates))
         new = quotes.join(stored.select("quote_id"), "quote_id", "left_anti")
     else:
         new = quotes
     new.write.mode("append").partitionBy("bar_date").parquet(quote_store)
-    if not _path_exists(spark, quote_store):
-        return
-    touched = spark.read.schema(quotes.schema).parquet(quote_store).join(dates, "bar_date", "left_semi")
+    touched = spark.read.schema(quotes.schema).parquet(quote_store).filter(F.col("bar_date").isin(dates))
     bars = price_bars(touched, "day")
     (bars.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bar_date").parquet(bars_path))
