@@ -147,3 +147,67 @@ SELECT r.ticker, r.bar_date, r.ret, i.index_ret, r.ret - i.index_ret AS abnormal
 FROM rets r JOIN ir i USING (bar_date)
 WHERE r.ret IS NOT NULL AND i.index_ret IS NOT NULL AND r.ticker IN (SELECT ticker FROM companies)
 """
+
+INDEX_CONTRIBUTION_SQL = f"""
+WITH {QUOTES_CTE}, {FILLED_CTE},
+base AS (SELECT cap AS base_cap FROM cap WHERE bar_date = (SELECT d0 FROM d0)),
+steps AS (
+  SELECT ticker, bar_date, close, lag(close) OVER (PARTITION BY ticker ORDER BY bar_date) AS prev FROM ff
+),
+ip AS (SELECT bar_date, points, lag(points) OVER (ORDER BY bar_date) AS prev_points FROM idx)
+SELECT s.ticker, s.bar_date,
+       1000.0 * CAST(c.shares AS DOUBLE) * CAST(s.close - s.prev AS DOUBLE) / CAST((SELECT base_cap FROM base) AS DOUBLE)
+         AS points_change,
+       CASE WHEN ip.points <> ip.prev_points THEN
+         1000.0 * CAST(c.shares AS DOUBLE) * CAST(s.close - s.prev AS DOUBLE)
+         / CAST((SELECT base_cap FROM base) AS DOUBLE) / (ip.points - ip.prev_points) END AS share_of_move
+FROM steps s JOIN ip USING (bar_date) JOIN companies c USING (ticker)
+WHERE ip.prev_points IS NOT NULL
+"""
+
+_MINUTE_FILLED_CTE = """
+mq AS (
+  SELECT quote_id, min(ticker) AS ticker, min(ts) AS ts, min(price) AS price
+  FROM quote_ticks WHERE price IS NOT NULL GROUP BY quote_id
+),
+mbars AS (
+  SELECT ticker, date_trunc('minute', ts AT TIME ZONE 'UTC') AS bucket_start,
+         arg_max(price, (ts, quote_id)) AS close
+  FROM mq WHERE ticker IN (SELECT ticker FROM companies) GROUP BY ALL
+),
+mt AS (SELECT DISTINCT bucket_start FROM mbars),
+mfirst AS (SELECT ticker, min(bucket_start) AS f FROM mbars GROUP BY ticker),
+mgrid AS (SELECT mfirst.ticker, mt.bucket_start FROM mfirst JOIN mt ON mt.bucket_start >= mfirst.f),
+mff AS (
+  SELECT g.ticker, g.bucket_start,
+         last_value(b.close IGNORE NULLS) OVER (PARTITION BY g.ticker ORDER BY g.bucket_start
+                                                ROWS UNBOUNDED PRECEDING) AS close
+  FROM mgrid g LEFT JOIN mbars b USING (ticker, bucket_start)
+),
+mcap AS (
+  SELECT bucket_start, sum(CAST(c.shares AS DECIMAL(38, 0)) * mff.close) AS cap, count(*) AS n
+  FROM mff JOIN companies c USING (ticker) GROUP BY bucket_start
+),
+m0 AS (SELECT min(bucket_start) AS m0 FROM mcap WHERE n = (SELECT count(*) FROM companies)),
+midx AS (
+  SELECT bucket_start, 1000 * CAST(cap AS DOUBLE) / (SELECT CAST(cap AS DOUBLE) FROM mcap
+                                                    WHERE bucket_start = (SELECT m0 FROM m0)) AS points
+  FROM mcap WHERE bucket_start >= (SELECT m0 FROM m0)
+)"""
+
+INDEX_POINTS_MINUTE_SQL = f"""
+WITH {_MINUTE_FILLED_CTE}
+SELECT bucket_start, points FROM midx
+"""
+
+INDEX_DAILY_EVOLUTION_SQL = f"""
+WITH {_MINUTE_FILLED_CTE},
+d AS (
+  SELECT CAST(bucket_start AS DATE) AS index_date, arg_min(points, bucket_start) AS open, max(points) AS high,
+         min(points) AS low, arg_max(points, bucket_start) AS close
+  FROM midx GROUP BY 1
+)
+SELECT index_date, open, high, low, close, lag(close) OVER (ORDER BY index_date) AS prev_close,
+       close / lag(close) OVER (ORDER BY index_date) - 1 AS change
+FROM d
+"""

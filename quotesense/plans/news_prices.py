@@ -107,3 +107,14 @@ FROM ln n LEFT JOIN b ON b.news_id = n.news_id AND b.rn = 1
           LEFT JOIN a ON a.news_id = n.news_id AND a.rn = 1
 WHERE n.ticker IS NOT NULL
 """
+
+CATEGORY_IMPACT_SQL = NEWS_PRICE_IMPACT_SQL.replace(
+    "SELECT n.news_id, n.ticker, b.price AS price_before, a.price AS price_after,",
+    "SELECT n.news_id, lower(trim(n.category)) AS category,\n"
+    "       CASE WHEN n.score IS NULL THEN NULL WHEN n.score > 0.1 THEN 'positive'\n"
+    "            WHEN n.score < -0.1 THEN 'negative' ELSE 'neutral' END AS label,") .replace(
+    "WITH", "WITH imp AS (WITH", 1) + """)
+SELECT category, label, count(*) AS items, avg(impact) AS mean_impact,
+       avg(CASE WHEN impact > 0 THEN 1.0 ELSE 0.0 END) AS positive_share
+FROM imp WHERE impact IS NOT NULL AND label IS NOT NULL GROUP BY ALL
+"""

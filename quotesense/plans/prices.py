@@ -148,3 +148,37 @@ SELECT ticker, bar_date, close,
 FROM bars
 WINDOW w AS (PARTITION BY ticker ORDER BY bar_date ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
 """
+
+PRICE_BARS_MINUTE_SQL = """
+WITH uq AS (
+  SELECT quote_id, min(ticker) AS ticker, min(ts) AS ts, min(price) AS price
+  FROM quote_ticks WHERE price IS NOT NULL GROUP BY quote_id
+)
+SELECT ticker, date_trunc('minute', ts AT TIME ZONE 'UTC') AS bucket_start,
+       arg_min(price, (ts, quote_id)) AS open, max(price) AS high, min(price) AS low,
+       arg_max(price, (ts, quote_id)) AS close, count(*) AS ticks
+FROM uq GROUP BY ALL
+"""
+
+INTRADAY_ACTIVITY_PROFILE_SQL = """
+WITH uq AS (
+  SELECT quote_id, min(ticker) AS ticker, min(ts) AS ts, min(price) AS price
+  FROM quote_ticks WHERE price IS NOT NULL GROUP BY quote_id
+),
+q AS (SELECT ticker, ts AT TIME ZONE 'UTC' AS t, quote_id, price FROM uq),
+slots AS (
+  SELECT ticker, strftime(time_bucket(INTERVAL 30 MINUTE, t), '%H:%M') AS slot, count(*) AS quotes,
+         count(DISTINCT CAST(t AS DATE)) AS days
+  FROM q GROUP BY ALL
+),
+mb AS (
+  SELECT ticker, date_trunc('minute', t) AS m, arg_min(price, (t, quote_id)) AS o, arg_max(price, (t, quote_id)) AS c
+  FROM q GROUP BY ALL
+),
+mv AS (
+  SELECT ticker, strftime(time_bucket(INTERVAL 30 MINUTE, m), '%H:%M') AS slot,
+         avg(abs(CAST(c AS DOUBLE) / CAST(o AS DOUBLE) - 1)) AS mean_abs_ret
+  FROM mb GROUP BY ALL
+)
+SELECT s.ticker, s.slot, s.quotes, s.days, m.mean_abs_ret FROM slots s LEFT JOIN mv m USING (ticker, slot)
+"""
