@@ -69,3 +69,20 @@ def daily_moves(ticks: DataFrame) -> DataFrame:
 def member_returns(ticks: DataFrame, companies: DataFrame) -> DataFrame:
     """Daily returns of index members only (semi-join on the member list)."""
     return daily_moves(ticks).join(companies.select("ticker"), "ticker", "left_semi")
+
+
+def enrich_company(df: DataFrame, companies: DataFrame) -> DataFrame:
+    """Attach company name and shares (the index weight); non-members keep NULLs.
+
+    ``companies`` is a fixed dimension; Spark broadcasts it when its size
+    estimate is under the broadcast threshold and shuffles otherwise.
+    """
+    return df.join(companies.select("ticker", "name", "shares"), "ticker", "left")
+
+
+def moving_average(series: DataFrame, column: str, n: int, key: str = "ticker", order: str = "bar_date") -> DataFrame:
+    """Add ``ma`` (mean of ``column`` over the last ``n`` rows of each key, this
+    one included) and ``rows_used``."""
+    w = Window.partitionBy(key).orderBy(order).rowsBetween(-(n - 1), 0)
+    return series.withColumn("ma", F.avg(F.col(column).cast("double")).over(w)).withColumn(
+        "rows_used", F.count(column).over(w).cast("int"))

@@ -158,3 +158,23 @@ def first_delivery(accepted: DataFrame, key: str, columns) -> DataFrame:
     rec = F.struct(*[c for c in columns if c != key], F.col("kafka_ts").alias("received_at"))
     return (accepted.groupBy(key).agg(F.min_by(rec, order).alias("r"))
             .select(key, "r.*"))
+
+
+def decode_messages(messages: DataFrame, kind: str) -> DataFrame:
+    """Decode raw messages of one feed (``quotes`` or ``news``) into typed
+    columns with ``reason`` (NULL when the message passes every rule)."""
+    if kind == "quotes":
+        return validate_quotes(messages)
+    if kind == "news":
+        return validate_news(messages)
+    raise ValueError(f"unknown feed {kind!r}")
+
+
+def repackage_avro(records: DataFrame, kind: str) -> DataFrame:
+    """Clean records in the field order and types of the feed's Avro schema
+    (``quotesense.schemas.CLEAN_QUOTE_AVRO`` / ``CLEAN_NEWS_AVRO``)."""
+    from quotesense import schemas
+    schema = schemas.CLEAN_QUOTE if kind == "quotes" else schemas.CLEAN_NEWS
+    return records.select(F.col("ticker").alias("key"),
+                          *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields],
+                          F.col("kafka_partition").cast("int"), F.col("kafka_offset").cast("long"))

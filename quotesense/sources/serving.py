@@ -104,3 +104,19 @@ def read_sql_table(spark: SparkSession, url: str, table: str, split_column: str
         return spark.read.jdbc(url, table, properties=props)
     return spark.read.jdbc(url, table, column=split_column, lowerBound=lower, upperBound=upper,
                            numPartitions=partitions, properties=props)
+
+
+def write_sql_table(records: DataFrame, url: str, table: str, keys: list, columns: list, checkpoint: str,
+                    properties: dict | None = None, when_matched: str | None = None, trigger: dict | None = None):
+    """Start a streaming query that upserts each micro-batch into a relational table.
+
+    Every batch is reduced to one row per key before the MERGE, so a replayed
+    batch matches existing keys and inserts nothing new.
+    """
+    def each(batch: DataFrame, batch_id: int) -> None:
+        merge_jdbc(batch.dropDuplicates(keys), url, table, keys, columns, properties, when_matched)
+
+    writer = records.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()

@@ -52,3 +52,18 @@ class Feeds:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.data_dir, name)
         return self._cache[name]
+
+
+def register_views(spark: SparkSession, data_dir: str) -> list:
+    """Register every stored table of ``data_dir`` as a temporary view under its name."""
+    names = []
+    for name in schemas.TABLES:
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+        names.append(name)
+    return names
+
+
+def run_sql(spark: SparkSession, data_dir: str, sql: str, args: dict | None = None) -> DataFrame:
+    """Run ad hoc SQL over the stored feeds, with named parameters (``:name``) bound from ``args``."""
+    register_views(spark, data_dir)
+    return spark.sql(sql, args or {})

@@ -74,3 +74,19 @@ def read_file_topic(spark: SparkSession, topic: str, transport: dict) -> DataFra
     """Read back every batch of a file-transport topic."""
     return (spark.read.format("org.apache.spark.sql.avro.AvroFileFormat")
             .load(f"{transport['path'].rstrip('/')}/{topic}"))
+
+
+def publish_topic(records: DataFrame, topic: str, transport: dict, checkpoint: str, key_col: str | None,
+                  value_cols, avro_schema: str | None = None, trigger: dict | None = None):
+    """Start a streaming query that publishes ``records`` to ``topic``.
+
+    Each micro-batch goes through ``publish_batch``; the checkpoint makes the
+    query resume after the last published batch.  Returns the running query.
+    """
+    def each(batch: DataFrame, batch_id: int) -> None:
+        publish_batch(batch, topic, transport, key_col, value_cols, avro_schema, batch_id)
+
+    writer = records.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quotesense import schemas
 from quotesense.operators import validation as V
+from quotesense.operators.validation import repackage_avro
 from quotesense.sources.topics import publish_batch, read_file_topic, read_topic
 from quotesense.streaming.runtime import JobFolders, run_until_consumed
 
@@ -22,16 +23,15 @@ QUOTE_CLEAN_TOPIC = "mkt.quotes.clean"
 NEWS_CLEAN_TOPIC = "mkt.news.clean"
 
 
-def feed_etl(messages: DataFrame, validate, clean_cols, avro_schema: str, clean_topic: str,
+def feed_etl(messages: DataFrame, kind: str, clean_cols, avro_schema: str, clean_topic: str,
              transport: dict, quarantine: str, checkpoint: str) -> None:
-    """Run one feed's ETL over a stream of raw messages until it is consumed."""
-    validated = validate(messages)
+    """Run one feed's ETL (``kind`` quotes or news) over a stream of raw messages until it is consumed."""
+    validated = V.decode_messages(messages, kind)
     position = ["kafka_partition", "kafka_offset"]
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        accepted = batch.filter(F.col("reason").isNull()).select(
-            F.col("ticker").alias("key"), *clean_cols, *position)
+        accepted = repackage_avro(batch.filter(F.col("reason").isNull()), kind)
         publish_batch(accepted, clean_topic, transport, "key", clean_cols + position, avro_schema, batch_id)
         (batch.filter(F.col("reason").isNotNull())
          .select(*V.QUARANTINE_COLUMNS, "payload")
@@ -41,25 +41,25 @@ def feed_etl(messages: DataFrame, validate, clean_cols, avro_schema: str, clean_
     run_until_consumed(validated.writeStream.foreachBatch(each), checkpoint)
 
 
-def _replay_feed(spark: SparkSession, data_dir: str, job: str, raw_topic: str, validate,
+def _replay_feed(spark: SparkSession, data_dir: str, job: str, raw_topic: str, kind: str,
                  clean_cols, avro_schema: str, clean_topic: str) -> DataFrame:
     folders = JobFolders(spark, job)
     source = {"path": data_dir, "glob": "feed_messages*.parquet"}
     sink = {"path": folders.output}
-    feed_etl(read_topic(spark, raw_topic, source), validate, clean_cols, avro_schema, clean_topic,
+    feed_etl(read_topic(spark, raw_topic, source), kind, clean_cols, avro_schema, clean_topic,
              sink, folders.sub("quarantine"), folders.checkpoint)
     return read_file_topic(spark, clean_topic, sink)
 
 
 def quote_stream_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw quote topic -> clean quote topic; returns the published records."""
-    out = _replay_feed(spark, data_dir, "quote_stream_etl", V.QUOTE_TOPIC, V.validate_quotes,
+    out = _replay_feed(spark, data_dir, "quote_stream_etl", V.QUOTE_TOPIC, "quotes",
                        V.QUOTE_CLEAN_COLUMNS, schemas.CLEAN_QUOTE_AVRO, QUOTE_CLEAN_TOPIC)
     return out.select("quote_id", "ticker", "ts", "price", "kafka_partition", "kafka_offset")
 
 
 def news_stream_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw news topic -> clean news topic; returns the published records."""
-    out = _replay_feed(spark, data_dir, "news_stream_etl", V.NEWS_TOPIC, V.validate_news,
+    out = _replay_feed(spark, data_dir, "news_stream_etl", V.NEWS_TOPIC, "news",
                        V.NEWS_CLEAN_COLUMNS, schemas.CLEAN_NEWS_AVRO, NEWS_CLEAN_TOPIC)
     return out.select("news_id", "ticker", "ts", "category", "text", "score", "kafka_partition", "kafka_offset")
