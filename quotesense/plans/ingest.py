@@ -17,8 +17,12 @@ def stage_validated(spark: SparkSession, validated: DataFrame, out: str) -> Data
     One pass parses every message; the staged files cut the lineage so the
     accepted side is not parsed again.  Returns the accepted rows read back.
     """
-    staged = validated.withColumn(
-        "status", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected"))
+    rejected = F.col("reason").isNotNull()
+    # Raw bytes are kept for the quarantine only; accepted rows carry the typed record.
+    staged = (validated
+              .withColumn("status", F.when(rejected, "rejected").otherwise("accepted"))
+              .withColumn("value", F.when(rejected, F.col("value")))
+              .withColumn("payload", F.when(rejected, F.col("payload"))))
     staged.write.mode("overwrite").partitionBy("status").parquet(out)
     schema = staged.schema
     return spark.read.schema(schema).parquet(out).filter(F.col("status") == "accepted")

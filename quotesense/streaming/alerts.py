@@ -16,7 +16,7 @@ from quotesense.functions.sentiment import sentiment_label
 from quotesense.operators.index import index_series
 from quotesense.sources.tables import Feeds
 from quotesense.streaming.live import live_quotes, minute_bars
-from quotesense.streaming.runtime import JobFolders, run_until_consumed, stream_table
+from quotesense.streaming.runtime import JobFolders, read_back, run_until_consumed, stream_table
 from quotesense.streaming.snapshots import load_snapshot, save_snapshot, write_batch_output
 
 CLOSE_STATE = "ticker string, bucket_start timestamp, close decimal(18,4)"
@@ -70,7 +70,8 @@ def stream_index_points(spark: SparkSession, data_dir: str, files_per_batch: int
     folders = JobFolders(spark, "stream_index_points")
     bars = minute_bars(live_quotes(stream_table(spark, data_dir, "quote_ticks", files_per_batch)))
     live_index(bars, Feeds(spark, data_dir).companies, folders)
-    return spark.read.parquet(folders.output).select("bucket_start", "points")
+    return read_back(spark, folders.output, "bucket_start timestamp, points double, batch long").select(
+        "bucket_start", "points")
 
 
 def spike_alerts(bars: DataFrame, folders: JobFolders, threshold: float = 0.05) -> None:
@@ -103,10 +104,14 @@ def stream_price_spike_alerts(spark: SparkSession, data_dir: str, files_per_batc
     folders = JobFolders(spark, "stream_price_spike_alerts")
     bars = minute_bars(live_quotes(stream_table(spark, data_dir, "quote_ticks", files_per_batch)))
     spike_alerts(bars, folders, 0.05)
-    return spark.read.parquet(folders.output).select("ticker", "bucket_start", "prev_close", "close", "ret")
+    schema = ("ticker string, bucket_start timestamp, prev_close decimal(18,4), close decimal(18,4), "
+              "ret double, batch long")
+    return read_back(spark, folders.output, schema).select("ticker", "bucket_start", "prev_close", "close", "ret")
 
 
 ALERT_COLUMNS = ["news_id", "version", "ticker", "ts", "score", "label", "received_at"]
+ALERT_SCHEMA = ("news_id bigint, version int, ticker string, ts timestamp, score decimal(5,4), label string, "
+                "received_at timestamp, batch long, news_date date")
 
 
 def news_alerts(news: DataFrame, companies: DataFrame, folders: JobFolders, threshold: float = 0.8) -> None:
@@ -130,7 +135,7 @@ def news_alerts(news: DataFrame, companies: DataFrame, folders: JobFolders, thre
                  .withColumn("news_date", F.to_date("ts"))).persist()
         dates = [r[0] for r in first.select("news_date").distinct().collect()]
         if batch_id > 0 and dates:
-            sent = (spark.read.parquet(folders.output)
+            sent = (read_back(spark, folders.output, ALERT_SCHEMA)
                     .filter((F.col("batch") < batch_id) & F.col("news_date").isin(dates))
                     .select("news_id", "version"))
             first = first.join(sent, ["news_id", "version"], "left_anti")
@@ -143,4 +148,4 @@ def stream_news_alerts(spark: SparkSession, data_dir: str, files_per_batch: int
     """Alerts for strongly positive or negative news about index members."""
     folders = JobFolders(spark, "stream_news_alerts")
     news_alerts(stream_table(spark, data_dir, "news_items", files_per_batch), Feeds(spark, data_dir).companies, folders, 0.8)
-    return spark.read.parquet(folders.output).select(*ALERT_COLUMNS)
+    return read_back(spark, folders.output, ALERT_SCHEMA).select(*ALERT_COLUMNS)

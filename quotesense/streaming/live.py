@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from quotesense.operators import validation as V
 from quotesense.sources.topics import read_topic
-from quotesense.streaming.runtime import (LATENESS, LATENESS_SECONDS, JobFolders, run_until_consumed,
-                                          stream_table)
+from quotesense.streaming.runtime import (LATENESS, LATENESS_SECONDS, JobFolders, read_back,
+                                          run_until_consumed, stream_table)
 
 
 def on_time(df: DataFrame, event: str = "ts", arrival: str = "received_at") -> DataFrame:
@@ -51,7 +51,7 @@ def minute_bars(quotes: DataFrame) -> DataFrame:
 def _to_parquet(df: DataFrame, folders: JobFolders, mode: str = "append") -> DataFrame:
     writer = df.writeStream.format("parquet").option("path", folders.output).outputMode(mode)
     run_until_consumed(writer, folders.checkpoint)
-    return df.sparkSession.read.schema(df.schema).parquet(folders.output)
+    return read_back(df.sparkSession, folders.output, df.schema)
 
 
 def stream_price_bars(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -151,6 +151,7 @@ def stream_latest_quotes(spark: SparkSession, data_dir: str, files_per_batch: in
         batch.write.mode("overwrite").parquet(f"{folders.output}/batch={batch_id}")
 
     run_until_consumed(latest.writeStream.outputMode("complete").foreachBatch(publish), folders.checkpoint)
-    tables = spark.read.parquet(folders.output)
+    tables = read_back(spark, folders.output, "ticker string, quote_id bigint, ts timestamp, "
+                                              "price decimal(18,4), batch long")
     newest = tables.agg(F.max("batch").alias("batch"))
     return tables.join(newest, "batch").select("ticker", "quote_id", "ts", "price")

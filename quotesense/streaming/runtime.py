@@ -55,3 +55,13 @@ def run_until_consumed(writer: DataStreamWriter, checkpoint: str) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def read_back(spark: SparkSession, path: str, schema) -> DataFrame:
+    """What a sink folder holds, with a fixed schema; empty when nothing was ever written."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return spark.createDataFrame([], schema)
+        raise

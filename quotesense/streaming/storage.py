@@ -14,8 +14,8 @@ from pyspark.sql import types as T
 
 from quotesense import schemas
 from quotesense.operators.bars import price_bars
-from quotesense.sources.serving import _path_exists, merge_keyed_files, partition_values, read_keyed_files
-from quotesense.streaming.runtime import JobFolders, run_until_consumed, stream_table
+from quotesense.sources.serving import _path_exists, merge_keyed_files, partition_values
+from quotesense.streaming.runtime import JobFolders, read_back, run_until_consumed, stream_table
 
 
 def reduce_quotes(rows: DataFrame) -> DataFrame:
@@ -42,7 +42,8 @@ def quote_serving_upsert(spark: SparkSession, data_dir: str, files_per_batch: in
         merge_keyed_files(batch, folders.output, "quote_id", reduce_quotes, lambda: F.to_date("ts"))
 
     run_until_consumed(stream.writeStream.foreachBatch(each), folders.checkpoint)
-    return read_keyed_files(spark, folders.output).select("quote_id", "ticker", "ts", "price", "first_received_at")
+    schema = "quote_id bigint, ticker string, ts timestamp, price decimal(18,4), first_received_at timestamp"
+    return read_back(spark, folders.output, schema).select("quote_id", "ticker", "ts", "price", "first_received_at")
 
 
 NEWS_ID_RANGE = 1 << 16
@@ -60,7 +61,7 @@ def news_serving_upsert(spark: SparkSession, data_dir: str, files_per_batch: int
         merge_keyed_files(batch, folders.output, "news_id", reduce_news, lambda: F.floor(F.col("news_id") / NEWS_ID_RANGE))
 
     run_until_consumed(stream.writeStream.foreachBatch(each), folders.checkpoint)
-    return read_keyed_files(spark, folders.output).select(*NEWS_COLUMNS)
+    return read_back(spark, folders.output, schemas.NEWS_ITEMS).select(*NEWS_COLUMNS)
 
 
 def archive_new_rows(batch: DataFrame, path: str, key: list, date_col: str) -> None:
@@ -90,7 +91,7 @@ def quote_history_archive(spark: SparkSession, data_dir: str, files_per_batch: i
 
     run_until_consumed(stream.writeStream.foreachBatch(each), folders.checkpoint)
     schema = T.StructType(schemas.QUOTE_TICKS.fields + [T.StructField("trade_date", T.DateType())])
-    return spark.read.schema(schema).parquet(folders.output)
+    return read_back(spark, folders.output, schema)
 
 
 def news_history_archive(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -103,7 +104,7 @@ def news_history_archive(spark: SparkSession, data_dir: str, files_per_batch: in
 
     run_until_consumed(stream.writeStream.foreachBatch(each), folders.checkpoint)
     schema = T.StructType(schemas.NEWS_ITEMS.fields + [T.StructField("news_date", T.DateType())])
-    return spark.read.schema(schema).parquet(folders.output)
+    return read_back(spark, folders.output, schema)
 
 
 def incremental_bars(batch: DataFrame, quote_store: str, bars_path: str) -> None:
@@ -142,4 +143,6 @@ def daily_bars_incremental(spark: SparkSession, data_dir: str, files_per_batch:
         incremental_bars(batch, folders.sub("quotes"), folders.output)
 
     run_until_consumed(stream.writeStream.foreachBatch(each), folders.checkpoint)
-    return spark.read.parquet(folders.output).select("ticker", "bar_date", "open", "high", "low", "close", "ticks")
+    schema = ("ticker string, open decimal(18,4), high decimal(18,4), low decimal(18,4), close decimal(18,4), "
+              "ticks bigint, bar_date date")
+    return read_back(spark, folders.output, schema).select("ticker", "bar_date", "open", "high", "low", "close", "ticks")
