@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotesense.operators import validation as V
-from quotesense.sources.topics import read_topic
 from quotesense.streaming.runtime import (LATENESS, LATENESS_SECONDS, JobFolders, read_back,
                                           run_until_consumed, stream_table)
 
@@ -109,12 +108,10 @@ def reject_counts(messages: DataFrame) -> DataFrame:
             .select("topic", "outcome", F.col("window.start").alias("window_start"), "messages"))
 
 
-def stream_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reject_counts(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Validation outcomes per topic and minute from the raw message stream."""
-    source = {"path": data_dir, "glob": "feed_messages*.parquet"}
-    quotes = read_topic(spark, V.QUOTE_TOPIC, source)
-    news = read_topic(spark, V.NEWS_TOPIC, source)
-    return _to_parquet(reject_counts(quotes.unionByName(news)), JobFolders(spark, "stream_reject_counts"))
+    messages = stream_table(spark, data_dir, "feed_messages", files_per_batch)
+    return _to_parquet(reject_counts(messages), JobFolders(spark, "stream_reject_counts"))
 
 
 def distinct_tickers(news: DataFrame) -> DataFrame:

@@ -141,3 +141,23 @@ def test_live_index_resumes_from_checkpoint(spark, sf001):
     assert first_part > 0
     assert resumed.count() == resumed.select("bucket_start").distinct().count()
     assert_same(resumed, once.toPandas(), ["bucket_start"])
+
+
+def test_compaction_is_idempotent(spark, sf001):
+    from quotesense.plans.reports import archive_quote_history
+    from quotesense.plans.storage import HISTORY_SCHEMA, compact_quote_history
+    root = tempfile.mkdtemp(prefix="quotesense-compact-")
+    archive_quote_history(Feeds(spark, sf001).quote_ticks, f"{root}/v1")
+    compact_quote_history(spark, f"{root}/v1", f"{root}/v2")
+    compact_quote_history(spark, f"{root}/v2", f"{root}/v3")
+    v2 = spark.read.schema(HISTORY_SCHEMA).parquet(f"{root}/v2")
+    v3 = spark.read.schema(HISTORY_SCHEMA).parquet(f"{root}/v3")
+    assert v2.count() == v2.select("quote_id").distinct().count()
+    assert v2.exceptAll(v3).count() == 0 and v3.exceptAll(v2).count() == 0
+
+
+def test_replayed_news_archive_keeps_every_edition_once(spark, sf001, split_dir):
+    got = storage.news_history_archive(spark, split_dir, files_per_batch=1)
+    news = Feeds(spark, sf001).news_items
+    assert got.count() == news.select("news_id", "version").distinct().count()
+    assert got.filter(F.col("news_date") != F.to_date("ts")).count() == 0
