@@ -65,8 +65,9 @@ def index_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     f = Feeds(spark, data_dir)
     daily = B.bars_from_ticks(f.quote_ticks, "day")
     filled = I.forward_filled_closes(daily, f.companies)
-    idx = I.index_returns(I.index_series(daily, f.companies))
-    base = I.index_series(daily, f.companies).select("bar_date", "base_cap")
+    series = I.index_series(daily, f.companies)
+    idx = I.index_returns(series)
+    base = series.select("bar_date", "base_cap")
     w = Window.partitionBy("ticker").orderBy("bar_date")
     steps = filled.select("ticker", "bar_date", "close", F.lag("close").over(w).alias("prev"))
     j = (steps.join(idx.filter(F.col("prev_points").isNotNull()), "bar_date")
@@ -85,10 +86,13 @@ def abnormal_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return abnormal_of(f)
 
 
-def abnormal_of(f: Feeds) -> DataFrame:
-    daily = B.bars_from_ticks(f.quote_ticks, "day")
+def abnormal_of(f: Feeds, daily: DataFrame | None = None, series: DataFrame | None = None) -> DataFrame:
+    """Member return minus index return per date, from daily bars and the index
+    series (computed here unless the caller already has them)."""
+    daily = B.bars_from_ticks(f.quote_ticks, "day") if daily is None else daily
+    series = I.index_series(daily, f.companies) if series is None else series
     moves = B.company_moves(daily).join(f.companies.select("ticker"), "ticker", "left_semi")
-    idx = I.index_returns(I.index_series(daily, f.companies)).filter(F.col("index_ret").isNotNull())
+    idx = I.index_returns(series).filter(F.col("index_ret").isNotNull())
     return (moves.filter(F.col("ret").isNotNull()).join(idx, "bar_date")
             .select("ticker", "bar_date", "ret", "index_ret",
                     (F.col("ret") - F.col("index_ret")).alias("abnormal")))
