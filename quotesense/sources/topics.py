@@ -37,9 +37,8 @@ def read_topic(spark: SparkSession, topic: str, transport: dict, max_per_trigger
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", "1")
     glob = transport.get("glob")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(transport["path"]).filter(F.col("topic") == topic)
+    path = f"{transport['path'].rstrip('/')}/{glob}" if glob else transport["path"]
+    return reader.parquet(path).filter(F.col("topic") == topic)
 
 
 def kafka_records(records: DataFrame, key_col: str | None, value_cols) -> DataFrame:

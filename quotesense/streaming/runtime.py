@@ -17,14 +17,15 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read stored table files ``<data_dir>/<name>*.parquet`` as a stream.
 
-    A file stream source watches a folder; the glob filter picks the table's
-    files, and new files landing there are picked up as new micro-batches.
+    The glob matches a single table file, a table folder of part files, or
+    numbered files; it is listed again on every trigger, so files landing
+    later are picked up as new micro-batches (oldest first).
     """
     use_utc(spark)
-    reader = spark.readStream.schema(schemas.TABLES[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
 
 
 def stream_files(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
