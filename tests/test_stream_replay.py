@@ -40,7 +40,7 @@ def _split(src: str, dst: str, name: str, order: str, parts: int, first=None):
 def split_dir(sf001):
     dst = tempfile.mkdtemp(prefix="quotesense-replay-")
     for name, order in [("quote_ticks", "received_at"), ("news_items", "received_at"),
-                        ("broker_metrics", "ts")]:
+                        ("broker_metrics", "ts"), ("feed_messages", "kafka_ts")]:
         _split(sf001, dst, name, order, PARTS)
     for name in ["companies", "lexicon"]:
         pq.write_table(pq.read_table(f"{sf001}/{name}.parquet"), f"{dst}/{name}.parquet")
@@ -161,3 +161,35 @@ def test_replayed_news_archive_keeps_every_edition_once(spark, sf001, split_dir)
     news = Feeds(spark, sf001).news_items
     assert got.count() == news.select("news_id", "version").distinct().count()
     assert got.filter(F.col("news_date") != F.to_date("ts")).count() == 0
+
+
+SETTLED = {
+    "stream_price_bars": (["ticker", "bucket_start"], "bucket_start", 3),
+    "stream_sentiment_windows": (["ticker", "window_start"], "window_start", 63),
+    "stream_related_news": (["news_id", "version"], None, 0),
+    "stream_company_moves": (["quote_id"], "ts", 3),
+    "stream_reject_counts": (["topic", "outcome", "window_start"], "window_start", 3),
+    "stream_distinct_tickers_approx": (["window_start"], "window_start", 63),
+    "stream_latest_quotes": (["ticker"], None, 0),
+    "stream_metric_rates": (["instance", "metric", "topic", "window_start"], None, 0),
+}
+
+
+@pytest.mark.parametrize("name", sorted(SETTLED))
+def test_several_batches_equal_one(spark, sf001, split_dir, name):
+    """Replaying the feed in arrival order over several micro-batches settles to
+    the same rows as consuming it in one batch."""
+    job = getattr(live, name, None) or getattr(stateful, name)
+    key, time_col, minutes = SETTLED[name]
+    many = job(spark, split_dir, files_per_batch=1)
+    once = job(spark, sf001)
+    if time_col is not None:
+        horizon = Feeds(spark, sf001).quote_ticks.agg(F.max("ts")).first()[0] - dt.timedelta(minutes=minutes)
+        many = many.filter(F.col(time_col) <= F.lit(horizon))
+        once = once.filter(F.col(time_col) <= F.lit(horizon))
+    if name == "stream_related_news":
+        cutoff = Feeds(spark, sf001).quote_ticks.agg(F.max("ts")).first()[0] - dt.timedelta(minutes=8)
+        settled = Feeds(spark, sf001).news_items.filter(F.col("ts") <= F.lit(cutoff)).select("news_id", "version")
+        many = many.join(settled.distinct(), ["news_id", "version"])
+        once = once.join(settled.distinct(), ["news_id", "version"])
+    assert_same(many, once.toPandas(), key)
