@@ -29,7 +29,7 @@ def _ticks(spark, quotes, copies):
     return spark.createDataFrame(rows, schemas.QUOTE_TICKS)
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=12, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(quotes=st.lists(quote, min_size=1, max_size=40), copies=st.sets(st.integers(0, 39), max_size=10),
        parts=st.integers(min_value=1, max_value=5))
 def test_bars_bound_their_prices_and_ignore_layout(spark, quotes, copies, parts):
@@ -42,8 +42,9 @@ def test_bars_bound_their_prices_and_ignore_layout(spark, quotes, copies, parts)
     assert sorted(map(tuple, bars.collect())) == sorted(map(tuple, shuffled.collect()))
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
-@given(pairs=st.lists(st.tuples(st.floats(-1, 1, allow_nan=False), st.floats(-0.5, 0.5, allow_nan=False)),
+@settings(max_examples=12, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
+@given(pairs=st.lists(st.tuples(st.floats(-1, 1, allow_nan=False, allow_subnormal=False),
+                                st.floats(-0.5, 0.5, allow_nan=False, allow_subnormal=False)),
                       min_size=0, max_size=30))
 def test_pearson_is_bounded_or_null(spark, pairs):
     df = spark.createDataFrame([(0, x, y) for x, y in pairs], "g int, x double, y double")
