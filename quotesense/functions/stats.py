@@ -10,6 +10,20 @@ def as_double(c) -> Column:
     return (F.col(c) if isinstance(c, str) else c).cast("double")
 
 
+def ratio(a, b) -> Column:
+    """a / b as doubles, NULL when b is zero or NULL.
+
+    Sessions run with ANSI arithmetic, where a plain division by zero fails
+    the whole job; a zero or missing price must yield a NULL ratio instead.
+    """
+    return F.try_divide(as_double(a), as_double(b))
+
+
+def change_ratio(a, b) -> Column:
+    """a / b - 1 (a return), NULL when b is zero or NULL."""
+    return ratio(a, b) - F.lit(1.0)
+
+
 def pearson(x, y) -> Column:
     """Pearson's r over the rows of a group as an aggregate expression.
 
@@ -21,9 +35,9 @@ def pearson(x, y) -> Column:
     paired = F.when(x.isNotNull() & y.isNotNull(), F.lit(1))
     xs = F.when(paired.isNotNull(), x)
     ys = F.when(paired.isNotNull(), y)
-    r = F.covar_samp(xs, ys) / (F.stddev_samp(xs) * F.stddev_samp(ys))
+    r = F.try_divide(F.covar_samp(xs, ys), F.stddev_samp(xs) * F.stddev_samp(ys))
     usable = (F.count(paired) >= 2) & (F.min(xs) != F.max(xs)) & (F.min(ys) != F.max(ys))
-    return F.when(usable, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    return F.when(usable & r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def nearest_rank(value, q: float) -> Column:

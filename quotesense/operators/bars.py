@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotesense.functions.stats import change_ratio
 from quotesense.operators.cleaning import priced_quotes
 
 
@@ -57,7 +58,7 @@ def company_moves(bars: DataFrame, key: str = "bar_date") -> DataFrame:
     return moves.select(
         "ticker", key, "close", "prev_close",
         change.alias("change"),
-        (F.col("close").cast("double") / F.col("prev_close").cast("double") - 1).alias("ret"),
+        change_ratio(F.col("close"), F.col("prev_close")).alias("ret"),
         F.when(change > 0, "up").when(change < 0, "down")
          .when(change == 0, "flat").alias("direction"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotesense.functions.stats import ratio
 from quotesense.functions.sentiment import (category_key, compose_accents,
                                             sentiment_label, tokens)
 from quotesense.operators.cleaning import latest_news
@@ -135,7 +136,7 @@ def burst_days(news: DataFrame, z: float = 2.0) -> DataFrame:
     sd = F.sqrt(F.greatest(F.col("mean_sq") - F.col("mean_items") * F.col("mean_items"), F.lit(0.0)))
     out = stats.select("ticker", "news_date", "items", "mean_items", sd.alias("sd_items"))
     return (out.filter(F.col("items") > F.col("mean_items") + z * F.col("sd_items"))
-            .withColumn("z", (F.col("items") - F.col("mean_items")) / F.col("sd_items")))
+            .withColumn("z", ratio(F.col("items") - F.col("mean_items"), F.col("sd_items"))))
 
 
 def revision_audit(news: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quotesense.functions.stats import change_ratio, ratio
 from quotesense.operators import bars as B
 from quotesense.operators import index as I
 from quotesense.plans.prices import QUOTES_CTE
@@ -45,7 +46,7 @@ def index_member_weights(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("ticker", "bar_date",
                     (F.col("shares").cast("double") * F.col("close").cast("double")).alias("market_cap")))
     total = F.sum("market_cap").over(Window.partitionBy("bar_date"))
-    return caps.select("ticker", "bar_date", "market_cap", (F.col("market_cap") / total).alias("weight"))
+    return caps.select("ticker", "bar_date", "market_cap", ratio(F.col("market_cap"), total).alias("weight"))
 
 
 def index_daily_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def index_daily_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.min("points").alias("low"), F.max_by("points", order).alias("close")))
     prev = F.lag("close").over(Window.orderBy("index_date"))
     return days.select("index_date", "open", "high", "low", "close", prev.alias("prev_close"),
-                       (F.col("close") / prev - 1).alias("change"))
+                       change_ratio(F.col("close"), prev).alias("change"))
 
 
 def index_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,10 +75,10 @@ def index_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
          .join(base, "bar_date")
          .join(f.companies.select("ticker", "shares"), "ticker"))
     pc = (F.lit(1000.0) * F.col("shares").cast("double")
-          * (F.col("close") - F.col("prev")).cast("double") / F.col("base_cap").cast("double"))
+          * ratio((F.col("close") - F.col("prev")), F.col("base_cap")))
     move = F.col("points") - F.col("prev_points")
     return j.select("ticker", "bar_date", pc.alias("points_change"),
-                    F.when(move != 0, pc / move).alias("share_of_move"))
+                    ratio(pc, move).alias("share_of_move"))
 
 
 def abnormal_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotesense.functions.stats import change_ratio
 from quotesense.functions.sentiment import category_key, sentiment_label
 from quotesense.operators.asof import asof_quotes
 from quotesense.operators.cleaning import latest_news, priced_quotes
@@ -45,7 +46,7 @@ def impact_of(news: DataFrame, quotes: DataFrame, horizon_minutes: int = HORIZON
                             F.col("price").alias("_after")), "news_id", "left"))
     price_after = F.when(F.col("_after_ts") > F.col("ts"), F.col("_after"))
     j = j.withColumn("price_after", price_after)
-    impact = F.col("price_after").cast("double") / F.col("price_before").cast("double") - 1
+    impact = change_ratio(F.col("price_after"), F.col("price_before"))
     return j.select("news_id", "ticker", "price_before", "price_after", impact.alias("impact"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quotesense.functions.stats import change_ratio
 from quotesense.operators import bars as B
 from quotesense.operators.cleaning import priced_quotes
 from quotesense.sources.tables import Feeds
@@ -76,7 +77,7 @@ def intraday_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     activity = (quotes.groupBy("ticker", _half_hour_slot(F.col("ts")).alias("slot"))
                 .agg(F.count("*").alias("quotes"), F.count_distinct(F.to_date("ts")).alias("days")))
     moves = (minute.groupBy("ticker", _half_hour_slot(F.col("bucket_start")).alias("slot"))
-             .agg(F.avg(F.abs(F.col("close").cast("double") / F.col("open").cast("double") - 1)).alias("mean_abs_ret")))
+             .agg(F.avg(F.abs(change_ratio(F.col("close"), F.col("open")))).alias("mean_abs_ret")))
     return activity.join(moves, ["ticker", "slot"], "left").select("ticker", "slot", "quotes", "days", "mean_abs_ret")
 
 

@@ -12,6 +12,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quotesense.functions.stats import change_ratio
 from quotesense.functions.sentiment import sentiment_label
 from quotesense.operators.index import index_series
 from quotesense.sources.tables import Feeds
@@ -88,7 +89,7 @@ def spike_alerts(bars: DataFrame, folders: JobFolders, threshold: float = 0.05)
         j = rows.select("*", prior.alias("_p"))
         same_day = F.to_date(F.col("_p.bucket_start")) == F.to_date("bucket_start")
         prev_close = F.when(same_day, F.col("_p.close"))
-        ret = F.col("close").cast("double") / prev_close.cast("double") - 1
+        ret = change_ratio(F.col("close"), prev_close)
         alerts = (j.filter(F.col("_new")).select("ticker", "bucket_start", prev_close.alias("prev_close"), "close",
                                                  ret.alias("ret"))
                   .filter(F.abs(F.col("ret")) > threshold))

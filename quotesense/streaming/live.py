@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotesense.functions.stats import change_ratio
 from quotesense.operators import validation as V
 from quotesense.streaming.runtime import (LATENESS, LATENESS_SECONDS, JobFolders, read_back,
                                           run_until_consumed, stream_table)
@@ -89,7 +90,7 @@ def related_quotes(news: DataFrame, quotes: DataFrame, horizon_minutes: int = 5)
         F.count("quote_id").alias("quotes_after"),
         F.min_by("price", order).alias("first_price"),
         F.max_by("price", order).alias("last_price"))
-    move = F.col("last_price").cast("double") / F.col("first_price").cast("double") - 1
+    move = change_ratio(F.col("last_price"), F.col("first_price"))
     return agg.select("news_id", "version", "ticker", "quotes_after", "first_price", "last_price", move.alias("move"))
 
 
