@@ -50,9 +50,37 @@ class JobFolders:
         return f"{self.root}/{name}"
 
 
+STATE_PARTITIONS_KEY = "quotesense.streaming.statePartitions"
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """Shuffle (and state store) partitions for a new streaming query.
+
+    A stream fixes its number of state partitions when it first starts; the
+    batch default (often 200) makes every micro-batch visit that many state
+    stores.  The cluster's parallelism is used instead unless
+    ``quotesense.streaming.statePartitions`` says otherwise.
+    """
+    configured = spark.conf.get(STATE_PARTITIONS_KEY, None)
+    return int(configured) if configured else max(1, spark.sparkContext.defaultParallelism)
+
+
+def start_stream(writer: DataStreamWriter, spark: SparkSession | None = None):
+    """Start ``writer`` with the stream's state partition count, leaving the session's
+    batch setting as it was (a stream keeps the value it started with)."""
+    spark = spark or SparkSession.getActiveSession()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions(spark)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def run_until_consumed(writer: DataStreamWriter, checkpoint: str) -> None:
     """Start the query, process everything available, and stop."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query = start_stream(writer.option("checkpointLocation", checkpoint).trigger(availableNow=True))
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
