@@ -1,6 +1,6 @@
 """Serving tables keyed by an id, merged (upserted) per micro-batch.
 
-Two stores share one contract -- merge a batch on its key so that replays and
+Two stores follow one rule -- merge a batch on its key so that replays and
 retries never create duplicates:
 
 * ``merge_keyed_files``: a Parquet table partitioned by a function of the
