@@ -108,11 +108,15 @@ def news_history_archive(spark: SparkSession, data_dir: str, files_per_batch: in
 
 
 def incremental_bars(batch: DataFrame, quote_store: str, bars_path: str) -> None:
-    """Fold a batch of quotes into stored daily bars, recomputing only its dates.
-
-    New priced quotes (by quote_id, within the batch's dates) are appended to
-    a date-partitioned quote store; the bars of every date the batch touches
-    are then recomputed from the store and replace those bar_date partitions.
+    """Fold a batch of quotes into stored daily bars, recomputing only the dates
+    that receive new quotes.
+
+    Priced quotes not yet in the date-partitioned quote store (by quote_id,
+    looked up in the batch's dates only) are new.  The bars of their dates
+    are recomputed from the stored quotes of those dates plus the new ones
+    and replace those bar_date partitions; only then are the new quotes
+    appended.  A crash between the two steps replays into the same state: the
+    quotes are still new, and the same bars are written again.
     """
     spark = batch.sparkSession
     quotes = (batch.filter(F.col("price").isNotNull())
@@ -126,12 +130,15 @@ def incremental_bars(batch: DataFrame, quote_store: str, bars_path: str) -> None
         stored = spark.read.schema(quotes.schema).parquet(quote_store).filter(F.col("bar_date").isin(dates))
         new = quotes.join(stored.select("quote_id"), "quote_id", "left_anti")
     else:
-        new = quotes
-    new.write.mode("append").partitionBy("bar_date").parquet(quote_store)
-    touched = spark.read.schema(quotes.schema).parquet(quote_store).filter(F.col("bar_date").isin(dates))
-    bars = price_bars(touched, "day")
-    (bars.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bar_date").parquet(bars_path))
+        stored, new = None, quotes
+    new = new.persist()
+    new_dates = partition_values(new, "bar_date")
+    if new_dates:
+        touched = new if stored is None else stored.filter(F.col("bar_date").isin(new_dates)).unionByName(new)
+        (price_bars(touched, "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bar_date").parquet(bars_path))
+        new.write.mode("append").partitionBy("bar_date").parquet(quote_store)
+    new.unpersist()
 
 
 def daily_bars_incremental(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
