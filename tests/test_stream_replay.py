@@ -193,3 +193,41 @@ def test_several_batches_equal_one(spark, sf001, split_dir, name):
         many = many.join(settled.distinct(), ["news_id", "version"])
         once = once.join(settled.distinct(), ["news_id", "version"])
     assert_same(many, once.toPandas(), key)
+
+
+@pytest.mark.parametrize("kind", ["dedup", "alerts"])
+def test_stateful_jobs_resume_from_checkpoint(spark, sf001, kind):
+    """Stop after half the files, add the rest, restart: same output as one run, nothing twice."""
+    name = "quote_ticks" if kind == "dedup" else "news_items"
+    src = tempfile.mkdtemp(prefix="quotesense-resume-")
+    _split(sf001, src, name, "received_at", PARTS, first=PARTS // 2)
+    full = tempfile.mkdtemp(prefix="quotesense-resume-all-")
+    _split(sf001, full, name, "received_at", PARTS)
+    pq.write_table(pq.read_table(f"{sf001}/companies.parquet"), f"{full}/companies.parquet")
+    companies = Feeds(spark, sf001).companies
+    folders = JobFolders(spark, "resume", root=tempfile.mkdtemp(prefix="quotesense-resume-job-"))
+
+    def run():
+        stream = stream_table(spark, src, name, 1)
+        if kind == "dedup":
+            out = stateful.dedup_quotes(stream)
+            from quotesense.streaming.runtime import run_until_consumed
+            run_until_consumed(out.writeStream.format("parquet").option("path", folders.output), folders.checkpoint)
+        else:
+            alerts.news_alerts(stream, companies, folders, 0.8)
+
+    run()
+    for i in range(PARTS // 2, PARTS):
+        os.link(f"{full}/{name}-{i}.parquet", f"{src}/{name}-{i}.parquet")
+        os.utime(f"{src}/{name}-{i}.parquet", (1_800_000_000 + i, 1_800_000_000 + i))
+    run()
+    if kind == "dedup":
+        resumed = spark.read.parquet(folders.output)
+        once = stateful.stream_quote_dedup(spark, full, files_per_batch=1)
+        key = ["kafka_partition", "kafka_offset"]
+    else:
+        resumed = spark.read.parquet(folders.output).select(*alerts.ALERT_COLUMNS)
+        once = alerts.stream_news_alerts(spark, full, files_per_batch=1)
+        key = ["news_id", "version"]
+    assert resumed.count() == resumed.select(*key).distinct().count()
+    assert_same(resumed.select(*once.columns), once.toPandas(), key)
