@@ -7,6 +7,9 @@ The package is organised by role:
 * ``operators`` -- DataFrame-to-DataFrame building blocks (bars, index, joins, reports)
 * ``plans``     -- runnable jobs that read the stored tables from a folder and return results
 * ``streaming`` -- Structured Streaming jobs over the live feeds
+
+``quotesense.jobs.available_jobs()`` lists every runnable job, and
+``python -m quotesense run JOB DATA_DIR OUTPUT`` runs one from the command line.
 """
 
 __version__ = "0.1.0"
