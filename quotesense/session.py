@@ -9,12 +9,17 @@ from pyspark.sql import SparkSession
 
 
 def create_session(app: str = "quotesense", master: str | None = None,
-                   shuffle_partitions: int | None = None) -> SparkSession:
+                   shuffle_partitions: int | None = None, advisory_partition_bytes: str = "128m",
+                   max_partition_bytes: str | None = None) -> SparkSession:
     """Build a session with the settings every job here assumes.
 
     Time is UTC throughout: calendar dates, hours and minutes are UTC buckets.
-    Adaptive query execution coalesces small shuffles and splits skewed join
-    partitions at run time.
+    Adaptive query execution coalesces small shuffles towards
+    ``advisory_partition_bytes`` and splits skewed join partitions at run
+    time.  On a large cluster set ``shuffle_partitions`` to a few times the
+    total executor cores (AQE merges the small ones) and keep
+    ``max_partition_bytes`` (scan split size) at 128-256 MB so every task's
+    input fits in executor memory.
     """
     builder = SparkSession.builder.appName(app)
     if master:
@@ -24,7 +29,10 @@ def create_session(app: str = "quotesense", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", advisory_partition_bytes)
                .config("spark.ui.enabled", "false"))
+    if max_partition_bytes:
+        builder = builder.config("spark.sql.files.maxPartitionBytes", max_partition_bytes)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
