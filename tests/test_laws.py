@@ -7,7 +7,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quotesense.plans import (generate, index, ingest, insights, models, monitoring, news_prices, prices,
-                              quality, reports, sentiment)
+                              quality, reports, sentiment, storage)
+from quotesense.streaming import alerts, etl, live, stateful
+from quotesense.streaming import storage as stream_storage
 from quotesense.sources.tables import Feeds
 
 KEYS = [
@@ -35,6 +37,36 @@ KEYS = [
     (news_prices.category_impact, ["category", "label"]),
     (reports.period_company_report, ["ticker"]), (reports.quote_history_extract, ["quote_id"]),
     (reports.news_history_extract, ["news_id"]),
+    (prices.close_moving_average, ["ticker", "bar_date"]), (index.index_points_daily, ["bar_date"]),
+    (index.index_member_weights, ["ticker", "bar_date"]), (index.abnormal_returns, ["ticker", "bar_date"]),
+    (insights.sentiment_return_corr, ["ticker"]), (insights.price_trend, ["ticker"]),
+    (insights.company_volatility, ["ticker"]), (insights.max_drawdown, ["ticker"]),
+    (news_prices.price_at_news, ["news_id"]), (news_prices.news_price_impact, ["news_id"]),
+    (reports.live_company_panel, ["ticker"]), (reports.daily_market_report, ["bar_date"]),
+    (reports.buy_ranking, ["rank"]),
+    (quality.quote_outlier_ticks, ["quote_id"]), (quality.quote_gap_report, ["ticker", "bar_date"]),
+    (quality.duplicate_delivery_audit, ["ticker", "trade_date"]),
+    (quality.arrival_lateness_report, ["ticker", "trade_date"]), (quality.news_arrival_lateness, ["source", "news_date"]),
+    (monitoring.metric_counter_rates, ["instance", "metric", "topic", "bucket_start"]),
+    (monitoring.metric_gauge_summary, ["instance", "metric", "topic", "bucket_start"]),
+    (monitoring.consumer_lag_alerts, ["instance", "topic", "start_ts"]),
+    (monitoring.topic_daily_throughput, ["topic", "day"]),
+    (storage.quote_history_compact, ["quote_id"]),
+    (models.news_score_model, ["news_id"]), (models.return_direction_model, ["ticker", "bar_date"]),
+    (models.return_comovement_clusters, ["ticker"]),
+    (etl.quote_stream_etl, ["kafka_partition", "kafka_offset"]), (etl.news_stream_etl, ["kafka_partition", "kafka_offset"]),
+    (live.stream_price_bars, ["ticker", "bucket_start"]), (live.stream_sentiment_windows, ["ticker", "window_start"]),
+    (live.stream_related_news, ["news_id", "version"]),
+    (live.stream_reject_counts, ["topic", "outcome", "window_start"]),
+    (live.stream_distinct_tickers_approx, ["window_start"]), (live.stream_latest_quotes, ["ticker"]),
+    (stateful.stream_quote_dedup, ["kafka_partition", "kafka_offset"]), (stateful.stream_company_moves, ["quote_id"]),
+    (stateful.stream_metric_rates, ["instance", "metric", "topic", "window_start"]),
+    (alerts.stream_index_points, ["bucket_start"]), (alerts.stream_price_spike_alerts, ["ticker", "bucket_start"]),
+    (alerts.stream_news_alerts, ["news_id", "version"]),
+    (stream_storage.quote_serving_upsert, ["quote_id"]), (stream_storage.news_serving_upsert, ["news_id"]),
+    (stream_storage.quote_history_archive, ["kafka_partition", "kafka_offset"]),
+    (stream_storage.news_history_archive, ["news_id", "version"]),
+    (stream_storage.daily_bars_incremental, ["ticker", "bar_date"]),
 ]
 
 
