@@ -95,3 +95,35 @@ def test_every_message_gets_the_same_outcome(spark, request, which):
     assert len(got) == len(want)
     diffs = [(k, got[k], want[k]) for k in want if got[k] != want[k]]
     assert not diffs, diffs[:5]
+
+
+def _decoded(topic, value):
+    obj = json.loads(bytes(value).decode("utf-8"))
+    ts = _ts(obj.get("ts")).astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if topic == V.QUOTE_TOPIC:
+        return (obj["quote_id"], str(obj["ticker"]).strip().upper(), ts, _price(obj["price"]))
+    ticker = obj.get("ticker")
+    ticker = str(ticker).strip().upper() if ticker is not None and str(ticker).strip() else None
+    category = obj.get("category")
+    category = category.strip().lower() if isinstance(category, str) else None
+    score = obj.get("score")
+    return (obj["news_id"], ticker, ts, category, obj["text"],
+            None if score is None else Decimal(str(score)).quantize(Decimal("0.0001")))
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_accepted_messages_decode_to_the_same_values(spark, request, which):
+    d = request.getfixturevalue(which)
+    rows = duckdb.connect().execute(
+        f"SELECT topic, kafka_partition, kafka_offset, value FROM read_parquet('{d}/feed_messages.parquet')").fetchall()
+    ok = {(t, p, o): _decoded(t, v) for t, p, o, v in rows if expected(t, v) == "ok"}
+    msgs = Feeds(spark, d).feed_messages
+    quotes = V.validate_quotes(msgs.filter(msgs.topic == V.QUOTE_TOPIC)).filter("reason IS NULL").collect()
+    news = V.validate_news(msgs.filter(msgs.topic == V.NEWS_TOPIC)).filter("reason IS NULL").collect()
+    for r in quotes:
+        want = ok[(r.topic, r.kafka_partition, r.kafka_offset)]
+        assert (r.quote_id, r.ticker, r.ts, r.price) == want
+    for r in news:
+        want = ok[(r.topic, r.kafka_partition, r.kafka_offset)]
+        assert (r.news_id, r.ticker, r.ts, r.category, r.text, r.score) == want
+    assert len(quotes) + len(news) == len(ok)
