@@ -33,19 +33,23 @@ def impact_of(news: DataFrame, quotes: DataFrame, horizon_minutes: int = HORIZON
     """price_before (as of publication), price_after (last quote in (ts, ts + horizon]) and impact.
 
     The last quote in (t, t + h] is the as-of quote at t + h when that quote
-    is later than t, so both prices are as-of lookups.
+    is later than t, so both prices are as-of lookups.  Both probes of an
+    item go through one lookup (probe id 2 * news_id + side), so the quotes
+    are ordered once, not twice.
     """
     latest = latest_news(news, "ticker", "ts").filter(F.col("ticker").isNotNull()).select("news_id", "ticker", "ts")
-    before = asof_quotes(latest.select(F.col("news_id").alias("probe_id"), "ticker", F.col("ts").alias("probe_ts")),
-                         quotes)
     end = F.col("ts") + F.expr(f"INTERVAL {int(horizon_minutes)} MINUTES")
-    after = asof_quotes(latest.select(F.col("news_id").alias("probe_id"), "ticker", end.alias("probe_ts")), quotes)
-    j = (latest
-         .join(before.select(F.col("probe_id").alias("news_id"), F.col("price").alias("price_before")), "news_id", "left")
-         .join(after.select(F.col("probe_id").alias("news_id"), F.col("quote_ts").alias("_after_ts"),
-                            F.col("price").alias("_after")), "news_id", "left"))
-    price_after = F.when(F.col("_after_ts") > F.col("ts"), F.col("_after"))
-    j = j.withColumn("price_after", price_after)
+    probes = (latest.select((F.col("news_id") * 2).alias("probe_id"), "ticker", F.col("ts").alias("probe_ts"))
+              .unionByName(latest.select((F.col("news_id") * 2 + 1).alias("probe_id"), "ticker",
+                                         end.alias("probe_ts"))))
+    found = asof_quotes(probes, quotes)
+    side = F.col("probe_id") % 2
+    news_id = F.shiftright(F.col("probe_id"), 1)
+    before = found.filter(side == 0).select(news_id.alias("news_id"), F.col("price").alias("price_before"))
+    after = found.filter(side == 1).select(news_id.alias("news_id"), F.col("quote_ts").alias("_after_ts"),
+                                           F.col("price").alias("_after"))
+    j = latest.join(before, "news_id", "left").join(after, "news_id", "left")
+    j = j.withColumn("price_after", F.when(F.col("_after_ts") > F.col("ts"), F.col("_after")))
     impact = change_ratio(F.col("price_after"), F.col("price_before"))
     return j.select("news_id", "ticker", "price_before", "price_after", impact.alias("impact"))
 
