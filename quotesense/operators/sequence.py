@@ -65,12 +65,13 @@ def running_count(rows: DataFrame, flag: str, name: str, unit: str = "day",
     return out.select(*rows.columns, (F.col("_before") + F.col("_local")).alias(name))
 
 
-def largest_gap(points: DataFrame, group: list, ts: str = "ts", unit: str = "hour") -> DataFrame:
+def largest_gap(points: DataFrame, group: list, ts: str = "ts", unit: str = "minute") -> DataFrame:
     """Largest difference between consecutive times per group, and its earliest start.
 
-    Returns (group..., max_gap_seconds, gap_start).  Gaps inside an hour come
-    from a window over (group, hour); gaps across hours from the per-hour
-    first and last times, so no window spans a whole group.
+    Returns (group..., max_gap_seconds, gap_start).  Gaps inside a bucket
+    (a minute by default) come from a window over (group, bucket); gaps
+    across buckets from the per-bucket first and last times, so no window
+    spans a whole group.
     """
     g = [F.col(c) for c in group]
     p = points.select(*g, F.col(ts).alias("_t")).withColumn("_b", F.date_trunc(unit, "_t"))
