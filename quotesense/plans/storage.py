@@ -35,3 +35,12 @@ def quote_history_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     compact_quote_history(spark, f"{root}/v1", f"{root}/v2")
     return spark.read.schema(HISTORY_SCHEMA).parquet(f"{root}/v2").select(
         "quote_id", "ticker", "ts", "price", "received_at", "kafka_partition", "kafka_offset", "trade_date")
+
+
+# Reference SQL (DuckDB) for the tests.
+QUOTE_HISTORY_COMPACT_SQL = """
+SELECT quote_id, ticker, ts, price, received_at, kafka_partition, kafka_offset,
+       CAST(ts AT TIME ZONE 'UTC' AS DATE) AS trade_date
+FROM quote_ticks
+QUALIFY row_number() OVER (PARTITION BY quote_id ORDER BY received_at, kafka_partition, kafka_offset) = 1
+"""

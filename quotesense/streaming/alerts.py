@@ -150,3 +150,14 @@ def stream_news_alerts(spark: SparkSession, data_dir: str, files_per_batch: int
     folders = JobFolders(spark, "stream_news_alerts")
     news_alerts(stream_table(spark, data_dir, "news_items", files_per_batch), Feeds(spark, data_dir).companies, folders, 0.8)
     return read_back(spark, folders.output, ALERT_SCHEMA).select(*ALERT_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the tests: every alert the stream sends.
+STREAM_NEWS_ALERTS_SQL = """
+SELECT news_id, version, min(ticker) AS ticker, min(ts) AS ts, min(score) AS score,
+       CASE WHEN min(score) > 0 THEN 'positive' ELSE 'negative' END AS label,
+       min(received_at) AS received_at
+FROM news_items
+WHERE ticker IN (SELECT ticker FROM companies) AND score IS NOT NULL AND abs(score) >= 0.8
+GROUP BY news_id, version
+"""

@@ -153,3 +153,10 @@ def stream_latest_quotes(spark: SparkSession, data_dir: str, files_per_batch: in
                                               "price decimal(18,4), batch long")
     newest = tables.agg(F.max("batch").alias("batch"))
     return tables.join(newest, "batch").select("ticker", "quote_id", "ts", "price")
+
+
+# Reference SQL (DuckDB) for the tests: the final latest-quote table.
+STREAM_LATEST_QUOTES_SQL = """
+SELECT ticker, quote_id, ts, price FROM quote_ticks WHERE price IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY ts DESC, quote_id DESC) = 1
+"""

@@ -153,3 +153,29 @@ def daily_bars_incremental(spark: SparkSession, data_dir: str, files_per_batch:
     schema = ("ticker string, open decimal(18,4), high decimal(18,4), low decimal(18,4), close decimal(18,4), "
               "ticks bigint, bar_date date")
     return read_back(spark, folders.output, schema).select("ticker", "bar_date", "open", "high", "low", "close", "ticks")
+
+
+# Reference SQL (DuckDB) for the tests: the final content of each sink.
+QUOTE_SERVING_UPSERT_SQL = """
+SELECT quote_id, min(ticker) AS ticker, min(ts) AS ts, min(price) AS price, min(received_at) AS first_received_at
+FROM quote_ticks GROUP BY quote_id
+"""
+
+NEWS_SERVING_UPSERT_SQL = """
+SELECT news_id, version, ticker, ts, received_at, source, category, headline, text, score FROM news_items
+QUALIFY row_number() OVER (PARTITION BY news_id ORDER BY version DESC) = 1
+"""
+
+QUOTE_HISTORY_ARCHIVE_SQL = """
+SELECT quote_id, ticker, ts, price, received_at, kafka_partition, kafka_offset,
+       CAST(ts AT TIME ZONE 'UTC' AS DATE) AS trade_date
+FROM quote_ticks
+QUALIFY row_number() OVER (PARTITION BY kafka_partition, kafka_offset ORDER BY received_at) = 1
+"""
+
+NEWS_HISTORY_ARCHIVE_SQL = """
+SELECT news_id, version, ticker, ts, received_at, source, category, headline, text, score,
+       CAST(ts AT TIME ZONE 'UTC' AS DATE) AS news_date
+FROM news_items
+QUALIFY row_number() OVER (PARTITION BY news_id, version ORDER BY received_at) = 1
+"""
