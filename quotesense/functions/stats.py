@@ -40,22 +40,21 @@ def pearson(x, y) -> Column:
     return F.when(usable & r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
-def nearest_rank(value, q: float) -> Column:
-    """Nearest-rank percentile: the value at position ceil(q * n) in ascending order.
+def nearest_rank(column: str, q: float) -> Column:
+    """Nearest-rank percentile aggregate: the value at position ceil(q * n) in ascending order.
 
     ``percentile_disc`` returns the first value whose cumulative share reaches
-    q, which is exactly that position.  It aggregates partially, keeping one
-    count per distinct value.
+    q, which is exactly that position.  It keeps one count per distinct value
+    of the group, so use it on bounded groups (``operators.quantiles`` handles
+    large ones).
     """
-    name = value if isinstance(value, str) else None
-    col_sql = f"`{name}`" if name else value
-    return F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY {col_sql})")
+    return F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY `{column}`)")
 
 
-def approx_quantiles(value: str, qs, accuracy: int = 10000) -> Column:
+def approx_quantiles(column: str, qs, accuracy: int = 10000) -> Column:
     """Approximate quantiles that are always observed values.
 
     With ``accuracy`` 10000 the rank error is at most n / 10000, well inside a
     1 % rank tolerance, and memory per group stays bounded at any volume.
     """
-    return F.percentile_approx(F.col(value), list(qs), accuracy)
+    return F.percentile_approx(F.col(column), list(qs), accuracy)

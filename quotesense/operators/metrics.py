@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotesense.functions.stats import approx_quantiles, nearest_rank
 from quotesense.operators.sequence import neighbours, running_count
 
 SERIES = ("instance", "metric", "topic")
@@ -55,14 +56,14 @@ def gauge_summary(metrics: DataFrame) -> DataFrame:
     g = clean_samples(metrics, kind="gauge")
     return (g.groupBy(*SERIES, F.date_trunc("hour", "ts").alias("bucket_start"))
             .agg(F.count("*").alias("samples"), F.avg("value").alias("mean"), F.max("value").alias("max"),
-                 F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY value)").alias("p95")))
+                 nearest_rank("value", 0.95).alias("p95")))
 
 
 def gauge_quantiles_approx(metrics: DataFrame) -> DataFrame:
     g = clean_samples(metrics, kind="gauge")
     agg = g.groupBy(*SERIES, F.to_date("ts").alias("day")).agg(
         F.count("*").alias("samples"),
-        F.percentile_approx("value", [0.5, 0.95, 0.99], 10000).alias("p"))
+        approx_quantiles("value", [0.5, 0.95, 0.99]).alias("p"))
     return agg.select(*SERIES, "day", "samples", F.col("p")[0].alias("p50"),
                       F.col("p")[1].alias("p95"), F.col("p")[2].alias("p99"))
 
