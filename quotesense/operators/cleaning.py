@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotesense.functions.sentiment import category_key
 
 
 def unique_quotes(ticks: DataFrame) -> DataFrame:
@@ -53,12 +52,3 @@ def latest_news(news: DataFrame, *columns: str) -> DataFrame:
     return (news.groupBy("news_id")
             .agg(F.max_by(F.struct(*cols), F.col("version")).alias("r"))
             .select("news_id", "r.*"))
-
-
-def scored_member_news(news: DataFrame) -> DataFrame:
-    """Latest editions about a company (non-NULL ticker) with a feed score."""
-    return latest_news(news, "ticker", "ts", "score").filter(F.col("ticker").isNotNull() & F.col("score").isNotNull())
-
-
-def with_category_key(news: DataFrame) -> DataFrame:
-    return news.withColumn("category", category_key("category"))

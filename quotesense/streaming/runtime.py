@@ -28,15 +28,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
 
 
-def stream_files(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read every Parquet file landing in ``folder`` as a stream."""
-    use_utc(spark)
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
-
-
 class JobFolders:
     """Working folders of one streaming job run: checkpoint, output, state."""
 
