@@ -50,13 +50,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster this must be set to storage every executor can reach.  Only a
     local session without the setting gets a fresh folder of its own.
     """
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Spark Connect sessions have no SparkContext; the setting must be given.
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder")
+        return configured.rstrip("/")
     root = sc.getCheckpointDir()
-    if not root:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured:
-            sc.setCheckpointDir(configured)
-            root = sc.getCheckpointDir()
+    if not root and configured:
+        sc.setCheckpointDir(configured)
+        root = sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder")

@@ -53,7 +53,12 @@ def state_partitions(spark: SparkSession) -> int:
     ``quotesense.streaming.statePartitions`` says otherwise.
     """
     configured = spark.conf.get(STATE_PARTITIONS_KEY, None)
-    return int(configured) if configured else max(1, spark.sparkContext.defaultParallelism)
+    if configured:
+        return int(configured)
+    try:
+        return max(1, spark.sparkContext.defaultParallelism)
+    except Exception:
+        return int(spark.conf.get("spark.default.parallelism", None) or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def start_stream(writer: DataStreamWriter, spark: SparkSession | None = None):
