@@ -142,3 +142,13 @@ def test_clusters_cover_every_traded_member_once(spark, sf001):
     out = models.return_comovement_clusters(spark, sf001).toPandas()
     assert out["ticker"].is_unique
     assert out.groupby("cluster").size().to_dict() == out.groupby("cluster")["cluster_size"].first().to_dict()
+
+
+def test_models_are_deterministic_and_consistent(spark, sf001):
+    a = models.return_direction_model(spark, sf001).toPandas().sort_values(["ticker", "bar_date"])
+    b = models.return_direction_model(spark, sf001).toPandas().sort_values(["ticker", "bar_date"])
+    assert a.reset_index(drop=True).equals(b.reset_index(drop=True))
+    assert ((a["p_up"] > 0.5).astype(int) == a["predicted_up"]).all()
+    c1 = models.return_comovement_clusters(spark, sf001).toPandas().sort_values("ticker")
+    c2 = models.return_comovement_clusters(spark, sf001).toPandas().sort_values("ticker")
+    assert c1.reset_index(drop=True).equals(c2.reset_index(drop=True))
