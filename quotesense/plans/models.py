@@ -123,7 +123,10 @@ def return_comovement_clusters(spark: SparkSession, data_dir: str, k: int = 4) -
     dense = profiles.select("ticker", F.transform(F.sequence(F.lit(0), F.lit(max(n_dates, 1) - 1)),
                                                   lambda i: F.coalesce(F.col("m")[i], F.lit(0.0))).alias("v"))
     vec = dense.select("ticker", array_to_vector("v").alias("raw"))
-    unit = Normalizer(inputCol="raw", outputCol="features", p=2.0).transform(vec)
+    # One ordered partition (the member list is a fixed dimension): k-means
+    # initialisation depends on row order, and this keeps it reproducible.
+    unit = (Normalizer(inputCol="raw", outputCol="features", p=2.0).transform(vec)
+            .repartition(1).sortWithinPartitions("ticker"))
     kk = max(1, min(k, unit.count()))
     model = KMeans(k=kk, seed=SEED, maxIter=50).fit(unit)
     out = model.transform(unit).select("ticker", F.col("prediction").alias("cluster"))
