@@ -23,6 +23,7 @@ from quotesense.llm.common import read_corpus
 
 CLASSES = 1 << 14
 WIDTH = 48
+REPEATED = 0
 HIDDEN = 32
 NEIGHBOURS = 2
 #: The classifier is fitted on at most so many labelled rows, chosen by a hash of ``doc_id``.
@@ -33,17 +34,18 @@ MEMO_WORDS = 300_000
 PIECE = 200_000
 
 
-def index_vectors() -> np.ndarray:
-    """Sparse ternary vectors: four entries of +1 or -1 for each word class."""
+def index_vectors() -> tuple[np.ndarray, np.ndarray]:
+    """The sparse index vector of each word class: four places, and +1 or -1 at each."""
     random = np.random.default_rng(11)
-    vectors = np.zeros((CLASSES, WIDTH), np.float32)
     places = random.random((CLASSES, WIDTH)).argsort(axis=1)[:, :4]
-    np.put_along_axis(vectors, places, random.choice(np.float32([-1, 1]), (CLASSES, 4)), axis=1)
-    return vectors
+    return places, random.choice([-1.0, 1.0], (CLASSES, 4))
 
 
 class WordClasses:
-    """Turns a text into the classes of its words and runs of symbols."""
+    """Turns a text into the classes of its words and runs of symbols.
+
+    One that repeats any of the three before it counts as the word ``REPEATED``.
+    """
 
     def __init__(self):
         self.known: dict[str, int] = {}
@@ -52,9 +54,13 @@ class WordClasses:
         words = TOKEN.findall((text or "").lower())
         if len(self.known) > MEMO_WORDS:
             self.known.clear()
-        for word in set(words) - self.known.keys():
-            self.known[word] = crc32(word.encode("utf-8", "surrogatepass")) % CLASSES
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        for word in set(words).difference(self.known):
+            self.known[word] = 1 + crc32(word.encode("utf-8", "surrogatepass")) % (CLASSES - 1)
+        classes = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        repeated = np.zeros(len(words), bool)
+        for apart in (1, 2, 3):
+            repeated[apart:] |= classes[apart:] == classes[:-apart]
+        return np.where(repeated, REPEATED, classes)
 
 
 def pooled(classes: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -85,7 +91,7 @@ def _logits(weights: tuple, x: np.ndarray) -> np.ndarray:
     return np.clip(np.tanh(x @ w1 + b1) @ w2 + b2, -60, 60)
 
 
-def _train(x: np.ndarray, y: np.ndarray, steps: int = 1500, rate: float = 0.01, decay: float = 1e-3) -> tuple:
+def _train(x: np.ndarray, y: np.ndarray, steps: int = 400, rate: float = 0.02, decay: float = 1e-3) -> tuple:
     """Full-batch Adam on the logistic loss."""
     random = np.random.default_rng(5)
     weights = [random.normal(0, x.shape[1] ** -0.5, (x.shape[1], HIDDEN)), np.zeros(HIDDEN),
@@ -112,23 +118,35 @@ def _calibrated(weights: tuple, x: np.ndarray, y: np.ndarray) -> float:
 
 
 def context_vectors(docs: DataFrame) -> np.ndarray:
-    """Unit context vectors of all word classes over ``docs``; a class never seen keeps its index vector."""
+    """Unit context vectors of all word classes over ``docs``; a class never seen has a zero vector."""
+    size = CLASSES * WIDTH
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes_of, index = WordClasses(), index_vectors()
-        total = np.zeros((CLASSES, WIDTH), np.float32)
+        classes_of, (places, signs) = WordClasses(), index_vectors()
+        total, waiting, n_waiting = np.zeros(size), [], 0
+
+        def add() -> None:
+            if waiting:
+                word, near = np.concatenate(waiting, axis=1)
+                total[:] += np.bincount((word[:, None] * WIDTH + places[near]).ravel(), signs[near].ravel(), size)
+                waiting.clear()
+
         for batch in batches:
             for text in batch.column("text"):
                 every = classes_of(text.as_py())
                 for start in range(0, len(every), PIECE):
                     words = every[start:start + PIECE]
                     for apart in range(1, min(NEIGHBOURS, len(words) - 1) + 1):
-                        np.add.at(total, words[apart:], index[words[:-apart]])
-                        np.add.at(total, words[:-apart], index[words[apart:]])
+                        waiting += [np.stack([words[apart:], words[:-apart]]), np.stack([words[:-apart], words[apart:]])]
+                    n_waiting += len(words)
+                    if n_waiting > PIECE:
+                        add()
+                        n_waiting = 0
+        add()
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
 
     rows = docs.select("text").repartition(8).mapInArrow(gather, "total binary").collect()
-    total = sum((np.frombuffer(r.total, np.float32).reshape(CLASSES, WIDTH) for r in rows), index_vectors())
+    total = sum((np.frombuffer(r.total) for r in rows), np.zeros(size)).reshape(CLASSES, WIDTH)
     return (total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
 

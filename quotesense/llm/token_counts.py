@@ -112,7 +112,7 @@ def count_tokens(docs: DataFrame, model_file: str, limit: int = 4096) -> DataFra
         def chunk_counts(texts: list[str]) -> list[int]:
             nonlocal known
             spans = [pattern.findall(t) for t in texts]
-            new = list(set().union(*spans) - known.keys())
+            new = list(set().union(*spans).difference(known))
             if len(known) + len(new) > MEMO_SPANS:
                 known, new = {}, list(set().union(*spans))
             known.update(zip(new, table.count(new).tolist()))
