@@ -49,15 +49,18 @@ def field_paths(kind: T.DataType, at: str = "") -> list[str]:
 
 
 LAYOUTS = (
-    Layout(("turn", "role", "text"), "array(struct(turn, role, text))"),
+    Layout(("turn", "role", "text"), "array(named_struct('turn', turn, 'role', role, 'text', text))"),
     Layout(("messages[].role", "messages[].content"),
-           "transform(messages, (m, i) -> struct(i, m.role, m.content))"),
+           "transform(messages, (m, i) -> named_struct('turn', i, 'role', m.role, 'text', m.content))"),
     Layout(("conversations[].from", "conversations[].value"),
-           "transform(conversations, (m, i) -> struct(i, "
-           "CASE m.from WHEN 'human' THEN 'user' WHEN 'gpt' THEN 'assistant' ELSE m.from END, m.value))"),
-    Layout(("prompt", "response"), "array(struct(0, 'user', prompt), struct(1, 'assistant', response))"),
+           "transform(conversations, (m, i) -> named_struct('turn', i, 'role', "
+           "CASE m.from WHEN 'human' THEN 'user' WHEN 'gpt' THEN 'assistant' ELSE m.from END, 'text', m.value))"),
+    Layout(("prompt", "response"), "array(named_struct('turn', 0, 'role', 'user', 'text', prompt), "
+           "named_struct('turn', 1, 'role', 'assistant', 'text', response))"),
     Layout(("instruction", "input", "output"),
-           "array(struct(0, 'user', concat_ws('\\n\\n', instruction, nullif(input, ''))), struct(1, 'assistant', output))"),
+           "array(named_struct('turn', 0, 'role', 'user', "
+           "'text', concat_ws('\\n\\n', instruction, nullif(input, ''))), "
+           "named_struct('turn', 1, 'role', 'assistant', 'text', output))"),
 )
 
 
