@@ -3,7 +3,8 @@
 1. Every text becomes a set of n-gram hashes, ordered from rare to frequent.  Frequencies
    come from counters over the whole corpus, of a fixed number.
 2. Two sets that are alike enough share one of their first, rarest n-grams.  Documents
-   that share one join the family of the smallest ``doc_id`` among them.
+   that share one, and are of similar size, join the family of the smallest ``doc_id``
+   among them.
 3. Each family is stored as a prefix tree.  One walk over it counts overlaps for all
    members at once, shares the counts of common branches, and leaves a branch as soon as
    the n-grams that remain cannot make any pair alike.
@@ -19,7 +20,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotesense.llm.common import read_corpus, saved
@@ -198,8 +199,14 @@ def similar_documents(docs: DataFrame, n: int = 5, least: Fraction = Fraction(4,
     distinct = known.groupBy("set_key").agg(
         F.min("doc_id").alias("id"), F.any_value("n_shingles").alias("size"), F.any_value("rarest").alias("rarest"))
     holders = distinct.select("id", "size", F.explode("rarest").alias("gram"))
-    leaders = holders.groupBy("gram").agg(F.min("id").alias("family"), F.count("*").alias("n")).filter("n > 1")
-    families = saved(holders.join(leaders, "gram").select("family", "id", "size").distinct(), "families")
+    # Sets that differ too much in size are never alike, so a gap in the sizes of a gram's holders parts them.
+    sizes = Window.partitionBy("gram").orderBy("size", "id")
+    gap = F.coalesce(F.lag("size").over(sizes) * least.denominator < F.col("size") * least.numerator, F.lit(False))
+    near = Window.partitionBy("gram", "group")
+    families = saved(
+        holders.withColumn("gap", gap.cast("int")).withColumn("group", F.sum("gap").over(sizes))
+        .withColumns({"family": F.min("id").over(near), "n": F.count("*").over(near)}).filter("n > 1")
+        .select("family", "id", "size").distinct(), "families")
     # A large family is dealt out in blocks that bring every two of its parts together.
     large = families.groupBy("family").agg(F.ceil(F.sum("size") / BLOCK_NGRAMS).cast("int").alias("parts")) \
         .filter("parts > 1")
