@@ -49,6 +49,16 @@ def bars_from_ticks(ticks: DataFrame, unit: str = "day") -> DataFrame:
     return price_bars(priced_quotes(ticks), unit)
 
 
+def closes_from_ticks(ticks: DataFrame, unit: str = "day") -> DataFrame:
+    """Bars without tick counts, straight from the archived ticks.
+
+    Copies of a quote agree on ticker, ts and price, so they change no price
+    of a bar.  Ticks reduce to one row per ticker and bucket within each task; none is
+    shuffled by its id.
+    """
+    return price_bars(ticks.filter(F.col("price").isNotNull()), unit).drop("ticks")
+
+
 def company_moves(bars: DataFrame, key: str = "bar_date") -> DataFrame:
     """Change, return and direction of each bar against the ticker's previous bar."""
     w = Window.partitionBy("ticker").orderBy(key)
@@ -64,7 +74,7 @@ def company_moves(bars: DataFrame, key: str = "bar_date") -> DataFrame:
 
 
 def daily_moves(ticks: DataFrame) -> DataFrame:
-    return company_moves(bars_from_ticks(ticks, "day"))
+    return company_moves(closes_from_ticks(ticks, "day"))
 
 
 def member_returns(ticks: DataFrame, companies: DataFrame) -> DataFrame:

@@ -88,9 +88,8 @@ def scrape_gaps(metrics: DataFrame, gap_seconds: float | None = None, factor: fl
     """Periods in which a broker returned no samples: consecutive distinct scrape
     times more than G seconds apart.
 
-    With ``gap_seconds`` unset, G is ``factor`` times the broker's typical
-    interval between scrape rounds (the median of its gaps longer than ten
-    seconds; samples of one round lie seconds apart).
+    With ``gap_seconds`` unset, G is ``factor`` times the broker's usual scrape interval:
+    the median time between two samples of one series.
     """
     times = metrics.select("instance", "ts").distinct()
     n = neighbours(times, value="ts", unit="day", partition=("instance",), order=("ts",))
@@ -99,8 +98,10 @@ def scrape_gaps(metrics: DataFrame, gap_seconds: float | None = None, factor: fl
                     ((F.unix_micros("ts") - F.unix_micros("prev_ts")) / 1e6).alias("seconds")))
     if gap_seconds is not None:
         return gaps.filter(F.col("seconds") > gap_seconds)
-    typical = (gaps.filter(F.col("seconds") > 10).groupBy("instance")
-               .agg(F.percentile_approx("seconds", 0.5, 10000).alias("_typical")))
+    series = neighbours(metrics.select(*SERIES, "ts").distinct(), value="ts", unit="day", partition=SERIES, order=("ts",))
+    apart = (F.unix_micros("ts") - F.unix_micros("prev_ts")) / 1e6
+    typical = (series.filter(F.col("prev_ts").isNotNull()).groupBy("instance")
+               .agg(F.percentile_approx(apart, 0.5, 10000).alias("_typical")))
     return (gaps.join(typical, "instance")
             .filter(F.col("seconds") > factor * F.col("_typical"))
             .select("instance", "gap_start", "gap_end", "seconds"))

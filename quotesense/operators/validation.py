@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotesense.functions.timeparse import parse_event_time
+from quotesense.functions.timeparse import epoch_time, parse_event_time
 
 QUOTE_TOPIC = "mkt.quotes.raw"
 NEWS_TOPIC = "mkt.news.raw"
@@ -65,7 +65,7 @@ def _valid_id(name: str) -> Column:
 def _event_time() -> Column:
     t = _field_type("ts")
     return (F.when(t == "STRING", parse_event_time(_get("ts", "string")))
-            .when(t.isin(*_INTEGER_TYPES), F.timestamp_millis(_get("ts", "bigint"))))
+            .when(t.isin(*_INTEGER_TYPES), epoch_time(_get("ts", "bigint"))))
 
 
 def _first_failure(checks) -> Column:
@@ -89,20 +89,24 @@ def validate_quotes(messages: DataFrame) -> DataFrame:
     pt = _field_type("price")
     price = (F.when(_is_number(pt), _get("price", "decimal(18,4)"))
              .when(pt == "STRING", F.expr("try_cast(trim(try_variant_get(_doc, '$.price', 'string')) AS decimal(18,4))")))
+    # The sign is that of the price as sent: a tiny one may round to 0.
+    sent = (F.when(_is_number(pt), _get("price", "double"))
+            .when(pt == "STRING", F.expr("try_cast(trim(try_variant_get(_doc, '$.price', 'string')) AS double)")))
     ticker = F.upper(strip(_get("ticker", "string")))
     df = df.select("*",
                    _get("quote_id", "bigint").alias("quote_id"),
                    ticker.alias("ticker"),
                    _event_time().alias("ts"),
-                   price.alias("price"))
+                   price.alias("price"),
+                   (sent > 0).alias("_price_ok"))
     reason = _first_failure([
         ("malformed", _malformed()),
         ("bad_id", ~_valid_id("quote_id")),
         ("bad_ticker", F.col("ticker").isNull() | (F.col("ticker") == "")),
         ("bad_ts", F.col("ts").isNull()),
-        ("bad_price", F.col("price").isNull() | (F.col("price") <= 0)),
+        ("bad_price", F.col("price").isNull() | ~F.col("_price_ok")),
     ])
-    return df.withColumn("reason", reason).drop("_doc")
+    return df.withColumn("reason", reason).drop("_doc", "_price_ok")
 
 
 def validate_news(messages: DataFrame) -> DataFrame:

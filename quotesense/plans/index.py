@@ -13,17 +13,17 @@ from quotesense.sources.tables import Feeds
 
 
 def _daily_index(f: Feeds) -> DataFrame:
-    return I.index_series(B.bars_from_ticks(f.quote_ticks, "day"), f.companies, "bar_date")
+    return I.index_series(B.closes_from_ticks(f.quote_ticks, "day"), f.companies, "bar_date")
 
 
 def _minute_index(f: Feeds) -> DataFrame:
-    return I.index_series(B.bars_from_ticks(f.quote_ticks, "minute"), f.companies, "bucket_start")
+    return I.index_series(B.closes_from_ticks(f.quote_ticks, "minute"), f.companies, "bucket_start")
 
 
 def closes_forward_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member's close on every trading date, carried forward when it did not trade."""
     f = Feeds(spark, data_dir)
-    return I.forward_filled_closes(B.bars_from_ticks(f.quote_ticks, "day"), f.companies)
+    return I.forward_filled_closes(B.closes_from_ticks(f.quote_ticks, "day"), f.companies)
 
 
 def index_points_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def index_points_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_member_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's market capitalisation and index weight per trading date from the base date."""
     f = Feeds(spark, data_dir)
-    daily = B.bars_from_ticks(f.quote_ticks, "day")
+    daily = B.closes_from_ticks(f.quote_ticks, "day")
     filled = I.forward_filled_closes(daily, f.companies)
     dates = I.index_series(daily, f.companies).select("bar_date")
     caps = (filled.join(dates, "bar_date").join(f.companies.select("ticker", "shares"), "ticker")
@@ -64,7 +64,7 @@ def index_daily_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's share of the daily change in index points."""
     f = Feeds(spark, data_dir)
-    daily = B.bars_from_ticks(f.quote_ticks, "day")
+    daily = B.closes_from_ticks(f.quote_ticks, "day")
     filled = I.forward_filled_closes(daily, f.companies)
     series = I.index_series(daily, f.companies)
     idx = I.index_returns(series)
@@ -90,7 +90,7 @@ def abnormal_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def abnormal_of(f: Feeds, daily: DataFrame | None = None, series: DataFrame | None = None) -> DataFrame:
     """Member return minus index return per date, from daily bars and the index
     series (computed here unless the caller already has them)."""
-    daily = B.bars_from_ticks(f.quote_ticks, "day") if daily is None else daily
+    daily = B.closes_from_ticks(f.quote_ticks, "day") if daily is None else daily
     series = I.index_series(daily, f.companies) if series is None else series
     moves = B.company_moves(daily).join(f.companies.select("ticker"), "ticker", "left_semi")
     idx = I.index_returns(series).filter(F.col("index_ret").isNotNull())

@@ -29,10 +29,11 @@ def company_moves_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last quote by (ts, quote_id) of every traded ticker, with the company name."""
     f = Feeds(spark, data_dir)
-    return latest_quotes_of(priced_quotes(f.quote_ticks), f.companies)
+    return latest_quotes_of(f.quote_ticks.filter(F.col("price").isNotNull()), f.companies)
 
 
 def latest_quotes_of(quotes: DataFrame, companies: DataFrame) -> DataFrame:
+    """Last priced quote of each ticker; copies of a quote do not matter."""
     last = (quotes.groupBy("ticker")
             .agg(F.max_by(F.struct("quote_id", "ts", "price"), F.struct("ts", "quote_id")).alias("q")))
     return (last.join(companies.select("ticker", "name"), "ticker", "left")
@@ -58,7 +59,7 @@ def movers_of(moves: DataFrame, k: int = 3) -> DataFrame:
 
 def close_moving_average(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Mean close over each ticker's last n existing bars."""
-    bars = B.bars_from_ticks(Feeds(spark, data_dir).quote_ticks, "day")
+    bars = B.closes_from_ticks(Feeds(spark, data_dir).quote_ticks, "day")
     w = Window.partitionBy("ticker").orderBy("bar_date").rowsBetween(-(n - 1), 0)
     return bars.select("ticker", "bar_date", "close",
                        F.avg(F.col("close").cast("double")).over(w).alias("ma"),

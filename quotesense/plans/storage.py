@@ -9,6 +9,7 @@ from quotesense import schemas
 from quotesense.operators.cleaning import first_copies
 from quotesense.plans.reports import archive_quote_history
 from quotesense.session import work_dir
+from quotesense.sources.history import write_history
 from quotesense.sources.tables import Feeds
 
 HISTORY_SCHEMA = T.StructType(schemas.QUOTE_TICKS.fields + [T.StructField("trade_date", T.DateType())])
@@ -25,7 +26,7 @@ def compact_quote_history(spark: SparkSession, path: str, target: str) -> None:
     """
     history = spark.read.schema(HISTORY_SCHEMA).parquet(path)
     compacted = first_copies(history)
-    compacted.write.mode("overwrite").partitionBy("trade_date").parquet(target)
+    write_history(compacted, target, "trade_date", mode="overwrite")
 
 
 def quote_history_compact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,10 @@ listed and scanned.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotesense.functions.timeparse import utc_datetime
 from quotesense.session import use_utc
 
 
@@ -21,14 +20,12 @@ def with_event_date(df: DataFrame, date_col: str, ts_col: str = "ts") -> DataFra
 
 
 def write_history(df: DataFrame, path: str, date_col: str, mode: str = "append") -> None:
-    """Write rows into ``path`` partitioned by ``date_col`` (Parquet)."""
-    df.write.mode(mode).partitionBy(date_col).parquet(path)
-
+    """Write rows into ``path`` partitioned by ``date_col`` (Parquet).
 
-def _as_datetime(x):
-    if x is None or isinstance(x, dt.datetime):
-        return x
-    return dt.datetime.fromisoformat(str(x))
+    Rows are brought together by date first, in pieces of the advisory size, so
+    that each date gets few files.
+    """
+    df.hint("rebalance", date_col).write.mode(mode).partitionBy(date_col).parquet(path)
 
 
 def read_history(spark: SparkSession, path: str, schema, date_col: str,
@@ -41,7 +38,7 @@ def read_history(spark: SparkSession, path: str, schema, date_col: str,
     """
     use_utc(spark)
     df = spark.read.schema(schema).parquet(path)
-    start, end = _as_datetime(start), _as_datetime(end)
+    start, end = (None if x is None else utc_datetime(x) for x in (start, end))
     if start is not None:
         df = df.filter((F.col(date_col) >= F.lit(start.date())) & (F.col(ts_col) >= F.lit(start)))
     if end is not None:

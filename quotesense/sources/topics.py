@@ -35,7 +35,7 @@ def read_topic(spark: SparkSession, topic: str, transport: dict, max_per_trigger
                           "key", "value")
     reader = spark.readStream.schema(schemas.FEED_MESSAGES)
     if max_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", "1")
+        reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
     glob = transport.get("glob")
     path = f"{transport['path'].rstrip('/')}/{glob}" if glob else transport["path"]
     return reader.parquet(path).filter(F.col("topic") == topic)

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from quotesense import schemas
 from quotesense.operators.bars import price_bars
+from quotesense.sources.history import write_history
 from quotesense.sources.serving import _path_exists, merge_keyed_files, partition_values
 from quotesense.streaming.runtime import JobFolders, read_back, run_until_consumed, stream_table
 
@@ -78,7 +79,7 @@ def archive_new_rows(batch: DataFrame, path: str, key: list, date_col: str) -> N
                   .filter(F.col(date_col).isin(dates))
                   .select(*key))
         rows = rows.join(stored, key, "left_anti")
-    rows.write.mode("append").partitionBy(date_col).parquet(path)
+    write_history(rows, path, date_col)
 
 
 def quote_history_archive(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
