@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotesense.llm.common import read_corpus
+from quotesense.llm.common import read_corpus, saved
 from quotesense.session import work_dir
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -52,9 +52,10 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     payload = F.coalesce(F.col("html"), F.lit(""))
     read = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"),
                         payload_digest(payload).alias("digest"), F.octet_length(payload).alias("size"))
-    first = read.filter(F.col("size") >= least_bytes).groupBy("digest") \
-        .agg(F.min("page_id").alias("first"), F.count("*").alias("copies")) \
-        .filter("copies > 1").select(F.col("digest").alias("of"), "first")
+    # Written first, so that its real size decides how it is joined: payloads move only if it is large.
+    first = saved(read.filter(F.col("size") >= least_bytes).groupBy("digest")
+                  .agg(F.min("page_id").alias("first"), F.count("*").alias("copies"))
+                  .filter("copies > 1").select(F.col("digest").alias("of"), "first"), "repeated-payloads")
     joined = read.join(first, F.col("digest") == F.col("of"), "left")
     revisit = F.coalesce(~F.col("first").eqNullSafe(F.col("page_id")) & F.col("first").isNotNull(), F.lit(False))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\n"), _lines(
