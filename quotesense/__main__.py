@@ -2,11 +2,15 @@
 
     spark-submit --py-files quotesense.zip -m quotesense run JOB DATA_DIR OUTPUT [--format parquet]
     python -m quotesense list
+
+A streaming job with ``--folder`` keeps its checkpoint there and resumes from it when
+it is run again.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from quotesense.jobs import available_jobs
@@ -22,6 +26,7 @@ def main(argv=None) -> int:
     run.add_argument("data_dir", help="folder holding the stored tables")
     run.add_argument("output", help="where to write the result")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "orc"])
+    run.add_argument("--folder", help="streaming jobs: folder for checkpoint and state, to resume from")
     args = parser.parse_args(argv)
     jobs = available_jobs()
     if args.command == "list":
@@ -31,8 +36,11 @@ def main(argv=None) -> int:
         return 0
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see 'list'")
+    options = {"folder": args.folder} if args.folder else {}
+    if options and "folder" not in inspect.signature(jobs[args.job]).parameters:
+        parser.error(f"{args.job} is not a streaming job and takes no --folder")
     spark = create_session(app=f"quotesense-{args.job}")
-    writer = jobs[args.job](spark, args.data_dir).write.mode("errorifexists").format(args.format)
+    writer = jobs[args.job](spark, args.data_dir, **options).write.mode("errorifexists").format(args.format)
     if args.format == "csv":
         writer = writer.option("header", "true")
     writer.save(args.output)

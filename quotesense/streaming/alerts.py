@@ -16,7 +16,7 @@ from quotesense.functions.stats import change_ratio
 from quotesense.functions.sentiment import sentiment_label
 from quotesense.operators.index import index_series
 from quotesense.sources.tables import Feeds
-from quotesense.streaming.live import live_quotes, minute_bars
+from quotesense.streaming.live import minute_bars, quotes_by_minute
 from quotesense.streaming.runtime import JobFolders, read_back, run_until_consumed, stream_table
 from quotesense.streaming.snapshots import load_snapshot, save_snapshot, write_batch_output
 
@@ -66,10 +66,11 @@ def live_index(bars: DataFrame, companies: DataFrame, folders: JobFolders) -> No
     run_until_consumed(bars.writeStream.foreachBatch(each), folders.checkpoint)
 
 
-def stream_index_points(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_index_points(spark: SparkSession, data_dir: str, files_per_batch: int | None = None,
+                        folder: str | None = None) -> DataFrame:
     """The index level minute by minute from the live quote stream."""
-    folders = JobFolders(spark, "stream_index_points")
-    bars = minute_bars(live_quotes(stream_table(spark, data_dir, "quote_ticks", files_per_batch)))
+    folders = JobFolders(spark, "stream_index_points", folder)
+    bars = minute_bars(quotes_by_minute(stream_table(spark, data_dir, "quote_ticks", files_per_batch)))
     live_index(bars, Feeds(spark, data_dir).companies, folders)
     return read_back(spark, folders.output, "bucket_start timestamp, points double, batch long").select(
         "bucket_start", "points")
@@ -100,10 +101,11 @@ def spike_alerts(bars: DataFrame, folders: JobFolders, threshold: float = 0.05)
     run_until_consumed(bars.writeStream.foreachBatch(each), folders.checkpoint)
 
 
-def stream_price_spike_alerts(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_price_spike_alerts(spark: SparkSession, data_dir: str, files_per_batch: int | None = None,
+                              folder: str | None = None) -> DataFrame:
     """Minute closes more than five percent away from the previous minute bar."""
-    folders = JobFolders(spark, "stream_price_spike_alerts")
-    bars = minute_bars(live_quotes(stream_table(spark, data_dir, "quote_ticks", files_per_batch)))
+    folders = JobFolders(spark, "stream_price_spike_alerts", folder)
+    bars = minute_bars(quotes_by_minute(stream_table(spark, data_dir, "quote_ticks", files_per_batch)))
     spike_alerts(bars, folders, 0.05)
     schema = ("ticker string, bucket_start timestamp, prev_close decimal(18,4), close decimal(18,4), "
               "ret double, batch long")
@@ -134,6 +136,7 @@ def news_alerts(news: DataFrame, companies: DataFrame, folders: JobFolders, thre
                  .select("news_id", "version", "r.ticker", "r.ts", "r.score",
                          sentiment_label("r.score").alias("label"), "received_at")
                  .withColumn("news_date", F.to_date("ts"))).persist()
+        cached = first
         dates = [r[0] for r in first.select("news_date").distinct().collect()]
         if batch_id > 0 and dates:
             sent = (read_back(spark, folders.output, ALERT_SCHEMA)
@@ -141,13 +144,15 @@ def news_alerts(news: DataFrame, companies: DataFrame, folders: JobFolders, thre
                     .select("news_id", "version"))
             first = first.join(sent, ["news_id", "version"], "left_anti")
         write_batch_output(first, folders.output, batch_id, partition_by="news_date")
+        cached.unpersist()
 
     run_until_consumed(news.writeStream.foreachBatch(each), folders.checkpoint)
 
 
-def stream_news_alerts(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_news_alerts(spark: SparkSession, data_dir: str, files_per_batch: int | None = None,
+                       folder: str | None = None) -> DataFrame:
     """Alerts for strongly positive or negative news about index members."""
-    folders = JobFolders(spark, "stream_news_alerts")
+    folders = JobFolders(spark, "stream_news_alerts", folder)
     news_alerts(stream_table(spark, data_dir, "news_items", files_per_batch), Feeds(spark, data_dir).companies, folders, 0.8)
     return read_back(spark, folders.output, ALERT_SCHEMA).select(*ALERT_COLUMNS)
 

@@ -42,8 +42,8 @@ def feed_etl(messages: DataFrame, kind: str, clean_cols, avro_schema: str, clean
 
 
 def _replay_feed(spark: SparkSession, data_dir: str, job: str, raw_topic: str, kind: str,
-                 clean_cols, avro_schema: str, clean_topic: str) -> DataFrame:
-    folders = JobFolders(spark, job)
+                 clean_cols, avro_schema: str, clean_topic: str, folder: str | None) -> DataFrame:
+    folders = JobFolders(spark, job, folder)
     source = {"path": data_dir, "glob": "feed_messages*.parquet"}
     sink = {"path": folders.output}
     feed_etl(read_topic(spark, raw_topic, source), kind, clean_cols, avro_schema, clean_topic,
@@ -51,15 +51,15 @@ def _replay_feed(spark: SparkSession, data_dir: str, job: str, raw_topic: str, k
     return read_file_topic(spark, clean_topic, sink)
 
 
-def quote_stream_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+def quote_stream_etl(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Raw quote topic -> clean quote topic; returns the published records."""
     out = _replay_feed(spark, data_dir, "quote_stream_etl", V.QUOTE_TOPIC, "quotes",
-                       V.QUOTE_CLEAN_COLUMNS, schemas.CLEAN_QUOTE_AVRO, QUOTE_CLEAN_TOPIC)
+                       V.QUOTE_CLEAN_COLUMNS, schemas.CLEAN_QUOTE_AVRO, QUOTE_CLEAN_TOPIC, folder)
     return out.select("quote_id", "ticker", "ts", "price", "kafka_partition", "kafka_offset")
 
 
-def news_stream_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+def news_stream_etl(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Raw news topic -> clean news topic; returns the published records."""
     out = _replay_feed(spark, data_dir, "news_stream_etl", V.NEWS_TOPIC, "news",
-                       V.NEWS_CLEAN_COLUMNS, schemas.CLEAN_NEWS_AVRO, NEWS_CLEAN_TOPIC)
+                       V.NEWS_CLEAN_COLUMNS, schemas.CLEAN_NEWS_AVRO, NEWS_CLEAN_TOPIC, folder)
     return out.select("news_id", "ticker", "ts", "category", "text", "score", "kafka_partition", "kafka_offset")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quotesense.functions.stats import change_ratio
 from quotesense.operators import validation as V
-from quotesense.streaming.runtime import (LATENESS, LATENESS_SECONDS, JobFolders, read_back,
+from quotesense.streaming.runtime import (LATENESS, LATENESS_SECONDS, ROW_LATENESS, JobFolders, read_back,
                                           run_until_consumed, stream_table)
 
 
@@ -25,22 +25,50 @@ def on_time(df: DataFrame, event: str = "ts", arrival: str = "received_at") -> D
 
 
 def live_quotes(quotes: DataFrame) -> DataFrame:
-    """On-time priced quotes, watermarked on ts, one row per quote_id."""
+    """On-time priced quotes, watermarked on ts, one row per quote_id.
+
+    Spark takes a row at exactly the watermark for late, so it trails by a
+    millisecond more than an on-time row can.
+    """
     return (on_time(quotes).filter(F.col("price").isNotNull())
-            .withWatermark("ts", LATENESS)
+            .withWatermark("ts", ROW_LATENESS)
             .dropDuplicatesWithinWatermark(["quote_id"]))
 
 
 def live_news(news: DataFrame) -> DataFrame:
     """On-time news editions, watermarked on ts, each (news_id, version) once."""
-    return (on_time(news).withWatermark("ts", LATENESS)
+    return (on_time(news).withWatermark("ts", ROW_LATENESS)
             .dropDuplicatesWithinWatermark(["news_id", "version"]))
 
 
+def quotes_by_minute(quotes: DataFrame) -> DataFrame:
+    """On-time priced quotes once each, with their minute as ``window``.
+
+    Copies share their ts, so they meet in one window.  Lateness is judged by the
+    window's end, which no on-time row can miss, and bars over these windows finish
+    in the same micro-batch.
+    """
+    return (on_time(quotes).filter(F.col("price").isNotNull()).withWatermark("ts", LATENESS)
+            .groupBy("quote_id", "ticker", F.window("ts", "1 minute"))
+            .agg(F.min("ts").alias("ts"), F.min("price").alias("price")))
+
+
+def news_by_quarter(news: DataFrame) -> DataFrame:
+    """On-time news editions once each, with their quarter of an hour as ``window``."""
+    return (on_time(news).withWatermark("ts", LATENESS)
+            .groupBy("news_id", "version", "ticker", F.window("ts", "15 minutes"))
+            .agg(F.min("score").alias("score")))
+
+
+def _event_time(rows: DataFrame):
+    """The time that later windows go by: that of an earlier window, if rows have one."""
+    return F.window_time("window") if "window" in rows.columns else F.col("ts")
+
+
 def minute_bars(quotes: DataFrame) -> DataFrame:
     """Finished one-minute OHLC bars from a stream of live quotes (append mode)."""
     order = F.struct("ts", "quote_id")
-    return (quotes.groupBy("ticker", F.window("ts", "1 minute"))
+    return (quotes.groupBy("ticker", F.window(_event_time(quotes), "1 minute"))
             .agg(F.min_by("price", order).alias("open"), F.max("price").alias("high"),
                  F.min("price").alias("low"), F.max_by("price", order).alias("close"),
                  F.count("*").alias("ticks"))
@@ -54,24 +82,26 @@ def _to_parquet(df: DataFrame, folders: JobFolders, mode: str = "append") -> Dat
     return read_back(df.sparkSession, folders.output, df.schema)
 
 
-def stream_price_bars(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_price_bars(spark: SparkSession, data_dir: str, files_per_batch: int | None = None,
+                      folder: str | None = None) -> DataFrame:
     """Finished one-minute bars per company from the live quote stream."""
-    bars = minute_bars(live_quotes(stream_table(spark, data_dir, "quote_ticks", files_per_batch)))
-    return _to_parquet(bars, JobFolders(spark, "stream_price_bars"))
+    bars = minute_bars(quotes_by_minute(stream_table(spark, data_dir, "quote_ticks", files_per_batch)))
+    return _to_parquet(bars, JobFolders(spark, "stream_price_bars", folder))
 
 
 def sentiment_windows(news: DataFrame, length: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
-    w = F.window("ts", length, slide)
+    w = F.window(_event_time(news), length, slide)
     return (news.groupBy("ticker", w)
             .agg(F.count("*").alias("items"), F.count("score").alias("scored"),
                  F.avg(F.col("score").cast("double")).alias("mean_score"))
             .select("ticker", F.col("window.start").alias("window_start"), "items", "scored", "mean_score"))
 
 
-def stream_sentiment_windows(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_sentiment_windows(spark: SparkSession, data_dir: str, files_per_batch: int | None = None,
+                             folder: str | None = None) -> DataFrame:
     """Rolling one-hour news sentiment per company, every fifteen minutes."""
-    out = sentiment_windows(live_news(stream_table(spark, data_dir, "news_items", files_per_batch)))
-    return _to_parquet(out, JobFolders(spark, "stream_sentiment_windows"))
+    out = sentiment_windows(news_by_quarter(stream_table(spark, data_dir, "news_items", files_per_batch)))
+    return _to_parquet(out, JobFolders(spark, "stream_sentiment_windows", folder))
 
 
 def related_quotes(news: DataFrame, quotes: DataFrame, horizon_minutes: int = 5) -> DataFrame:
@@ -79,11 +109,18 @@ def related_quotes(news: DataFrame, quotes: DataFrame, horizon_minutes: int = 5)
 
     A stream-stream left outer join on ticker and a time range, both sides
     watermarked, so join state is dropped once the horizon has passed; the
-    per-item aggregate is then emitted once, when final.
+    per-item aggregate is then emitted once, when final.  Time bins as long as
+    the horizon are part of the join key, so an item meets the quotes of two
+    bins and not all that are held for its ticker.
     """
-    n = news.filter(F.col("ticker").isNotNull()).select("news_id", "version", "ticker", "ts")
-    q = quotes.select(F.col("ticker").alias("q_ticker"), F.col("ts").alias("q_ts"), "quote_id", "price")
-    cond = F.expr(f"q_ticker = ticker AND q_ts > ts AND q_ts <= ts + INTERVAL {int(horizon_minutes)} MINUTES")
+    def bin_of(ts: str):
+        return F.floor(F.unix_seconds(ts) / (60 * int(horizon_minutes)))
+
+    n = news.filter(F.col("ticker").isNotNull()).select("news_id", "version", "ticker", "ts",
+                                                        F.explode(F.array(bin_of("ts"), bin_of("ts") + 1)).alias("bin"))
+    q = quotes.select(F.col("ticker").alias("q_ticker"), F.col("ts").alias("q_ts"), "quote_id", "price",
+                      bin_of("ts").alias("q_bin"))
+    cond = F.expr(f"q_ticker = ticker AND q_bin = bin AND q_ts > ts AND q_ts <= ts + INTERVAL {int(horizon_minutes)} MINUTES")
     pairs = n.join(q, cond, "leftOuter")
     order = F.struct("q_ts", "quote_id")
     agg = pairs.groupBy("news_id", "version", "ticker", "ts").agg(
@@ -94,11 +131,12 @@ def related_quotes(news: DataFrame, quotes: DataFrame, horizon_minutes: int = 5)
     return agg.select("news_id", "version", "ticker", "quotes_after", "first_price", "last_price", move.alias("move"))
 
 
-def stream_related_news(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_related_news(spark: SparkSession, data_dir: str, files_per_batch: int | None = None,
+                        folder: str | None = None) -> DataFrame:
     """Each live news item with the company's price reaction in the next five minutes."""
     news = live_news(stream_table(spark, data_dir, "news_items", files_per_batch))
     quotes = live_quotes(stream_table(spark, data_dir, "quote_ticks", files_per_batch))
-    return _to_parquet(related_quotes(news, quotes), JobFolders(spark, "stream_related_news"))
+    return _to_parquet(related_quotes(news, quotes), JobFolders(spark, "stream_related_news", folder))
 
 
 def reject_counts(messages: DataFrame) -> DataFrame:
@@ -109,24 +147,26 @@ def reject_counts(messages: DataFrame) -> DataFrame:
             .select("topic", "outcome", F.col("window.start").alias("window_start"), "messages"))
 
 
-def stream_reject_counts(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_reject_counts(spark: SparkSession, data_dir: str, files_per_batch: int | None = None,
+                         folder: str | None = None) -> DataFrame:
     """Validation outcomes per topic and minute from the raw message stream."""
     messages = stream_table(spark, data_dir, "feed_messages", files_per_batch)
-    return _to_parquet(reject_counts(messages), JobFolders(spark, "stream_reject_counts"))
+    return _to_parquet(reject_counts(messages), JobFolders(spark, "stream_reject_counts", folder))
 
 
 def distinct_tickers(news: DataFrame) -> DataFrame:
     """Per hour: distinct editions and an HLL estimate of distinct tickers."""
-    return (news.groupBy(F.window("ts", "1 hour"))
+    return (news.groupBy(F.window(_event_time(news), "1 hour"))
             .agg(F.count("*").alias("items"),
                  F.hll_sketch_estimate(F.hll_sketch_agg("ticker", 14)).alias("approx_tickers"))
             .select(F.col("window.start").alias("window_start"), "items", "approx_tickers"))
 
 
-def stream_distinct_tickers_approx(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_distinct_tickers_approx(spark: SparkSession, data_dir: str, files_per_batch: int | None = None,
+                                   folder: str | None = None) -> DataFrame:
     """Live hourly breadth: how many different companies are in the news."""
-    out = distinct_tickers(live_news(stream_table(spark, data_dir, "news_items", files_per_batch)))
-    return _to_parquet(out, JobFolders(spark, "stream_distinct_tickers_approx"))
+    out = distinct_tickers(news_by_quarter(stream_table(spark, data_dir, "news_items", files_per_batch)))
+    return _to_parquet(out, JobFolders(spark, "stream_distinct_tickers_approx", folder))
 
 
 def latest_by_ticker(quotes: DataFrame) -> DataFrame:
@@ -136,13 +176,14 @@ def latest_by_ticker(quotes: DataFrame) -> DataFrame:
             .select("ticker", "q.quote_id", "q.ts", "q.price"))
 
 
-def stream_latest_quotes(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_latest_quotes(spark: SparkSession, data_dir: str, files_per_batch: int | None = None,
+                         folder: str | None = None) -> DataFrame:
     """Continuously updated latest price per company.
 
     Complete mode rewrites the small per-ticker table after every micro-batch
     into a folder per batch; the newest complete batch is the current table.
     """
-    folders = JobFolders(spark, "stream_latest_quotes")
+    folders = JobFolders(spark, "stream_latest_quotes", folder)
     latest = latest_by_ticker(stream_table(spark, data_dir, "quote_ticks", files_per_batch))
 
     def publish(batch: DataFrame, batch_id: int) -> None:

@@ -11,6 +11,9 @@ from quotesense.session import use_utc, work_dir
 # Rows arriving more than this after their event time are late for live views.
 LATENESS = "2 minutes"
 LATENESS_SECONDS = 120
+ROW_LATENESS = "2 minutes 1 millisecond"
+# A micro-batch reads about so many bytes of files, however large the backlog is.
+BATCH_BYTES = 16 << 30
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
@@ -19,20 +22,27 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
 
     The glob matches a single table file, a table folder of part files, or
     numbered files; it is listed again on every trigger, so files landing
-    later are picked up as new micro-batches (oldest first).
+    later are picked up as new micro-batches (oldest first).  A batch takes
+    ``max_files_per_trigger`` files, or about ``BATCH_BYTES`` where that is unset.
     """
     use_utc(spark)
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
     return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
 
 
 class JobFolders:
-    """Working folders of one streaming job run: checkpoint, output, state."""
+    """Working folders of a streaming job: checkpoint, output, state.
+
+    A job started again with the same ``root`` resumes where it stopped.  Without
+    one, each run starts over in a new folder.
+    """
 
     def __init__(self, spark: SparkSession, job: str, root: str | None = None):
-        self.root = root or work_dir(spark, job)
+        self.root = root.rstrip("/") if root else work_dir(spark, job)
         self.checkpoint = f"{self.root}/checkpoint"
         self.output = f"{self.root}/output"
         self.state = f"{self.root}/state"

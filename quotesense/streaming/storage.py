@@ -32,9 +32,10 @@ def reduce_news(rows: DataFrame) -> DataFrame:
     return rows.groupBy("news_id").agg(F.max_by(F.struct(*cols), "version").alias("r")).select("news_id", "r.*")
 
 
-def quote_serving_upsert(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def quote_serving_upsert(spark: SparkSession, data_dir: str, files_per_batch: int | None = None,
+                         folder: str | None = None) -> DataFrame:
     """Serving table of clean quotes merged on quote_id; returns its final content."""
-    folders = JobFolders(spark, "quote_serving_upsert")
+    folders = JobFolders(spark, "quote_serving_upsert", folder)
     stream = stream_table(spark, data_dir, "quote_ticks", files_per_batch).select(
         "quote_id", "ticker", "ts", "price", F.col("received_at").alias("first_received_at"))
 
@@ -52,9 +53,10 @@ NEWS_ID_RANGE = 1 << 16
 NEWS_COLUMNS = ["news_id", "version", "ticker", "ts", "received_at", "source", "category", "headline", "text", "score"]
 
 
-def news_serving_upsert(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def news_serving_upsert(spark: SparkSession, data_dir: str, files_per_batch: int | None = None,
+                        folder: str | None = None) -> DataFrame:
     """Serving table of news holding each item's latest edition; returns its final content."""
-    folders = JobFolders(spark, "news_serving_upsert")
+    folders = JobFolders(spark, "news_serving_upsert", folder)
     stream = stream_table(spark, data_dir, "news_items", files_per_batch)
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -82,9 +84,10 @@ def archive_new_rows(batch: DataFrame, path: str, key: list, date_col: str) -> N
     write_history(rows, path, date_col)
 
 
-def quote_history_archive(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def quote_history_archive(spark: SparkSession, data_dir: str, files_per_batch: int | None = None,
+                          folder: str | None = None) -> DataFrame:
     """Clean quote stream appended to history partitioned by trade_date, each position once."""
-    folders = JobFolders(spark, "quote_history_archive")
+    folders = JobFolders(spark, "quote_history_archive", folder)
     stream = stream_table(spark, data_dir, "quote_ticks", files_per_batch)
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -95,9 +98,10 @@ def quote_history_archive(spark: SparkSession, data_dir: str, files_per_batch: i
     return read_back(spark, folders.output, schema)
 
 
-def news_history_archive(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def news_history_archive(spark: SparkSession, data_dir: str, files_per_batch: int | None = None,
+                         folder: str | None = None) -> DataFrame:
     """Clean news stream appended to history partitioned by news_date, each edition once."""
-    folders = JobFolders(spark, "news_history_archive")
+    folders = JobFolders(spark, "news_history_archive", folder)
     stream = stream_table(spark, data_dir, "news_items", files_per_batch)
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -142,9 +146,10 @@ def incremental_bars(batch: DataFrame, quote_store: str, bars_path: str) -> None
     new.unpersist()
 
 
-def daily_bars_incremental(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def daily_bars_incremental(spark: SparkSession, data_dir: str, files_per_batch: int | None = None,
+                           folder: str | None = None) -> DataFrame:
     """Stored daily bars kept correct as late quotes stream in; returns the final table."""
-    folders = JobFolders(spark, "daily_bars_incremental")
+    folders = JobFolders(spark, "daily_bars_incremental", folder)
     stream = stream_table(spark, data_dir, "quote_ticks", files_per_batch)
 
     def each(batch: DataFrame, batch_id: int) -> None:

@@ -7,7 +7,9 @@ folder; streaming one file per trigger replays the feed in arrival order.
 import datetime as dt
 import os
 import tempfile
+from decimal import Decimal
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
@@ -231,3 +233,32 @@ def test_stateful_jobs_resume_from_checkpoint(spark, sf001, kind):
         key = ["news_id", "version"]
     assert resumed.count() == resumed.select(*key).distinct().count()
     assert_same(resumed.select(*once.columns), once.toPandas(), key)
+
+
+def _made_up_quotes(folder, number, rows):
+    """Write made-up quotes (quote_id, ts, received_at) of one ticker as the next file of a stream."""
+    utc = dt.timezone.utc
+    at = [[dt.datetime(2024, 1, 2, 9, tzinfo=utc) + dt.timedelta(seconds=r[k]) for r in rows] for k in (1, 2)]
+    table = pa.table({
+        "quote_id": pa.array([r[0] for r in rows], pa.int64()), "ticker": ["AAA"] * len(rows),
+        "ts": pa.array(at[0], pa.timestamp("us", tz="UTC")),
+        "price": pa.array([Decimal(r[0]) for r in rows], pa.decimal128(18, 4)),
+        "received_at": pa.array(at[1], pa.timestamp("us", tz="UTC")),
+        "kafka_partition": pa.array([0] * len(rows), pa.int32()),
+        "kafka_offset": pa.array([r[0] for r in rows], pa.int64())})
+    path = f"{folder}/quote_ticks-{number}.parquet"
+    pq.write_table(table, path)
+    os.utime(path, (1_700_000_000 + number * 10,) * 2)
+
+
+@pytest.mark.parametrize("job,count", [(live.stream_price_bars, lambda r: r.ticks),
+                                       (stateful.stream_company_moves, lambda r: 1),
+                                       (stateful.stream_quote_dedup, lambda r: 1)])
+def test_restarted_job_keeps_rows_at_the_limit(spark, job, count):
+    data, folder = tempfile.mkdtemp(prefix="quotesense-limit-"), tempfile.mkdtemp(prefix="quotesense-job-")
+    _made_up_quotes(data, 0, [(1, 0, 0), (2, 130, 130)])
+    job(spark, data, folder=folder)
+    # Quote 3 is exactly two minutes late, and arrives at the same time as quote 2 before it.
+    _made_up_quotes(data, 1, [(3, 10, 130), (4, 7200, 7200), (5, 20000, 20000)])
+    got = job(spark, data, folder=folder)
+    assert sum(count(r) for r in got.collect() if "ts" not in got.columns or r.quote_id < 5) == 4
