@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotesense.functions.stats import change_ratio
-from quotesense.functions.sentiment import category_key, sentiment_label
+from quotesense.functions.sentiment import category_key, compose_accents, sentiment_label, tokens
 from quotesense.operators.asof import asof_quotes
 from quotesense.operators.cleaning import latest_news, priced_quotes
-from quotesense.sources.tables import Feeds
+from quotesense.sources.tables import Feeds, stored_once
 
 HORIZON_MINUTES = 60
 
@@ -72,6 +72,20 @@ def category_impact(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.avg(F.when(F.col("impact") > 0, 1.0).otherwise(0.0)).alias("positive_share")))
 
 
+def term_price_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean price reaction to news with and without each word, beside the word's lexicon weight."""
+    f = Feeds(spark, data_dir)
+    impacts = stored_once(impact_of(f.news_items, priced_quotes(f.quote_ticks))
+                          .filter(F.col("impact").isNotNull()).select("news_id", "impact"), "term_price_impact")
+    texts = compose_accents(latest_news(f.news_items, "text").join(impacts, "news_id"), "text")
+    terms = (texts.select("impact", F.explode(F.array_distinct(tokens("text"))).alias("term"))
+             .groupBy("term").agg(F.count("*").alias("items"), F.sum("impact").alias("total")))
+    n, total = (impacts.agg(a).scalar() for a in (F.count("*"), F.sum("impact")))
+    return terms.join(f.lexicon, "term", "left").select(
+        "term", "items", (F.col("total") / F.col("items")).alias("mean_impact"),
+        F.try_divide(total - F.col("total"), n - F.col("items")).alias("other_impact"), "weight")
+
+
 # Reference SQL (DuckDB) for the tests.
 _ASOF_CTE = """
 uq AS (
@@ -123,3 +137,16 @@ SELECT category, label, count(*) AS items, avg(impact) AS mean_impact,
        avg(CASE WHEN impact > 0 THEN 1.0 ELSE 0.0 END) AS positive_share
 FROM imp WHERE impact IS NOT NULL AND label IS NOT NULL GROUP BY ALL
 """
+
+TERM_PRICE_IMPACT_SQL = f"""
+WITH impacts AS (SELECT news_id, impact FROM ({NEWS_PRICE_IMPACT_SQL}) WHERE impact IS NOT NULL),
+texts AS (SELECT news_id, text FROM news_items
+          QUALIFY row_number() OVER (PARTITION BY news_id ORDER BY version DESC) = 1),
+words AS (SELECT DISTINCT news_id, impact, unnest(regexp_extract_all(lower(nfc_normalize(text)), '\\p{{L}}+')) AS term
+          FROM texts JOIN impacts USING (news_id)),
+every AS (SELECT count(*) AS n, sum(impact) AS total FROM impacts)
+SELECT w.term, count(*) AS items, avg(impact) AS mean_impact,
+       CASE WHEN any_value(n) > count(*) THEN (any_value(total) - sum(impact)) / (any_value(n) - count(*)) END
+       AS other_impact, any_value(weight) AS weight
+FROM words w CROSS JOIN every LEFT JOIN lexicon USING (term) GROUP BY w.term
+"""

@@ -54,8 +54,16 @@ BROKER_METRICS = T.StructType([
     T.StructField("value", T.DoubleType()),
 ])
 
+COMPANY_PROFILES = T.StructType([
+    T.StructField("ticker", T.StringType()),
+    T.StructField("valid_from", T.DateType()),
+    T.StructField("sector", T.StringType()),
+    T.StructField("free_float", T.DecimalType(5, 4)),
+])
+
 TABLES = {
     "companies": COMPANIES,
+    "company_profiles": COMPANY_PROFILES,
     "lexicon": LEXICON,
     "quote_ticks": QUOTE_TICKS,
     "news_items": NEWS_ITEMS,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotesense import schemas
-from quotesense.session import use_utc
+from quotesense.session import use_utc, work_dir
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -23,6 +23,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def stored_once(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the session's shared folder and read it back.
+
+    For a small table made from a large one that a job reads several times.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ingest_batch(spark: SparkSession, path: str, fmt: str, schema) -> DataFrame:
     """Load a feed from files of any supported format with an explicit schema."""
     use_utc(spark)

@@ -8,7 +8,7 @@ from decimal import Decimal
 import duckdb
 import pandas as pd
 
-TABLES = ["companies", "lexicon", "quote_ticks", "news_items", "feed_messages", "broker_metrics"]
+TABLES = ["companies", "company_profiles", "lexicon", "quote_ticks", "news_items", "feed_messages", "broker_metrics"]
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:
