@@ -35,6 +35,7 @@ class PieceTransducer:
         self.pattern = span_pattern(vocabulary)
         self.finite: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         out = [b""] * vocabulary.size
         for piece, (i, _) in self.pieces.items():
             out[i] = piece.replace(SPACE, " ").encode()
@@ -86,8 +87,15 @@ class PieceTransducer:
         return path[::-1]
 
     def span_ids(self, span: str) -> bytes:
-        """Ids of one span as packed 32-bit integers; remembered, as words recur."""
+        """Ids of one span as packed 32-bit integers.
+
+        They are remembered, as words recur.  When the memory is full, spans not met
+        since it was last full are forgotten.
+        """
         ids = self.known.get(span)
+        if ids is not None:
+            return ids
+        ids = self.older.get(span)
         if ids is None:
             found = []
             for piece in self.shortest_path(span):
@@ -95,9 +103,10 @@ class PieceTransducer:
                     found.append(self.pieces[piece][0])
                 else:
                     found += [self.vocabulary.bytes_from + b for b in piece.encode("utf-8", "surrogatepass")]
-            if len(self.known) >= MEMO_SPANS:
-                self.known.clear()
-            ids = self.known[span] = np.array(found, np.int32).tobytes()
+            ids = np.array(found, np.int32).tobytes()
+        if len(self.known) >= MEMO_SPANS:
+            self.older, self.known = self.known, {}
+        self.known[span] = ids
         return ids
 
     def encode(self, text: str | None) -> np.ndarray:
