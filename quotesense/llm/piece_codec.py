@@ -10,7 +10,8 @@ exactly when it is the model's own encoding, so each prefix keeps one arc.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,29 @@ from quotesense.llm.pieces import SPACE, PieceVocabulary, load_vocabulary, norma
 MEMO_SPANS = 300_000
 MEMO_PAIRS = 1_000_000
 UNMERGED = float("-inf")
+END = ""
+
+
+class SpanMemory(dict):
+    """Remembers what ``compute`` gave for a span, as words recur.
+
+    When the memory is full, spans not met since it was last full are forgotten.
+    """
+
+    def __init__(self, compute: Callable[[str], bytes]):
+        super().__init__()
+        self.compute = compute
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, span: str) -> bytes:
+        ids = self.older.get(span)
+        if ids is None:
+            ids = self.compute(span)
+        if len(self) >= MEMO_SPANS:
+            self.older = dict(self)
+            self.clear()
+        self[span] = ids
+        return ids
 
 
 class PieceTransducer:
@@ -31,11 +55,15 @@ class PieceTransducer:
         self.vocabulary = vocabulary
         self.pieces = vocabulary.pieces
         self.scores = {p: score for p, (_, score) in self.pieces.items()}
-        self.states = {p[:k] for p in self.pieces for k in range(1, len(p) + 1)}
+        self.start: dict = {}
+        for piece in self.pieces:
+            state = self.start
+            for char in piece:
+                state = state.setdefault(char, {})
+            state[END] = piece
         self.pattern = span_pattern(vocabulary)
         self.finite: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.known = SpanMemory(self.span_ids)
         out = [b""] * vocabulary.size
         for piece, (i, _) in self.pieces.items():
             out[i] = piece.replace(SPACE, " ").encode()
@@ -59,58 +87,70 @@ class PieceTransducer:
 
     def follows(self, before: str, piece: str) -> bool:
         """Whether the arc ``piece`` is finite after ``before`` (empty at the start)."""
-        pair = before, piece
-        if (finite := self.finite.get(pair)) is None:
-            if len(self.finite) >= MEMO_PAIRS:
-                self.finite.clear()
-            finite = self.finite[pair] = self.merged(before + piece) == [x for x in pair if x]
+        if len(self.finite) >= MEMO_PAIRS:
+            self.finite.clear()
+        finite = self.finite[before, piece] = self.merged(before + piece) == [x for x in (before, piece) if x]
         return finite
 
+    def arcs(self, span: str, at: int) -> list[str]:
+        """Pieces that start at a position, shortest first; a character without a piece is its own arc."""
+        state, found = self.start, []
+        for i in range(at, len(span)):
+            state = state.get(span[i])
+            if state is None:
+                break
+            if END in state:
+                found.append(state[END])
+        if not found or len(found[0]) > 1:
+            found.insert(0, span[at])
+        return found
+
     def shortest_path(self, span: str) -> list[str]:
-        """The pieces on the one finite path through the span's lattice."""
-        n, pieces, states = len(span), self.pieces, self.states
-        arc: list[str | None] = [""] + [None] * n
-        for i in range(n):
-            before = arc[i]
-            for j in range(i + 1, n + 1):
-                piece = span[i:j]
-                if piece not in states and j > i + 1:
-                    break
-                if arc[j] is None and (piece in pieces or j == i + 1) and self.follows(before, piece):
-                    arc[j] = piece
-                if piece not in states:
+        """The pieces on the one finite path through the span's lattice.
+
+        Finite arcs cost nothing, so the first path to reach the end is the shortest.
+        The longest arcs are tried first.  Only one finite path leads to a position, so
+        one from which the end can't be reached is closed to all later tries.
+        """
+        finite, n, at, before = self.finite, len(span), 0, ""
+        path: list[str] = []
+        untried, closed = [self.arcs(span, 0)], set()
+        while at < n:
+            choices = untried[-1]
+            while choices:
+                piece = choices.pop()
+                if at + len(piece) in closed:
+                    continue
+                free = finite.get((before, piece))
+                if free is None:
+                    free = self.follows(before, piece)
+                if free:
+                    path.append(piece)
+                    at += len(piece)
+                    before = piece
+                    if at < n:
+                        untried.append(self.arcs(span, at))
                     break
-        path, end = [], n
-        while end:
-            path.append(arc[end])
-            end -= len(arc[end])
-        return path[::-1]
+            else:
+                closed.add(at)
+                untried.pop()
+                at -= len(path.pop())
+                before = path[-1] if path else ""
+        return path
 
     def span_ids(self, span: str) -> bytes:
-        """Ids of one span as packed 32-bit integers.
-
-        They are remembered, as words recur.  When the memory is full, spans not met
-        since it was last full are forgotten.
-        """
-        ids = self.known.get(span)
-        if ids is not None:
-            return ids
-        ids = self.older.get(span)
-        if ids is None:
-            found = []
-            for piece in self.shortest_path(span):
-                if piece in self.pieces:
-                    found.append(self.pieces[piece][0])
-                else:
-                    found += [self.vocabulary.bytes_from + b for b in piece.encode("utf-8", "surrogatepass")]
-            ids = np.array(found, np.int32).tobytes()
-        if len(self.known) >= MEMO_SPANS:
-            self.older, self.known = self.known, {}
-        self.known[span] = ids
-        return ids
+        """Ids of one span as packed 32-bit integers."""
+        found = []
+        for piece in self.shortest_path(span):
+            if piece in self.pieces:
+                found.append(self.pieces[piece][0])
+            else:
+                found += [self.vocabulary.bytes_from + b for b in piece.encode("utf-8", "surrogatepass")]
+        return array("i", found).tobytes()
 
     def encode(self, text: str | None) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.span_ids, self.pattern.findall(normalised(text)))), np.int32)
+        spans = self.pattern.findall(normalised(text))
+        return np.frombuffer(b"".join(map(self.known.__getitem__, spans)), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.output.__getitem__, ids.tolist()))[1:].decode("utf-8", "replace")
