@@ -23,7 +23,7 @@ from quotesense.llm.pieces import SPACE, PieceVocabulary, load_vocabulary, norma
 MEMO_SPANS = 300_000
 MEMO_PAIRS = 1_000_000
 UNMERGED = float("-inf")
-END = ""
+ARCS = ""
 
 
 class SpanMemory(dict):
@@ -55,12 +55,16 @@ class PieceTransducer:
         self.vocabulary = vocabulary
         self.pieces = vocabulary.pieces
         self.scores = {p: score for p, (_, score) in self.pieces.items()}
+        self.longest = max(map(len, self.pieces), default=1)
         self.start: dict = {}
         for piece in self.pieces:
             state = self.start
-            for char in piece:
+            for k, char in enumerate(piece, 1):
+                arcs = state.get(ARCS, ())
                 state = state.setdefault(char, {})
-            state[END] = piece
+                if ARCS not in state:
+                    read = piece[:k]
+                    state[ARCS] = (read, *arcs) if k == 1 or read in self.pieces else arcs
         self.pattern = span_pattern(vocabulary)
         self.finite: dict[tuple[str, str], bool] = {}
         self.known = SpanMemory(self.span_ids)
@@ -92,18 +96,14 @@ class PieceTransducer:
         finite = self.finite[before, piece] = self.merged(before + piece) == [x for x in (before, piece) if x]
         return finite
 
-    def arcs(self, span: str, at: int) -> list[str]:
-        """Pieces that start at a position, shortest first; a character without a piece is its own arc."""
-        state, found = self.start, []
-        for i in range(at, len(span)):
-            state = state.get(span[i])
-            if state is None:
+    def arcs(self, span: str, at: int) -> Iterator[str]:
+        """Pieces that start at a position, longest first; its character alone is always the last."""
+        state = self.start
+        for char in span[at:at + self.longest]:
+            if char not in state:
                 break
-            if END in state:
-                found.append(state[END])
-        if not found or len(found[0]) > 1:
-            found.insert(0, span[at])
-        return found
+            state = state[char]
+        return iter(state.get(ARCS) or span[at])
 
     def shortest_path(self, span: str) -> list[str]:
         """The pieces on the one finite path through the span's lattice.
@@ -116,20 +116,15 @@ class PieceTransducer:
         path: list[str] = []
         untried, closed = [self.arcs(span, 0)], set()
         while at < n:
-            choices = untried[-1]
-            while choices:
-                piece = choices.pop()
-                if at + len(piece) in closed:
+            for piece in untried[-1]:
+                if closed and at + len(piece) in closed:
                     continue
                 free = finite.get((before, piece))
-                if free is None:
-                    free = self.follows(before, piece)
-                if free:
+                if free or free is None and self.follows(before, piece):
                     path.append(piece)
                     at += len(piece)
                     before = piece
-                    if at < n:
-                        untried.append(self.arcs(span, at))
+                    untried.append(self.arcs(span, at) if at < n else iter(()))
                     break
             else:
                 closed.add(at)
