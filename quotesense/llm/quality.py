@@ -150,15 +150,17 @@ def context_vectors(docs: DataFrame) -> np.ndarray:
     return (total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
 
-def fit_quality(labelled: DataFrame, rows: int = FIT_ROWS) -> QualityModel:
-    """Fit on at most ``rows`` rows of (``doc_id``, ``text``, ``quality``); every fifth row calibrates.
+def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> QualityModel:
+    """Fit on at most ``rows`` documents with a ``quality`` in ``labels``; every fifth row calibrates.
 
-    Rows without a label are ignored.  Without both labels, every score is the
+    The documents are chosen by id, so that only the chosen texts leave the scan.
+    Documents without a label are ignored.  Without both labels, every score is the
     smoothed share of label 1, one half if there are no rows.
     """
-    sample = labelled.filter("quality IS NOT NULL").select("doc_id", "quality", F.xxhash64("doc_id").alias("order"))
+    labelled = labels.filter("quality IS NOT NULL").select("doc_id", "quality")
+    sample = docs.select("doc_id").join(labelled, "doc_id").withColumn("order", F.xxhash64("doc_id"))
     chosen = sample.orderBy("order", "doc_id", "quality").limit(rows).select("doc_id", "quality").distinct()
-    texts = labelled.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", "text")
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", "text")
     vectors = context_vectors(texts)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,8 +210,7 @@ def held_out(doc_id: Column) -> Column:
 
 def fitted_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit on the labelled documents outside the held-out quarter."""
-    known = labels.filter(~held_out(F.col("doc_id"))).select("doc_id", "quality")
-    return fit_quality(docs.select("doc_id", "text").join(known, "doc_id"))
+    return fit_quality(docs, labels.filter(~held_out(F.col("doc_id"))))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

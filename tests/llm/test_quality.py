@@ -16,11 +16,11 @@ def test_held_out_accuracy(spark, sf001):
 
 
 def test_odd_rows_and_labels(spark, odd_docs, no_docs):
-    model = fit_quality(no_docs.withColumn("quality", F.lit(1)))
+    model = fit_quality(no_docs, no_docs.withColumn("quality", F.lit(1)))
     scored = score_quality(odd_docs.withColumn("score", F.lit("made up")), model)
     assert sorted(scored.columns) == sorted([*odd_docs.columns, "score"])
     assert [r.score for r in scored.collect()] == [0.5] * odd_docs.count()
     assert score_quality(no_docs, model).count() == 0
-    one_label = fit_quality(odd_docs.withColumn("quality", F.lit(1)))
+    one_label = fit_quality(odd_docs, odd_docs.withColumn("quality", F.lit(1)))
     assert all(r.score > 0.5 for r in score_quality(odd_docs, one_label).collect())
     assert [r.h for r in spark.range(4).select(held_out(F.col("id")).alias("h")).collect()].count(None) == 0
