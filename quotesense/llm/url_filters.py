@@ -1,7 +1,8 @@
 """URL filters: fixed host rules first, then a tree of path templates per host.
 
 The tree generalises path segments that vary (numbers, hashes, and segments with too
-many siblings) to ``*``.  Urls that a fixed rule decides serve as labels.  A branch
+many siblings) to ``*``, but never those that a rule for the host names.  Urls that
+a fixed rule blocks serve as labels; all others count as not blocked.  A branch
 whose share of blocked urls is close to that of its siblings is merged with them.
 A template is rejected if its smoothed share of blocked urls is high enough.
 """
@@ -34,9 +35,15 @@ class HostRule:
     def name(self) -> str:
         return self.host + self.path
 
+    @property
+    def segments(self) -> list[str]:
+        return [s for s in self.path.split("/") if s]
+
+    def fits_host(self) -> Column:
+        return (F.col("host") == self.host) | F.col("host").endswith("." + self.host)
+
     def fits(self) -> Column:
-        host = (F.col("host") == self.host) | F.col("host").endswith("." + self.host)
-        return host & F.col("path").startswith(self.path)
+        return self.fits_host() & F.col("path").startswith(self.path)
 
 
 RULES = (
@@ -66,24 +73,32 @@ def apply_rules(urls: DataFrame, rules: tuple[HostRule, ...] = RULES) -> DataFra
     return urls.withColumns({"rule": pick(lambda r: r.name), "ruled": pick(lambda r: r.verdict)})
 
 
-def _template(path: Column) -> Column:
-    """The path's first segments, with numbers, hashes and long mixed segments as ``*`` and ``**`` for deeper ones."""
-    segments = F.filter(F.split(path, "/"), lambda s: s != "")
-    general = F.transform(segments, lambda s: F.when(
-        s.rlike(r"^[0-9._-]+(\.[a-z]+)?$|^[0-9a-fA-F-]{16,}$|^(?=.*[0-9]).{20,}$"), "*").otherwise(s))
-    return F.when(F.size(general) > DEPTH, F.concat(F.slice(general, 1, DEPTH), F.array(F.lit("**")))).otherwise(general)
+def add_raw(urls: DataFrame, rules: tuple[HostRule, ...] = RULES) -> DataFrame:
+    """Add ``named``, how many of the path's first segments a rule for the host names, and ``raw``.
+
+    ``raw`` holds the path's first segments, with numbers, hashes and long mixed ones
+    as ``*`` unless they are named, and ``**`` for deeper ones.
+    """
+    segments = F.col("_segments")
+    starts = sorted(((n, rule) for rule in rules for n in range(1, len(rule.segments) + 1)), key=lambda s: s[0])
+    named = reduce(lambda rest, s: F.when(
+        s[1].fits_host() & (F.slice(segments, 1, s[0]) == F.array(*map(F.lit, s[1].segments[:s[0]]))), s[0])
+        .otherwise(rest), starts, F.lit(0))
+    general = F.transform(segments, lambda s, i: F.when((i >= F.col("named")) & s.rlike(
+        r"^[0-9._-]+(\.[a-z]+)?$|^[0-9a-fA-F-]{16,}$|^(?=.*[0-9]).{20,}$"), "*").otherwise(s))
+    raw = F.when(F.size(segments) > DEPTH, F.concat(F.slice(general, 1, DEPTH), F.array(F.lit("**")))).otherwise(general)
+    return urls.withColumn("_segments", F.filter(F.split("path", "/"), lambda s: s != "")) \
+        .withColumn("named", named).withColumn("raw", raw).drop("_segments")
 
 
 def template_tree(urls: DataFrame) -> DataFrame:
     """Per (``host``, ``raw``): the ``template`` it generalises to and the template's ``purity``.
 
-    ``urls`` has ``host``, ``path`` and ``ruled``.  ``purity`` is the share of
-    blocked urls among those that rules decide, smoothed towards one half.
+    ``urls`` has ``host``, ``named``, ``raw`` and ``ruled``.  ``purity`` is the share of
+    urls that rules block among all of the template, smoothed towards one half.
     """
-    labelled = F.col("ruled").isNotNull().cast("long")
-    blocked = F.coalesce(F.col("ruled") == "block", F.lit(False)).cast("long")
-    leaves = urls.select("host", _template(F.col("path")).alias("raw"), labelled.alias("l"), blocked.alias("b")) \
-        .groupBy("host", "raw").agg(F.sum("l").alias("labelled"), F.sum("b").alias("blocked")) \
+    leaves = urls.groupBy("host", "raw").agg(
+        F.max("named").alias("named"), F.count("*").alias("urls"), F.count_if(F.col("ruled") == "block").alias("blocked")) \
         .withColumn("template", F.col("raw"))
     for depth in range(1, DEPTH + 1):
         # Siblings below one parent; where there are too many, the segment is a variable.
@@ -93,15 +108,16 @@ def template_tree(urls: DataFrame) -> DataFrame:
         general = F.concat(F.slice("template", 1, depth - 1), F.array(F.lit("*")),
                            F.slice("template", depth + 1, DEPTH + 1))
         leaves = leaves.withColumn("_siblings", siblings).withColumn("template", F.when(
-            (F.col("_siblings") > MAX_SIBLINGS) & segment.isNotNull(), general).otherwise(F.col("template"))) \
+            (F.col("_siblings") > MAX_SIBLINGS) & segment.isNotNull() & (F.col("named") < depth), general).otherwise(F.col("template"))) \
             .drop("_siblings")
     own, parent = Window.partitionBy("host", "template"), Window.partitionBy("host", "_parent")
     merged = leaves.withColumn("_parent", F.slice("template", 1, F.greatest(F.size("template") - 1, F.lit(0)))) \
-        .withColumns({"n": F.sum("labelled").over(own), "k": F.sum("blocked").over(own),
-                      "n_all": F.sum("labelled").over(parent), "k_all": F.sum("blocked").over(parent)})
-    # Within two standard errors of its siblings' share; null, and so not alike, without labels.
-    share = F.try_divide("k_all", "n_all")
-    alike = F.abs(F.try_divide("k", "n") - share) <= 2 * F.sqrt(F.try_divide(share * (1 - share), F.col("n")))
+        .withColumns({"n": F.sum("urls").over(own), "k": F.sum("blocked").over(own),
+                      "n_all": F.sum("urls").over(parent), "k_all": F.sum("blocked").over(parent)})
+    # Within two standard errors of its siblings' share.  A branch without blocked urls is never
+    # merged, as few urls would be near any share.
+    share = F.col("k_all") / F.col("n_all")
+    alike = (F.col("k") > 0) & (F.abs(F.col("k") / F.col("n") - share) <= 2 * F.sqrt(share * (1 - share) / F.col("n")))
     n, k = F.when(alike, F.col("n_all")).otherwise(F.col("n")), F.when(alike, F.col("k_all")).otherwise(F.col("k"))
     return merged.select("host", "raw", "template", ((k + SMOOTHING / 2) / (n + SMOOTHING)).alias("purity"))
 
@@ -113,10 +129,8 @@ def judge_urls(pages: DataFrame, rules: tuple[HostRule, ...] = RULES) -> DataFra
     share of blocked urls reaches ``BLOCK_FROM``.  Urls without a host belong to one template
     of their own.  Repeated rows are judged each; other columns are ignored.
     """
-    urls = apply_rules(split_url(pages.select("page_id", "url")), rules)
-    tree = template_tree(urls).select(F.col("host").alias("_host"), "raw", "template", "purity")
-    joined = urls.withColumn("_raw", _template(F.col("path"))).join(
-        tree, (F.col("host") == F.col("_host")) & (F.col("_raw") == F.col("raw")), "left")
+    urls = add_raw(apply_rules(split_url(pages.select("page_id", "url")), rules), rules)
+    joined = urls.join(template_tree(urls), ["host", "raw"], "left")
     learnt = F.when(F.col("purity") >= BLOCK_FROM, "block").otherwise("allow")
     return joined.select("page_id", "host", "path", "rule", F.coalesce("ruled", learnt).alias("verdict"),
                          F.concat(F.lit("/"), F.array_join("template", "/")).alias("template"))

@@ -94,3 +94,13 @@ def test_templates_learn_from_ruled_urls(spark):
                                   + [(0, "http://shop.test/deals/0", ""), (10, "http://shop.test/about/us", "")], PAGES)
     found = {r.page_id: (r.rule, r.verdict) for r in judge_urls(pages, rules).collect()}
     assert found[0] == (None, "block") and found[10] == (None, "allow")
+
+
+def test_url_verdicts_do_not_depend_on_the_number_of_siblings(spark):
+    """Rules for /es/ and /fr/ say nothing about other folders, however many the host has."""
+    for folders in (50, 150):
+        names = ["es", "fr", "de", "en", *(f"part{'x' * (i % 12)}{chr(97 + i // 12)}" for i in range(folders))]
+        pages = spark.createDataFrame([(i * 10 + j, f"http://big.net/{name}/{j}", "") for i, name in enumerate(names)
+                                       for j in range(8)], PAGES)
+        blocked = {r.path.split("/")[1] for r in judge_urls(pages).filter("verdict = 'block'").collect()}
+        assert blocked == {"es", "fr"}
