@@ -12,10 +12,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotesense.llm.common import ascii_lower, read_corpus
+from quotesense.llm.common import ascii_lower, read_corpus, saved
 
 DEPTH = 4
 MAX_SIBLINGS = 100
@@ -97,29 +97,31 @@ def template_tree(urls: DataFrame) -> DataFrame:
     ``urls`` has ``host``, ``named``, ``raw`` and ``ruled``.  ``purity`` is the share of
     urls that rules block among all of the template, smoothed towards one half.
     """
-    leaves = urls.groupBy("host", "raw").agg(
-        F.max("named").alias("named"), F.count("*").alias("urls"), F.count_if(F.col("ruled") == "block").alias("blocked")) \
-        .withColumn("template", F.col("raw"))
+    leaves = saved(urls.groupBy("host", "raw").agg(
+        F.max("named").alias("named"), F.count("*").alias("urls"), F.count_if(F.col("ruled") == "block").alias("blocked"))
+        .withColumn("template", F.col("raw")), "url-paths")
     for depth in range(1, DEPTH + 1):
         # Siblings below one parent; where there are too many, the segment is a variable.
-        parent = Window.partitionBy("host", F.slice("template", 1, depth - 1))
+        leaves = leaves.withColumn("_parent", F.slice("template", 1, depth - 1))
         segment = F.get("template", F.lit(depth - 1))
-        siblings = F.size(F.collect_set(segment).over(parent))
-        general = F.concat(F.slice("template", 1, depth - 1), F.array(F.lit("*")),
-                           F.slice("template", depth + 1, DEPTH + 1))
-        leaves = leaves.withColumn("_siblings", siblings).withColumn("template", F.when(
-            (F.col("_siblings") > MAX_SIBLINGS) & segment.isNotNull() & (F.col("named") < depth), general).otherwise(F.col("template"))) \
-            .drop("_siblings")
-    own, parent = Window.partitionBy("host", "template"), Window.partitionBy("host", "_parent")
-    merged = leaves.withColumn("_parent", F.slice("template", 1, F.greatest(F.size("template") - 1, F.lit(0)))) \
-        .withColumns({"n": F.sum("urls").over(own), "k": F.sum("blocked").over(own),
-                      "n_all": F.sum("urls").over(parent), "k_all": F.sum("blocked").over(parent)})
+        crowded = saved(leaves.filter(segment.isNotNull()).select("host", "_parent", segment.alias("_segment")).distinct()
+                        .groupBy("host", "_parent").agg(F.count("*").alias("_siblings"))
+                        .filter(F.col("_siblings") > MAX_SIBLINGS), "crowded-folders")
+        general = F.concat("_parent", F.array(F.lit("*")), F.slice("template", depth + 1, DEPTH + 1))
+        leaves = leaves.join(crowded, ["host", "_parent"], "left").withColumn("template", F.when(
+            F.col("_siblings").isNotNull() & segment.isNotNull() & (F.col("named") < depth), general)
+            .otherwise(F.col("template"))).drop("_parent", "_siblings")
+    own = leaves.groupBy("host", "template").agg(F.sum("urls").alias("n"), F.sum("blocked").alias("k")) \
+        .withColumn("_parent", F.slice("template", 1, F.greatest(F.size("template") - 1, F.lit(0))))
+    merged = own.join(own.groupBy("host", "_parent").agg(F.sum("n").alias("n_all"), F.sum("k").alias("k_all")),
+                      ["host", "_parent"])
     # Within two standard errors of its siblings' share.  A branch without blocked urls is never
     # merged, as few urls would be near any share.
     share = F.col("k_all") / F.col("n_all")
     alike = (F.col("k") > 0) & (F.abs(F.col("k") / F.col("n") - share) <= 2 * F.sqrt(share * (1 - share) / F.col("n")))
     n, k = F.when(alike, F.col("n_all")).otherwise(F.col("n")), F.when(alike, F.col("k_all")).otherwise(F.col("k"))
-    return merged.select("host", "raw", "template", ((k + SMOOTHING / 2) / (n + SMOOTHING)).alias("purity"))
+    purity = merged.select("host", "template", ((k + SMOOTHING / 2) / (n + SMOOTHING)).alias("purity"))
+    return leaves.join(purity, ["host", "template"]).select("host", "raw", "template", "purity")
 
 
 def judge_urls(pages: DataFrame, rules: tuple[HostRule, ...] = RULES) -> DataFrame:

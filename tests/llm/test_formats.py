@@ -104,3 +104,13 @@ def test_url_verdicts_do_not_depend_on_the_number_of_siblings(spark):
                                        for j in range(8)], PAGES)
         blocked = {r.path.split("/")[1] for r in judge_urls(pages).filter("verdict = 'block'").collect()}
         assert blocked == {"es", "fr"}
+
+
+def test_a_host_of_many_folders_is_not_gathered(spark):
+    """A host's folders are counted in parts: no task holds them all, and no row carries them."""
+    pages = spark.range(30_000).selectExpr(
+        "id page_id", "concat('http://big.net/', translate(id, '0123456789', 'abcdefghij'), '/x') url")
+    judged = judge_urls(pages)
+    plan = judged._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "collect_set" not in plan
+    assert judged.groupBy("template", "verdict").count().collect() == [("/*/x", "allow", 30_000)]
