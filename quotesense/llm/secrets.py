@@ -33,6 +33,19 @@ class SecretRule:
     least: int = 1
 
 
+# What may stand between the lines of a key: line ends, also as escapes in source code, quotes and comment signs.
+_GAP = r"(?:\\[nr]|[\x00-/:-@\[-`{-~])"
+_LINE_END = r"(?:\r?\n|(?:\\r)?\\n)"
+# A private key up to its END line or, without one, to the end of its base64 text: long
+# runs of base64, and shorter ones that fill a line.  No part gives back what it
+# took, so that long texts need no stack.
+PRIVATE_KEY = "".join((
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----",
+    rf"(?:{_GAP}*+(?:Proc-Type|DEK-Info):[^\n\\]*+)*+",
+    rf"(?:{_GAP}++[A-Za-z0-9+/]{{40,}}+={{0,2}}+",
+    rf"|{_LINE_END}[ \t]*+[A-Za-z0-9+/]++={{0,2}}+(?=[ \t]*+(?:{_LINE_END}|$)))*+",
+    rf"(?:{_GAP}*+(?:[A-Za-z0-9+/]++={{0,2}}+{_GAP}++)?END [A-Z ]*PRIVATE KEY-----)?+"))
+
 BASE_RULES = (
     SecretRule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                group=2, least=8),
@@ -40,7 +53,7 @@ BASE_RULES = (
     SecretRule("hex", r"[0-9a-f]{32,}", least=32),
 )
 RULES = BASE_RULES + (
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    SecretRule("private_key", PRIVATE_KEY),
     SecretRule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+"),
 )
 

@@ -122,3 +122,22 @@ def test_fingerprints_estimate_likeness(stored, odd_docs, no_docs):
     prints = {r.doc_id: r.fingerprint for r in with_fingerprint(odd_docs).collect()}
     assert prints[0] == prints[1] == prints[2] == "ffffffff" and prints[3] == prints[4] != prints[5]
     assert with_fingerprint(no_docs).count() == 0
+
+
+def test_private_keys_are_hidden_whole(spark):
+    # Made-up keys: no real key has these lines.
+    begin, end, line = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", "MADEup+/" * 8
+    sealed = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n"
+    texts = {f"a {begin}\n{line}\n{line}\nab12==\n{end}\nThe end": "a [SECRET]\nThe end",
+             f"{begin}\r\n{line}\r\nab12=\r\n{end}\r\n": "[SECRET]\r\n",
+             f"{begin}\n{sealed}{line}\nab12\n{end} b": "[SECRET] b",
+             f'{{"key": "{begin}\\n{line}\\nab12\\n{end}\\n"}}': '{"key": "[SECRET]\\n"}',
+             f"# {begin}\n# {line}\n# ab12\n# {end}\n": "# [SECRET]\n",
+             f"{begin} {line} {line} ab12= {end} b": "[SECRET] b",
+             f"{begin}\n{line}\nab12==\nThe end": "[SECRET]\nThe end",
+             f"{begin}\n{line}\nab": "[SECRET]",
+             f"{begin}\n{line}\n\nNext\n{begin}\nab12\n{end}": "[SECRET]\n\nNext\n[SECRET]",
+             f"Keys start with {begin}. They are long.": "Keys start with [SECRET]. They are long.",
+             begin + f"\n{line}" * 20_000 + f"\n{end}.": "[SECRET]."}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.text for r in secrets.redact_secrets(docs).orderBy("doc_id").collect()] == list(texts.values())
