@@ -8,6 +8,8 @@ smallest ones beyond it, and says up to which value it is complete.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,27 +62,55 @@ def fingerprint(text: Column) -> Column:
     return F.array_join(bound_once(_shingles(text), sketch), ",")
 
 
+def _compared(one: Column, other: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a struct: the hashes ``a`` and ``b`` of two fingerprints in the range where both are complete."""
+
+    def compare(pair: Column) -> Column:
+        bound = F.least(pair["one"][0], pair["other"][0])
+
+        def within(side: str) -> Column:
+            return F.filter(F.slice(pair[side], 2, F.size(pair[side])), lambda h: h <= bound)
+
+        return bound_once(F.struct(within("one").alias("a"), within("other").alias("b")), use)
+
+    return bound_once(F.struct(F.split(one, ",").alias("one"), F.split(other, ",").alias("other")), compare)
+
+
 def likeness(one: Column, other: Column) -> Column:
     """Estimated share of common shingles (0 to 1) of the texts behind two fingerprints.
 
     Exact where both texts are short.  1 for equal fingerprints, 0 where only one text has words.
     """
 
-    def compare(pair: Column) -> Column:
-        bound = F.least(pair["one"][0], pair["other"][0])
+    def share(sets: Column) -> Column:
+        common = F.size(F.array_intersect(sets["a"], sets["b"]))
+        union = F.size(sets["a"]) + F.size(sets["b"]) - common
+        return F.when(union > 0, common / union).otherwise(F.lit(0.0))
+
+    return F.when(one == other, F.lit(1.0)).otherwise(_compared(one, other, share))
 
-        def within(side: str) -> Column:
-            return F.filter(F.slice(pair[side], 2, F.size(pair[side])), lambda h: h <= bound)
 
-        def share(sets: Column) -> Column:
-            common = F.size(F.array_intersect(sets["a"], sets["b"]))
-            union = F.size(sets["a"]) + F.size(sets["b"]) - common
-            return F.when(union > 0, common / union).otherwise(F.lit(0.0))
+def containment(part: Column, whole: Column) -> Column:
+    """Estimated share (0 to 1) of the shingles of ``part``'s text that ``whole``'s text has too.
 
-        return bound_once(F.struct(within("one").alias("a"), within("other").alias("b")), share)
+    Null where ``part`` has no hashes in the range in which both fingerprints are complete.
+    """
+    return _compared(part, whole, lambda sets: F.try_divide(
+        F.size(F.array_intersect(sets["a"], sets["b"])), F.size(sets["a"])))
+
+
+def merged(one: Column, other: Column) -> Column:
+    """The fingerprint of all shingles of both texts."""
+    limit = _hex(F.lit((1 << 32) // SCALE))
+
+    def sketch(every: Column) -> Column:
+        low = F.filter(every, lambda h: h <= limit)
+        return F.when(F.size(low) >= LEAST, F.concat(F.array(limit), low)) \
+            .when(F.size(every) >= LEAST, F.concat(F.array(F.get(every, F.lit(LEAST - 1))), F.slice(every, 1, LEAST))) \
+            .otherwise(F.concat(F.array(F.lit(TOP)), every))
 
-    parts = F.struct(F.split(one, ",").alias("one"), F.split(other, ",").alias("other"))
-    return F.when(one == other, F.lit(1.0)).otherwise(bound_once(parts, compare))
+    return F.array_join(_compared(one, other, lambda sets: bound_once(
+        F.sort_array(F.array_union(sets["a"], sets["b"])), sketch)), ",")
 
 
 def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:

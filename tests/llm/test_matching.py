@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotesense.llm import decontamination, secrets
-from quotesense.llm.fingerprints import likeness, with_fingerprint
+from quotesense.llm.fingerprints import containment, likeness, merged, with_fingerprint
 from quotesense.llm.ngram_join import drop_similar, similar_documents
 
 
@@ -124,6 +124,22 @@ def test_fingerprints_estimate_likeness(stored, odd_docs, no_docs):
     assert with_fingerprint(no_docs).count() == 0
 
 
+def test_fingerprints_of_unequal_texts(spark):
+    """A passage is found in a long text, and parts that share four words merge to the whole."""
+    words = [f"w{i * i % 99_991}" for i in range(30_000)]
+    rows = [(n, " ".join(words[:n]), " ".join(words[n - 4:]), " ".join(words),
+             " ".join(words[:n // 2] + [f"x{i}" for i in range(n - n // 2)])) for n in (400, 2_000, 15_000)]
+    rows.append((20, " ".join(words[:20]), " ".join(words[16:50]), " ".join(words[:50]), ""))
+    docs = spark.createDataFrame(rows, "n int, head string, tail string, whole string, half string")
+    for name in ("head", "tail", "whole", "half"):
+        docs = with_fingerprint(docs, name, name)
+    for r in docs.select("n", "whole", merged(F.col("head"), F.col("tail")).alias("both"),
+                         containment(F.col("head"), F.col("whole")).alias("inside"),
+                         containment(F.col("half"), F.col("whole")).alias("partly")).collect():
+        assert r.both == r.whole and r.inside == 1
+        assert r.partly is None if r.n == 20 else abs(r.partly - 0.5) < 0.2
+
+
 def test_private_keys_are_hidden_whole(spark):
     # Made-up keys: no real key has these lines.
     begin, end, line = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", "MADEup+/" * 8
