@@ -73,25 +73,30 @@ def apply_rules(urls: DataFrame, rules: tuple[HostRule, ...] = RULES) -> DataFra
     return urls.withColumns({"rule": pick(lambda r: r.name), "ruled": pick(lambda r: r.verdict)})
 
 
+def tree_depth(rules: tuple[HostRule, ...]) -> int:
+    """One segment more than the deepest rule names, so that the tree tells apart all that rules do."""
+    return max([DEPTH, *(len(rule.segments) + 1 for rule in rules)])
+
+
 def add_raw(urls: DataFrame, rules: tuple[HostRule, ...] = RULES) -> DataFrame:
     """Add ``named``, how many of the path's first segments a rule for the host names, and ``raw``.
 
     ``raw`` holds the path's first segments, with numbers, hashes and long mixed ones
     as ``*`` unless they are named, and ``**`` for deeper ones.
     """
-    segments = F.col("_segments")
+    segments, depth = F.col("_segments"), tree_depth(rules)
     starts = sorted(((n, rule) for rule in rules for n in range(1, len(rule.segments) + 1)), key=lambda s: s[0])
     named = reduce(lambda rest, s: F.when(
         s[1].fits_host() & (F.slice(segments, 1, s[0]) == F.array(*map(F.lit, s[1].segments[:s[0]]))), s[0])
         .otherwise(rest), starts, F.lit(0))
     general = F.transform(segments, lambda s, i: F.when((i >= F.col("named")) & s.rlike(
         r"^[0-9._-]+(\.[a-z]+)?$|^[0-9a-fA-F-]{16,}$|^(?=.*[0-9]).{20,}$"), "*").otherwise(s))
-    raw = F.when(F.size(segments) > DEPTH, F.concat(F.slice(general, 1, DEPTH), F.array(F.lit("**")))).otherwise(general)
+    raw = F.when(F.size(segments) > depth, F.concat(F.slice(general, 1, depth), F.array(F.lit("**")))).otherwise(general)
     return urls.withColumn("_segments", F.filter(F.split("path", "/"), lambda s: s != "")) \
         .withColumn("named", named).withColumn("raw", raw).drop("_segments")
 
 
-def template_tree(urls: DataFrame) -> DataFrame:
+def template_tree(urls: DataFrame, levels: int = DEPTH) -> DataFrame:
     """Per (``host``, ``raw``): the ``template`` it generalises to and the template's ``purity``.
 
     ``urls`` has ``host``, ``named``, ``raw`` and ``ruled``.  ``purity`` is the share of
@@ -100,14 +105,14 @@ def template_tree(urls: DataFrame) -> DataFrame:
     leaves = saved(urls.groupBy("host", "raw").agg(
         F.max("named").alias("named"), F.count("*").alias("urls"), F.count_if(F.col("ruled") == "block").alias("blocked"))
         .withColumn("template", F.col("raw")), "url-paths")
-    for depth in range(1, DEPTH + 1):
+    for depth in range(1, levels + 1):
         # Siblings below one parent; where there are too many, the segment is a variable.
         leaves = leaves.withColumn("_parent", F.slice("template", 1, depth - 1))
         segment = F.get("template", F.lit(depth - 1))
         crowded = saved(leaves.filter(segment.isNotNull()).select("host", "_parent", segment.alias("_segment")).distinct()
                         .groupBy("host", "_parent").agg(F.count("*").alias("_siblings"))
                         .filter(F.col("_siblings") > MAX_SIBLINGS), "crowded-folders")
-        general = F.concat("_parent", F.array(F.lit("*")), F.slice("template", depth + 1, DEPTH + 1))
+        general = F.concat("_parent", F.array(F.lit("*")), F.slice("template", depth + 1, levels + 1))
         leaves = leaves.join(crowded, ["host", "_parent"], "left").withColumn("template", F.when(
             F.col("_siblings").isNotNull() & segment.isNotNull() & (F.col("named") < depth), general)
             .otherwise(F.col("template"))).drop("_parent", "_siblings")
@@ -132,7 +137,7 @@ def judge_urls(pages: DataFrame, rules: tuple[HostRule, ...] = RULES) -> DataFra
     of their own.  Repeated rows are judged each; other columns are ignored.
     """
     urls = add_raw(apply_rules(split_url(pages.select("page_id", "url")), rules), rules)
-    joined = urls.join(template_tree(urls), ["host", "raw"], "left")
+    joined = urls.join(template_tree(urls, tree_depth(rules)), ["host", "raw"], "left")
     learnt = F.when(F.col("purity") >= BLOCK_FROM, "block").otherwise("allow")
     return joined.select("page_id", "host", "path", "rule", F.coalesce("ruled", learnt).alias("verdict"),
                          F.concat(F.lit("/"), F.array_join("template", "/")).alias("template"))

@@ -114,3 +114,12 @@ def test_a_host_of_many_folders_is_not_gathered(spark):
     plan = judged._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan and "collect_set" not in plan
     assert judged.groupBy("template", "verdict").count().collect() == [("/*/x", "allow", 30_000)]
+
+
+def test_templates_reach_below_the_deepest_rule(spark):
+    from quotesense.llm.url_filters import HostRule
+
+    pages = spark.createDataFrame([(i, f"http://deep.test/a/b/c/d/{'good' if i == 0 else 'bad'}/{i}", "")
+                                   for i in range(20)], PAGES)
+    found = judge_urls(pages, (HostRule("deep.test", "/a/b/c/d/bad/", "block"),))
+    assert [r.page_id for r in found.filter("verdict = 'allow'").collect()] == [0]
