@@ -35,6 +35,10 @@ WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 o
 P1, P2, P3, P4, P5 = (np.uint64(p) for p in (
     11400714785074694791, 14029467366897019727, 1609587929392839161, 9650029242287828579, 2870177450012600261))
 
+LONG = 64
+#: What each byte does to a CRC-32.
+CRC_STEPS = np.array([crc32(bytes([i ^ 255])) ^ 0xFF000000 for i in range(256)], np.uint32)
+
 
 def _turned(x: np.ndarray, bits: int) -> np.ndarray:
     return (x << np.uint64(bits)) | (x >> np.uint64(64 - bits))
@@ -74,6 +78,21 @@ class Spans:
     def __getitem__(self, i: int) -> bytes:
         return self.data[self.starts[i]:self.starts[i] + self.sizes[i]]
 
+    def checksums(self, numbers: np.ndarray) -> np.ndarray:
+        """CRC-32 of the spans with these numbers."""
+        numbers = numbers[np.argsort(-self.sizes[numbers], kind="stable")]
+        starts, sizes, codes = self.starts[numbers], self.sizes[numbers], np.frombuffer(self.data, np.uint8)
+        found = np.full(len(numbers), 0xFFFFFFFF, np.uint32)
+        for at in range(min(LONG, sizes.max(initial=0))):
+            n = np.searchsorted(-sizes, -at)  # the longest come first, so the rest has ended
+            found[:n] = CRC_STEPS[(found[:n] ^ codes[starts[:n] + at]) & 255] ^ (found[:n] >> 8)
+        found = ~found
+        for i in range(np.searchsorted(-sizes, -LONG)):
+            found[i] = crc32(self[numbers[i]])
+        result = np.zeros(len(self.sizes), np.uint32)
+        result[numbers] = found
+        return result
+
     def same(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether span ``a[i]`` has the bytes of span ``b[i]``, for every i."""
         found = self.sizes[a] == self.sizes[b]
@@ -135,7 +154,7 @@ def features(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.nd
         slots, holder = intern(spans)
         buckets = np.zeros(len(holder), np.int64)
         used = np.flatnonzero(holder >= 0)
-        buckets[used] = [crc32(spans[i]) % BUCKETS for i in holder[used]]
+        buckets[used] = spans.checksums(holder[used])[holder[used]] % BUCKETS
         yield owner[block], owner[begin], slots, buckets
 
 

@@ -107,8 +107,9 @@ def test_spans_hash_like_the_library_and_share_slots():
     # Made up: spans of all short lengths, many of them equal.
     data = bytes(random.integers(97, 99, 5000, dtype=np.uint8)) * 2
     starts = random.integers(0, 9000, 4000)
-    spans = Spans(data, starts, starts + np.append(random.integers(1, 9, 3000), random.integers(1, 80, 1000)))
+    spans = Spans(data, starts, starts + np.append(random.integers(1, 9, 3000), random.integers(1, 99, 1000)))
     assert [int(h) for h in spans.hashes()] == [xxh64_intdigest(spans[i]) for i in range(4000)]
+    assert spans.checksums(np.arange(4000)).tolist() == [crc32(spans[i]) for i in range(4000)]
     spans.hashes = lambda: np.zeros(4000, np.uint64)  # all hashes collide: only the bytes tell spans apart
     slots, holder = intern(spans)
     assert all(spans[holder[s]] == spans[i] for i, s in enumerate(slots))
