@@ -3,8 +3,8 @@
 1. Every word opens one window of the longest phrase length; windows that a piece of text
    ends early are padded.  Only these windows are counted.  A ROLLUP sums the counts over ever
    shorter beginnings, which gives the frequency of every phrase of every length.
-2. Before that, pairs of neighbouring words are counted by hash.  A window is cut, and padded, at a
-   pair that is too rare, as no frequent phrase can contain it.  So few different windows are shuffled.
+2. Before that, words and pairs of neighbours are counted by hash.  A window is cut, and padded, at a word
+   or pair that is too rare, as no frequent phrase can contain it.  So few different windows are shuffled.
 3. Each phrase is scored at the cut where its parts explain it best, and dropped if a longer
    phrase accounts for most of its occurrences.
 """
@@ -24,8 +24,8 @@ from quotesense.llm.common import read_corpus, saved
 
 LONGEST = 4
 UNKNOWN = "und"
-#: Frequent pairs are kept in a filter of fixed size (16 MB), which is sent to every task.  In a corpus with
-#: more of them than it has bits, it lets rare pairs pass too: more windows are shuffled, and results stay the same.
+#: Frequent words and pairs are kept in a filter of fixed size (16 MB), which is sent to every task.  In a corpus with
+#: more of them than it has bits, it lets rare ones pass too: more windows are shuffled, and results stay the same.
 FILTER_BITS = 1 << 27
 FILTER_PARTS = 64
 BREAK = b"."
@@ -61,24 +61,27 @@ def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes]]]:
             yield lang.as_py(), chunk
 
 
-def _pair_hashes(lang: str, words: list[bytes], places: np.ndarray) -> np.ndarray:
-    """A hash of every place's word and the next one; 0 where either is a break."""
-    of_word = np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
+def _hashes(lang: str, words: list[bytes], places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word, and one of every place's word and the next; 0 for a break and beside one."""
+    of_word = np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words)) + np.uint64(xxh64_intdigest(lang))
     first, second = places[:-1], places[1:]
-    mixed = (of_word[first] * MIX + of_word[second] + np.uint64(xxh64_intdigest(lang))) * MIX
-    mixed ^= mixed >> np.uint64(32)
-    return np.append(np.where((first > 0) & (second > 0), mixed, np.uint64(0)), np.uint64(0))
+    pairs = (of_word[first] * MIX + of_word[second]) * MIX
+    pairs = np.where((first > 0) & (second > 0), pairs ^ (pairs >> np.uint64(32)), np.uint64(0))
+    of_word[0] = 0
+    return of_word, np.append(pairs, np.uint64(0))
 
 
-def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
-    """A bit for every hash class that holds a pair of neighbouring words with ``least`` occurrences or more."""
+def frequent_runs(texts: DataFrame, least: int) -> np.ndarray:
+    """A bit for every hash class that holds a word, or a pair of neighbours, with ``least`` occurrences or more."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, chunk in _by_language(batch):
                 for words, places in blocks(chunk):
-                    pairs, n = np.unique(_pair_hashes(lang, words, places), return_counts=True)
-                    real = pairs > 0
-                    yield pa.RecordBatch.from_arrays([pa.array(pairs[real].view(np.int64)), pa.array(n[real])], ["pair", "n"])
+                    of_word, of_pair = _hashes(lang, words, places)
+                    pairs, n = np.unique(of_pair, return_counts=True)
+                    runs, n = np.append(of_word, pairs), np.append(np.bincount(places, minlength=len(words)), n)
+                    real = runs > 0
+                    yield pa.RecordBatch.from_arrays([pa.array(runs[real].view(np.int64)), pa.array(n[real])], ["run", "n"])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: dict[int, np.ndarray] = {}
@@ -90,8 +93,8 @@ def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array([p], pa.int32()), pa.array([np.packbits(bits).tobytes()])],
                                              ["part", "bits"])
 
-    counted = texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    place = F.pmod("pair", F.lit(FILTER_BITS))
+    counted = texts.mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    place = F.pmod("run", F.lit(FILTER_BITS))
     frequent = counted.filter(F.col("n") >= least).select(
         F.floor(place / (FILTER_BITS // FILTER_PARTS)).cast("int").alias("part"),
         (place % (FILTER_BITS // FILTER_PARTS)).alias("place"))
@@ -101,22 +104,26 @@ def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
     return found.reshape(-1)
 
 
-def window_counts(texts: DataFrame, pairs: np.ndarray) -> DataFrame:
-    """Occurrences of every window ``w1`` to ``w4`` per ``lang``; an empty word is padding."""
+def window_counts(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """Occurrences of every window ``w1`` to ``w4`` per ``lang``; an empty word is padding, also in place of a rare one."""
     names = [f"w{k + 1}" for k in range(LONGEST)]
 
+    def is_frequent(hashes: np.ndarray) -> np.ndarray:
+        bit = hashes.view(np.int64) % FILTER_BITS
+        return (hashes > 0) & (frequent[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1).astype(bool)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, chunk in _by_language(batch):
                 for words, places in blocks(chunk):
-                    bit = (_pair_hashes(lang, words, places).view(np.int64) % FILTER_BITS)
-                    goes_on = np.append((places[:-1] > 0) & (places[1:] > 0), False)
-                    goes_on &= (pairs[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1).astype(bool)
+                    of_word, of_pair = _hashes(lang, words, places)
+                    goes_on = is_frequent(of_pair)
                     # Each column leads the one before by a word, and is padded after the first rare pair.
-                    columns, open_ = [places], goes_on
+                    columns, open_ = [np.where(is_frequent(of_word)[places], places, 0)], goes_on
                     for k in range(1, LONGEST):
-                        columns.append(np.where(open_, np.append(places[k:], np.zeros(min(k, len(places)), np.int64)), 0))
-                        open_ = open_ & np.append(goes_on[k:], np.zeros(min(k, len(places)), bool))
+                        beyond = np.zeros(min(k, len(places)), np.int64)
+                        columns.append(np.where(open_, np.append(places[k:], beyond), 0))
+                        open_ = open_ & np.append(goes_on[k:], beyond > 0)
                     table = np.stack(columns)[:, places > 0]
                     table = table[:, np.lexsort(table)]
                     new = np.flatnonzero(np.append(True, (table[:, 1:] != table[:, :-1]).any(axis=0))[:table.shape[1]])
@@ -136,7 +143,7 @@ def phrase_frequencies(docs: DataFrame, least: int) -> DataFrame:
     """
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), F.col("text").cast("binary"))
     names = [f"w{k + 1}" for k in range(LONGEST)]
-    rolled = window_counts(texts, frequent_pairs(texts, least)).rollup("lang", *names).agg(
+    rolled = window_counts(texts, frequent_runs(texts, least)).rollup("lang", *names).agg(
         F.sum("n").alias("f"), F.grouping_id().alias("left_out"))
     # The levels leave out no word, the last one, the last two and so on: 0, 1, 3, 7, 15.
     size = LONGEST - F.bit_count("left_out")
