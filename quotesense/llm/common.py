@@ -41,6 +41,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it, so that a caller's columns stay as they are."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def tokenizer_file(name: str) -> str:
     """Path of a vocabulary file in the folder named by ``TOKENIZER_DIR``."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

@@ -5,10 +5,12 @@
 2. Two sets that are alike enough share one of their first, rarest n-grams.  Documents
    that share one, and are of similar size, join the family of the smallest ``doc_id``
    among them.
-3. Each family is stored as a prefix tree.  One walk over it counts overlaps for all
+3. A small profile of each set bounds how much two members can share.  Members that can be
+   alike to no other leave the family, so that only texts with likely copies are shuffled.
+4. Each family is stored as a prefix tree.  One walk over it counts overlaps for all
    members at once, shares the counts of common branches, and leaves a branch as soon as
    the n-grams that remain cannot make any pair alike.
-4. Links become connected components.
+5. Links become connected components.
 """
 
 from __future__ import annotations
@@ -19,17 +21,21 @@ from fractions import Fraction
 from itertools import groupby
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotesense.llm.common import read_corpus, saved
+from quotesense.llm.arrays import hash_filter, passes
+from quotesense.llm.common import free_name, read_corpus, saved
 from quotesense.llm.components import connected_components
 
 COUNTERS = 1 << 20
 COUNTER_PARTS = 64
 BLOCK_NGRAMS = 1_500_000
 STEP = 64
+#: Profiles are compared pair by pair in families of up to so many members; larger ones go on whole.
+PROFILED_MEMBERS = 256
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -108,15 +114,40 @@ def ngram_frequencies(docs: DataFrame, n: int) -> np.ndarray:
     return np.minimum(frequencies.reshape(-1), np.iinfo(np.int32).max).astype(np.int32)
 
 
+def profile(grams: np.ndarray) -> bytes:
+    """How many n-grams start with each value of their first bits, about four to a value, a byte each."""
+    bits = max(3, len(grams).bit_length() - 2)
+    counts = np.bincount((grams >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def possible_members(sizes: np.ndarray, profiles: list[bytes], least: Fraction) -> np.ndarray:
+    """Which members of a family may be alike to another one, as far as their profiles tell.
+
+    Two sets share at most the sum of the smaller counts.
+    """
+    width = min(map(len, profiles))
+    counts = np.stack([np.frombuffer(p, np.uint8).reshape(width, -1).sum(axis=1, dtype=np.int32) for p in profiles])
+    full = np.array([255 in p for p in profiles])  # such a count may be larger than it says
+    possible = np.zeros(len(sizes), bool)
+    for i in range(len(sizes) - 1):
+        shared = np.minimum(counts[i], counts[i + 1:]).sum(axis=1)
+        alike = shared * (least.numerator + least.denominator) >= least.numerator * (sizes[i] + sizes[i + 1:])
+        alike |= full[i] | full[i + 1:]
+        possible[i] |= alike.any()
+        possible[i + 1:] |= alike
+    return possible
+
+
 def ngram_sets(docs: DataFrame, n: int, least: Fraction, frequencies: np.ndarray) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, ``set_key`` (equal for equal sets) and ``rarest``, the first n-grams."""
+    """Per row: ``doc_id``, ``n_shingles``, ``set_key`` (equal for equal sets), ``rarest``, the first n-grams, and ``profile``."""
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.binary()),
-                        ("rarest", pa.list_(pa.int64()))])
+                        ("rarest", pa.list_(pa.int64())), ("profile", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashed = NgramHasher(n)
         for batch in batches:
-            sizes, keys, firsts = [], [], []
+            sizes, keys, firsts, profiles = [], [], [], []
             for text in batch.column("text"):
                 grams = hashed(text.as_py())
                 size = len(grams)
@@ -125,12 +156,13 @@ def ngram_sets(docs: DataFrame, n: int, least: Fraction, frequencies: np.ndarray
                 prefix = size - -(-least.numerator * size // least.denominator) + 1 if size else 0
                 order = np.lexsort((grams, frequencies[_counter(grams)]))
                 firsts.append(grams[order[:prefix]].view(np.int64))
+                profiles.append(profile(grams))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                 pa.array(firsts, pa.list_(pa.int64()))], schema=schema)
+                 pa.array(firsts, pa.list_(pa.int64())), pa.array(profiles, pa.binary())], schema=schema)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, set_key binary, rarest array<long>")
+        run, "doc_id long, n_shingles long, set_key binary, rarest array<long>, profile binary")
 
 
 def tree_links(ids: list[int], sets: list[np.ndarray], least: Fraction) -> list[tuple[int, int]]:
@@ -181,6 +213,29 @@ def tree_links(ids: list[int], sets: list[np.ndarray], least: Fraction) -> list[
     return links
 
 
+def likely_members(families: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
+    """The rows of ``families`` (``family``, ``id``, ``size``) without members that can be alike to no other."""
+    def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def members():
+            for batch in batches:
+                yield from zip(*(batch.column(c).to_pylist() for c in ("family", "id", "size", "profile")))
+
+        for _, group in groupby(members(), key=lambda m: m[0]):
+            family, ids, sizes, profiles = zip(*group)
+            stays = possible_members(np.array(sizes), profiles, least)
+            yield pa.RecordBatch.from_arrays([pa.array(np.array(c)[stays], pa.int64()) for c in (family, ids, sizes)],
+                                             ["family", "id", "size"])
+
+    small = families.groupBy("family").agg(F.count("*").alias("n")).filter(f"n <= {PROFILED_MEMBERS}").select("family")
+    profiles = sets.select(F.col("doc_id").alias("id"), "profile").filter("id IS NOT NULL").groupBy("id").agg(
+        F.any_value("profile").alias("profile"), F.count("*").alias("n"))
+    # Rows that share an id may have different texts, which no single profile describes.
+    profiles = profiles.select("id", F.when(F.col("n") == 1, F.col("profile")).otherwise(F.lit(b"\xff" * 8)).alias("profile"))
+    pruned = families.join(small, "family").join(profiles, "id").repartition("family").sortWithinPartitions("family", "id") \
+        .select("family", "id", "size", "profile").mapInArrow(prune, "family long, id long, size long")
+    return pruned.unionByName(families.join(small, "family", "left_anti").select("family", "id", "size"))
+
+
 def similar_documents(docs: DataFrame, n: int = 5, least: Fraction = Fraction(4, 5)) -> DataFrame:
     """Group documents whose sets of word n-grams have a Jaccard similarity of at least ``least``.
 
@@ -207,6 +262,7 @@ def similar_documents(docs: DataFrame, n: int = 5, least: Fraction = Fraction(4,
         holders.withColumn("gap", gap.cast("int")).withColumn("group", F.sum("gap").over(sizes))
         .withColumns({"family": F.min("id").over(near), "n": F.count("*").over(near)}).filter("n > 1")
         .select("family", "id", "size").distinct(), "families")
+    families = saved(likely_members(families, sets, least), "families")
     # A large family is dealt out in blocks that bring every two of its parts together.
     large = families.groupBy("family").agg(F.ceil(F.sum("size") / BLOCK_NGRAMS).cast("int").alias("parts")) \
         .filter("parts > 1")
@@ -229,7 +285,9 @@ def similar_documents(docs: DataFrame, n: int = 5, least: Fraction = Fraction(4,
             links = tree_links(list(ids), list(found), least) if len(ids) > 1 else []
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
+    # Texts outside all families stay where they are, however many families there are.
     texts = rows.filter("text IS NOT NULL").select(F.col("doc_id").cast("long").alias("id"), "text")
+    texts = texts.filter(in_filter(families.select("id"), F.col("id")))
     links = blocks.join(texts, "id").repartition("family", "low", "high") \
         .sortWithinPartitions("family", "low", "high", "id") \
         .select("family", "low", "high", "id", "text").mapInArrow(join, "a long, b long")
@@ -238,15 +296,33 @@ def similar_documents(docs: DataFrame, n: int = 5, least: Fraction = Fraction(4,
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def in_filter(ids: DataFrame, column: Column) -> Column:
+    """Whether ``column`` may be among the ids in the only column of ``ids``: true for all of these, and for few others."""
+    held = hash_filter(ids.select(F.xxhash64(ids.columns[0]).alias("hash")))
+    return F.pandas_udf(lambda hashes: pd.Series(passes(hashes.to_numpy(), held)), "boolean")(F.xxhash64(column))
+
+
 def drop_similar(docs: DataFrame, n: int = 5, least: Fraction = Fraction(4, 5)) -> DataFrame:
     """Keep one document of each group of similar ones, that with the smallest ``doc_id``; columns stay as they are.
 
-    Rows that repeat a kept ``doc_id`` are dropped.  Documents without words, and rows without an id, all stay.
+    Rows that share a ``doc_id`` are documents of their own: one goes only if its text is similar to
+    a kept one.  Documents without words, and rows without an id, all stay.
     """
-    groups = similar_documents(docs, n, least)
-    gone = groups.filter("component_id < doc_id").select("doc_id").distinct()
-    kept = docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
-    return kept.filter("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).unionByName(kept.filter("doc_id IS NULL"))
+    row = free_name(docs, "row")
+    counts = docs.filter("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("n"))
+    repeated = saved(counts.filter("n > 1").select("doc_id"), "repeated-ids")
+    number = F.col("doc_id").cast("long")
+    after = (docs.agg(F.max(number)).first()[0] or 0) + 1
+    # Rows with a repeated id get numbers of their own, fixed by writing them.
+    again = saved(docs.join(repeated, "doc_id", "left_semi").select(*docs.columns)
+                  .withColumn(row, F.lit(after) + F.monotonically_increasing_id()), "repeated-rows")
+    numbered = docs.join(repeated, "doc_id", "left_anti").select(*docs.columns).withColumn(row, number).unionByName(again)
+    groups = similar_documents(numbered.select(F.col(row).alias("doc_id"), "text"), n, least)
+    gone = saved(groups.filter("component_id < doc_id").select(F.col("doc_id").alias(row)), "similar")
+    # Most rows are surely kept, and need no join.
+    maybe = in_filter(gone, F.col(row))
+    return numbered.filter(~maybe).unionByName(numbered.filter(maybe).join(gone, row, "left_anti").select(*numbered.columns)) \
+        .select(*docs.columns)
 
 
 def document_similarity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

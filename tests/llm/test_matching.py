@@ -4,12 +4,13 @@ import re
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from quotesense.llm import decontamination, secrets
 from quotesense.llm.fingerprints import containment, likeness, merged, with_fingerprint
-from quotesense.llm.ngram_join import drop_similar, similar_documents
+from quotesense.llm.ngram_join import drop_similar, possible_members, profile, similar_documents
 
 
 def shingles(text, n):
@@ -46,6 +47,32 @@ def test_similar_documents_of_odd_rows(odd_docs, no_docs):
     assert similar_documents(no_docs).count() == 0
 
 
+def test_different_texts_that_share_an_id_stay(spark):
+    # Made up: id 1 has two different texts and a copy, id 2 only a copy of one of them, and one row has no id.
+    a, b = (" ".join(f"{c}{i}" for i in range(40)) for c in "ab")
+    rows = [(1, a, 1), (1, b, 1), (1, a + " end", 1), (2, b, 2), (3, "c", 3), (None, a, 4)]
+    kept = drop_similar(spark.createDataFrame(rows, "doc_id long, text string, row int"))
+    assert kept.columns == ["doc_id", "text", "row"]
+    found = sorted((r.text[:1], r.row) for r in kept.collect())
+    assert [f[0] for f in found] == ["a", "a", "b", "c"] and ("a", 4) in found and ("c", 3) in found
+
+
+def test_profiles_never_part_similar_sets():
+    random = np.random.default_rng(1)
+    for size in (1, 5, 40, 3000):
+        base = random.integers(0, 1 << 63, size, dtype=np.uint64) * np.uint64(2)
+        sets = [np.unique(np.append(base[int(size * lost):], random.integers(0, 1 << 63, int(size * more), dtype=np.uint64)))
+                for lost, more in ((0, 0), (0.05, 0.05), (0.2, 0), (0, 0.2), (0.5, 0.5), (0.99, 1))]
+        sizes = np.array([len(s) for s in sets])
+        for least in (Fraction(4, 5), Fraction(9, 10)):
+            stays = possible_members(sizes, [profile(s) for s in sets], least)
+            for (i, x), (j, y) in combinations(enumerate(sets), 2):
+                both = len(np.intersect1d(x, y))
+                if both and both >= least * (len(x) + len(y) - both):
+                    assert stays[i] and stays[j]
+        assert size < 40 or not possible_members(sizes[[0, 5]], [profile(sets[0]), profile(sets[5])], least).any()
+
+
 def lowered(text):
     return re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
 
