@@ -3,8 +3,9 @@
 1. Every word opens one window of the longest phrase length; windows that a piece of text
    ends early are padded.  Only these windows are counted.  A ROLLUP sums the counts over ever
    shorter beginnings, which gives the frequency of every phrase of every length.
-2. Before that, words and pairs of neighbours are counted by hash.  A window is cut, and padded, at a word
-   or pair that is too rare, as no frequent phrase can contain it.  So few different windows are shuffled.
+2. Before that, a sieve finds which runs of words are frequent at all.  It counts hashes, of pairs first, then of
+   longer runs whose parts passed.  A window is cut, and padded, where it stops being frequent, so few
+   different windows are shuffled, whatever the size of the corpus.
 3. Each phrase is scored at the cut where its parts explain it best, and dropped if a longer
    phrase accounts for most of its occurrences.
 """
@@ -19,15 +20,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from quotesense.llm.arrays import text_chunks
+from quotesense.llm.arrays import hash_filter, passes, text_chunks
 from quotesense.llm.common import read_corpus, saved
 
 LONGEST = 4
 UNKNOWN = "und"
-#: Frequent words and pairs are kept in a filter of fixed size (16 MB), which is sent to every task.  In a corpus with
-#: more of them than it has bits, it lets rare ones pass too: more windows are shuffled, and results stay the same.
-FILTER_BITS = 1 << 27
-FILTER_PARTS = 64
 BREAK = b"."
 #: A-Z become a-z, every mark or line end that parts phrases becomes ``BREAK``.
 PHRASE_BYTES = bytes(c + 32 if 65 <= c <= 90 else BREAK[0] if chr(c) in ".,;:!?" or 10 <= c <= 13 else c
@@ -45,10 +42,9 @@ def blocks(texts: list[bytes]) -> Iterator[tuple[list[bytes], np.ndarray]]:
     start = 0
     while start < len(data):
         end = data.find(BREAK, start + (2 << 20)) + 1 or len(data)
-        numbers: dict[bytes, int] = {BREAK: 0}
-        words = data[start:end].replace(BREAK, b" . ").split()
-        places = np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.int64, len(words))
-        yield list(numbers), places
+        coded = pa.array([BREAK, *data[start:end].replace(BREAK, b" . ").split()], pa.binary()).dictionary_encode()
+        if len(coded) > 1:
+            yield coded.dictionary.to_pylist(), coded.indices.to_numpy()[1:].astype(np.int64)
         start = end
 
 
@@ -61,69 +57,60 @@ def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes]]]:
             yield lang.as_py(), chunk
 
 
-def _hashes(lang: str, words: list[bytes], places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every word, and one of every place's word and the next; 0 for a break and beside one."""
-    of_word = np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words)) + np.uint64(xxh64_intdigest(lang))
-    first, second = places[:-1], places[1:]
-    pairs = (of_word[first] * MIX + of_word[second]) * MIX
-    pairs = np.where((first > 0) & (second > 0), pairs ^ (pairs >> np.uint64(32)), np.uint64(0))
-    of_word[0] = 0
-    return of_word, np.append(pairs, np.uint64(0))
+def may_be_frequent(hashes: np.ndarray, sieve: np.ndarray | None) -> np.ndarray:
+    """Which runs passed the sieve; all but 0 before there is one."""
+    return hashes > 0 if sieve is None else (hashes > 0) & passes(hashes, sieve)
+
 
+def run_hashes(lang: str, words: list[bytes], places: np.ndarray, sieve: np.ndarray | None, size: int) -> list[np.ndarray]:
+    """Hashes of the runs of 1, 2, ... ``size`` words from every place on.
 
-def frequent_runs(texts: DataFrame, least: int) -> np.ndarray:
-    """A bit for every hash class that holds a word, or a pair of neighbours, with ``least`` occurrences or more."""
+    It is 0 for a run across a break, and for one whose beginning or end did not pass the sieve.
+    """
+    of_word = np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words)) + np.uint64(xxh64_intdigest(lang))
+    of_word[0] = 0
+    each = of_word[places]
+    runs = [each]
+    for more in range(1, size):
+        fits = may_be_frequent(runs[-1], sieve)
+        fits[:-1] &= fits[1:]
+        fits[-1] = False
+        mixed = runs[-1] * MIX + np.append(each[more:], np.zeros(more, np.uint64))[:len(each)]
+        runs.append(np.where(fits, mixed ^ (mixed >> np.uint64(32)), np.uint64(0)))
+    return runs
+
+
+def frequent_runs(texts: DataFrame, least: int, size: int, sieve: np.ndarray | None) -> np.ndarray:
+    """A filter of the runs of ``size`` words with ``least`` occurrences or more; the first one holds single words too.
+
+    In a corpus with more of them than the filter has bits, rare runs pass too: more
+    windows are shuffled then, and results stay the same.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, chunk in _by_language(batch):
                 for words, places in blocks(chunk):
-                    of_word, of_pair = _hashes(lang, words, places)
-                    pairs, n = np.unique(of_pair, return_counts=True)
-                    runs, n = np.append(of_word, pairs), np.append(np.bincount(places, minlength=len(words)), n)
+                    found = run_hashes(lang, words, places, sieve, size)
+                    runs, n = np.unique(np.concatenate([found[0], found[-1]] if sieve is None else found[-1:]),
+                                        return_counts=True)
                     real = runs > 0
                     yield pa.RecordBatch.from_arrays([pa.array(runs[real].view(np.int64)), pa.array(n[real])], ["run", "n"])
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: dict[int, np.ndarray] = {}
-        for batch in batches:
-            place, part = batch.column("place").to_numpy(), batch.column("part").to_numpy()
-            for p in np.unique(part):
-                parts.setdefault(int(p), np.zeros(FILTER_BITS // FILTER_PARTS, bool))[place[part == p]] = True
-        for p, bits in parts.items():
-            yield pa.RecordBatch.from_arrays([pa.array([p], pa.int32()), pa.array([np.packbits(bits).tobytes()])],
-                                             ["part", "bits"])
-
     counted = texts.mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
-    place = F.pmod("run", F.lit(FILTER_BITS))
-    frequent = counted.filter(F.col("n") >= least).select(
-        F.floor(place / (FILTER_BITS // FILTER_PARTS)).cast("int").alias("part"),
-        (place % (FILTER_BITS // FILTER_PARTS)).alias("place"))
-    found = np.zeros((FILTER_PARTS, FILTER_BITS // FILTER_PARTS // 8), np.uint8)
-    for row in frequent.distinct().repartition("part").mapInArrow(gather, "part int, bits binary").collect():
-        found[row.part] = np.frombuffer(row.bits, np.uint8)
-    return found.reshape(-1)
+    return hash_filter(counted.filter(F.col("n") >= least).select(F.col("run").alias("hash")))
 
 
-def window_counts(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+def window_counts(texts: DataFrame, sieve: np.ndarray) -> DataFrame:
     """Occurrences of every window ``w1`` to ``w4`` per ``lang``; an empty word is padding, also in place of a rare one."""
     names = [f"w{k + 1}" for k in range(LONGEST)]
 
-    def is_frequent(hashes: np.ndarray) -> np.ndarray:
-        bit = hashes.view(np.int64) % FILTER_BITS
-        return (hashes > 0) & (frequent[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1).astype(bool)
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, chunk in _by_language(batch):
                 for words, places in blocks(chunk):
-                    of_word, of_pair = _hashes(lang, words, places)
-                    goes_on = is_frequent(of_pair)
-                    # Each column leads the one before by a word, and is padded after the first rare pair.
-                    columns, open_ = [np.where(is_frequent(of_word)[places], places, 0)], goes_on
-                    for k in range(1, LONGEST):
-                        beyond = np.zeros(min(k, len(places)), np.int64)
-                        columns.append(np.where(open_, np.append(places[k:], beyond), 0))
-                        open_ = open_ & np.append(goes_on[k:], beyond > 0)
+                    # Each column leads the one before by a word, and is padded once the window is too rare.
+                    columns = [np.where(may_be_frequent(runs, sieve), np.append(places[k:], np.zeros(k, np.int64))[:len(places)], 0)
+                               for k, runs in enumerate(run_hashes(lang, words, places, sieve, LONGEST))]
                     table = np.stack(columns)[:, places > 0]
                     table = table[:, np.lexsort(table)]
                     new = np.flatnonzero(np.append(True, (table[:, 1:] != table[:, :-1]).any(axis=0))[:table.shape[1]])
@@ -142,8 +129,12 @@ def phrase_frequencies(docs: DataFrame, least: int) -> DataFrame:
     Returns ``lang``, ``phrase``, ``size`` and ``f``.  The row of size 0 counts all words.
     """
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), F.col("text").cast("binary"))
+    sieve = None
+    for length in range(2, LONGEST + 1):
+        found = frequent_runs(texts, least, length, sieve)
+        sieve = found if sieve is None else sieve | found
     names = [f"w{k + 1}" for k in range(LONGEST)]
-    rolled = window_counts(texts, frequent_runs(texts, least)).rollup("lang", *names).agg(
+    rolled = window_counts(texts, sieve).rollup("lang", *names).agg(
         F.sum("n").alias("f"), F.grouping_id().alias("left_out"))
     # The levels leave out no word, the last one, the last two and so on: 0, 1, 3, 7, 15.
     size = LONGEST - F.bit_count("left_out")

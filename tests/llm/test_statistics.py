@@ -14,7 +14,7 @@ from xxhash import xxh64_intdigest
 from quotesense.llm.importance import (Spans, bucket_counts, document_importance, importance_sample, importance_scores,
                                        intern, ranked_draw)
 from quotesense.llm.languages import document_languages, fit_languages, predict_languages
-from quotesense.llm.phrases import document_phrases, mined_phrases
+from quotesense.llm.phrases import blocks, document_phrases, mined_phrases
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -70,6 +70,15 @@ def test_phrases_of_odd_texts(spark, odd_docs, no_docs):
     assert mined_phrases(no_docs).count() == 0
 
 
+def test_blocks_of_long_texts_hold_every_word():
+    texts = [b"a b " * 600_000, b"", b"c. " * 900_000, b"d"]
+    found = Counter()
+    for words, places in blocks(texts):
+        assert words[0] == b"." and places[-1] == 0
+        found.update(dict(zip(words, np.bincount(places, minlength=len(words)).tolist())))
+    assert {w: n for w, n in found.items() if w != b"."} == {b"a": 600_000, b"b": 600_000, b"c": 900_000, b"d": 1}
+
+
 def features(text):
     words = re.findall(r"[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", (text or "").translate(LOWER))
     return words, words + [f"{a} {b}" for a, b in zip(words, words[1:])]
