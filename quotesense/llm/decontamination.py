@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotesense.llm.common import ascii_lower, bound_once, read_corpus
+from quotesense.llm.common import ascii_lower, bound_once, free_name, read_corpus, saved
 
 WINDOW = 10
 MAX_WINDOWS = 50_000
@@ -64,36 +64,40 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     rows = known.limit(max_windows + 1).collect()
     lengths = sorted({r.length for r in rows})
     kept = [c for c in docs.columns if c not in ("n_words", "passages")]
-    tokens = docs.select(*kept, words(F.col("text")).alias("_words"))
+    tokenized = free_name(docs, "words")
+    tokens = docs.select(*kept, words(F.col("text")).alias(tokenized))
 
     def passages(hits: Column) -> Column:
         return F.transform(hits, lambda h: F.struct(
             h["at"].alias("at"), h["length"].alias("length"),
-            F.array_join(F.slice("_words", h["at"] + 1, h["length"]), " ").alias("passage")))
+            F.array_join(F.slice(tokenized, h["at"] + 1, h["length"]), " ").alias("passage")))
 
     empty = F.array().cast("array<struct<at:int,length:int,passage:string>>")
-    n_words = F.size("_words").cast("long").alias("n_words")
+    n_words = F.size(tokenized).cast("long").alias("n_words")
     if len(rows) <= max_windows:
-        found = [passages(_windows(F.col("_words"), n, lambda key, n=n: key.isin([r.key for r in rows if r.length == n])))
+        found = [passages(_windows(F.col(tokenized), n, lambda key, n=n: key.isin([r.key for r in rows if r.length == n])))
                  for n in lengths]
         texts = [r.passage for r in rows]
         exact = F.filter(F.concat(empty, *found), lambda p: p["passage"].isin(texts)) if rows else empty
         return tokens.select(*kept, n_words, exact.alias("passages"))
 
     lengths = [r.length for r in known.select("length").distinct().collect()]
-    tokens = tokens.withColumn("_row", F.monotonically_increasing_id())
-    every = F.concat(*(_windows(F.col("_words"), n) for n in lengths))
-    hits = tokens.select("_row", F.explode(passages(every)).alias("p")).join(
+    # Written once, so that both reads give a row the same number.
+    number = free_name(docs, "row")
+    tokens = saved(tokens.withColumn(number, F.monotonically_increasing_id()), "contamination")
+    every = F.concat(*(_windows(F.col(tokenized), n) for n in lengths))
+    hits = tokens.select(F.col(number).alias("row"), F.explode(passages(every)).alias("p")).join(
         known.select(F.col("passage").alias("_passage")).distinct(), F.col("p.passage") == F.col("_passage"), "left_semi")
-    return tokens.join(hits.groupBy("_row").agg(F.array_sort(F.collect_list("p")).alias("passages")), "_row", "left") \
+    by_row = hits.groupBy(F.col("row").alias(number)).agg(F.array_sort(F.collect_list("p")).alias("passages"))
+    return tokens.select(*kept, tokenized, number).join(by_row, number, "left") \
         .select(*kept, n_words, F.coalesce("passages", empty).alias("passages"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                       max_windows: int = MAX_WINDOWS) -> DataFrame:
     """The documents without any benchmark window; their columns stay as they are."""
-    found = find_passages(docs.withColumn("_kept", F.struct(*docs.columns)), benchmark, window, max_windows)
-    return found.filter(F.size("passages") == 0).select("_kept.*")
+    found = find_passages(docs.select("text", F.struct(*docs.columns).alias("kept")), benchmark, window, max_windows)
+    return found.filter(F.size("passages") == 0).select("kept.*")
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,

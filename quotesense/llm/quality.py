@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotesense.llm.common import read_corpus
+from quotesense.llm.common import free_name, read_corpus
 
 CLASSES = 1 << 14
 WIDTH = 48
@@ -184,13 +184,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> Qua
     return QualityModel(vectors, mean, spread, weights, _calibrated(weights, scaled[calibrates], y[calibrates]))
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add ``score``, the probability of label 1, from the whole text; other columns and all rows stay.
+def score_quality(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:
+    """Add ``name``, the probability of label 1, from the whole text; other columns and all rows stay.
 
     Null and empty texts get the score of a document without words.  An existing column
-    ``score`` is replaced.
+    of that name is replaced.
     """
-    kept = docs.select(*(c for c in docs.columns if c != "score"))
+    kept = docs.select(*(c for c in docs.columns if c != name))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes_of = WordClasses()
@@ -198,9 +198,15 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
             found = np.array([pooled(classes_of(t.as_py()), model.vectors) for t in batch.column("text")])
             scores = model.scores(found.reshape(-1, WIDTH))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())],
-                                             [*batch.schema.names, "score"])
+                                             [*batch.schema.names, name])
 
-    return kept.mapInArrow(run, T.StructType([*kept.schema.fields, T.StructField("score", T.DoubleType())]))
+    return kept.mapInArrow(run, T.StructType([*kept.schema.fields, T.StructField(name, T.DoubleType())]))
+
+
+def accepted(docs: DataFrame, model: QualityModel, least: float = ACCEPT) -> DataFrame:
+    """The documents with a score of ``least`` or more; their columns stay as they are."""
+    score = free_name(docs, "score")
+    return score_quality(docs, model, score).filter(F.col(score) >= least).select(*docs.columns)
 
 
 def held_out(doc_id: Column) -> Column:

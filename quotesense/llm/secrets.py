@@ -18,7 +18,7 @@ from re import _parser as regex_parser
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotesense.llm.common import read_corpus
+from quotesense.llm.common import free_name, read_corpus
 
 SPANS = "array<struct<start:int,rank:int,kind:string,end:int>>"
 
@@ -104,31 +104,32 @@ def _spans(text: Column, rule: SecretRule, rank: int) -> Column:
     return F.aggregate(parts, start, step, lambda state: state["found"])
 
 
-def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
-    """Add ``secrets``: the spans of every rule's matches, by start and then by rule order.
+def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES, name: str = "secrets") -> DataFrame:
+    """Add the column ``name``: the spans of every rule's matches, by start and then by rule order.
 
     Matches of one rule are leftmost and do not overlap; those of different rules
     may.  A null or empty text has none.  All rows and other columns stay; an
-    existing column ``secrets`` is replaced.
+    existing column ``name`` is replaced.
     """
     queries = [trigram_query(rule.pattern) for rule in rules]
     grams = sorted({g for query in queries if all(query) for part in query for g in part})
     text = F.coalesce(F.col("text"), F.lit(""))
-    kept = [c for c in docs.columns if c != "secrets"]
-    lowered = docs.select(*kept, F.lower(text).alias("_lower"))
+    kept = [c for c in docs.columns if c != name]
+    lower, has = free_name(docs, "lower"), free_name(docs, "has")
+    lowered = docs.select(*kept, F.lower(text).alias(lower))
     index = lowered.select(*kept, F.struct(
-        F.lit(True).alias("all"), *(F.contains("_lower", F.lit(g)).alias(f"g{i}") for i, g in enumerate(grams))
-    ).alias("_has"))
+        F.lit(True).alias("all"), *(F.contains(lower, F.lit(g)).alias(f"g{i}") for i, g in enumerate(grams))
+    ).alias(has))
 
     def candidate(query: list[frozenset]) -> Column:
         if not all(query):
             return F.lit(True)
-        bitmap = {g: F.col("_has")[f"g{i}"] for i, g in enumerate(grams)}
+        bitmap = {g: F.col(has)[f"g{i}"] for i, g in enumerate(grams)}
         return reduce(Column.__or__, (reduce(Column.__and__, (bitmap[g] for g in sorted(part))) for part in query))
 
     found = [F.when(candidate(query) & F.regexp_like(text, F.lit(rule.pattern)), _spans(text, rule, rank))
              .otherwise(F.array().cast(SPANS)) for rank, (rule, query) in enumerate(zip(rules, queries))]
-    return index.select(*kept, F.array_sort(F.concat(*found)).alias("secrets"))
+    return index.select(*kept, F.array_sort(F.concat(*found)).alias(name))
 
 
 def redact_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES, mark: str = "[SECRET]") -> DataFrame:
@@ -136,7 +137,7 @@ def redact_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES, mark:
 
     Texts without secrets, and all other columns, stay as they are; ``n_chars`` follows the new text.
     """
-    text = F.col("text")
+    text, secrets = F.col("text"), free_name(docs, "secrets")
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
     def step(state: Column, span: Column) -> Column:
@@ -145,12 +146,12 @@ def redact_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES, mark:
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
                         F.when(apart, F.concat(state["out"], between, F.lit(mark))).otherwise(state["out"]).alias("out"))
 
-    clean = F.aggregate("secrets", start, step,
+    clean = F.aggregate(secrets, start, step,
                         lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.char_length(text))))
-    found = find_secrets(docs, rules).withColumn("text", F.when(F.size("secrets") > 0, clean).otherwise(text))
+    found = find_secrets(docs, rules, secrets).withColumn("text", F.when(F.size(secrets) > 0, clean).otherwise(text))
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
-        found = found.withColumn("n_chars", F.when(F.size("secrets") > 0, F.char_length("text").cast(kind))
+        found = found.withColumn("n_chars", F.when(F.size(secrets) > 0, F.char_length("text").cast(kind))
                                  .otherwise(F.col("n_chars")))
     return found.select(*docs.columns)
 
