@@ -13,14 +13,13 @@ from quotesense.llm.common import read_corpus, saved, tokenizer_file
 from quotesense.llm.decontamination import drop_contaminated
 from quotesense.llm.ngram_join import drop_similar
 from quotesense.llm.piece_codec import encode_pieces
-from quotesense.llm.quality import ACCEPT, fitted_model, score_quality
+from quotesense.llm.quality import accepted, fitted_model
 from quotesense.llm.secrets import redact_secrets
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    model = fitted_model(docs, read_corpus(spark, data_dir, "labels"))
-    return score_quality(docs, model).filter(f"score >= {ACCEPT}").select(*docs.columns)
+    return accepted(docs, fitted_model(docs, read_corpus(spark, data_dir, "labels")))
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
