@@ -9,9 +9,10 @@ JOB_MODULES = [
     "quotesense.plans.prices", "quotesense.plans.index", "quotesense.plans.sentiment",
     "quotesense.plans.insights", "quotesense.plans.news_prices", "quotesense.plans.reports",
     "quotesense.plans.quality", "quotesense.plans.monitoring", "quotesense.plans.ingest",
-    "quotesense.plans.sectors", "quotesense.plans.decisions", "quotesense.plans.storage", "quotesense.plans.models", "quotesense.plans.generate",
+    "quotesense.plans.sectors", "quotesense.plans.decisions", "quotesense.plans.features",
+    "quotesense.plans.storage", "quotesense.plans.models", "quotesense.plans.generate",
     "quotesense.streaming.etl", "quotesense.streaming.live", "quotesense.streaming.stateful",
-    "quotesense.streaming.alerts", "quotesense.streaming.storage",
+    "quotesense.streaming.alerts", "quotesense.streaming.storage", "quotesense.streaming.dashboard",
 ]
 
 

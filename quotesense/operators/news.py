@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotesense.functions.stats import ratio
-from quotesense.functions.sentiment import (category_key, compose_accents,
-                                            sentiment_label, tokens)
+from quotesense.functions.sentiment import category_key, lexicon_score, sentiment_label
 from quotesense.operators.cleaning import latest_news
 
 
@@ -17,24 +16,27 @@ def label_news(news: DataFrame) -> DataFrame:
                                     sentiment_label("score").alias("label"))
 
 
+#: The lexicon becomes part of the plan, so it may not be larger than this.
+MOST_TERMS = 20_000
+
+
+def lexicon_weights(lexicon: DataFrame) -> dict[str, float]:
+    """The lexicon as a dictionary; ValueError if it has more than ``MOST_TERMS`` terms."""
+    rows = lexicon.select("term", "weight").limit(MOST_TERMS + 1).collect()
+    if len(rows) > MOST_TERMS:
+        raise ValueError(f"a lexicon may have at most {MOST_TERMS} terms")
+    return {r.term: float(r.weight) for r in rows}
+
+
 def lexicon_scores(news: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Score each row's ``text`` with the lexicon: (news_id, matched_tokens, lexicon_score).
 
     Text is composed to NFC, lower-cased and split into letter runs; each
-    occurrence found in the lexicon counts once.  Token rows join the lexicon
-    (a fixed ~60-row dimension, broadcast by the optimizer's size check) and
-    are aggregated back per item; the rows of one item sit in one task, so
-    the partial aggregate leaves one row per item before the shuffle.
+    occurrence found in the lexicon counts once.  Nothing is shuffled.
     """
-    texts = compose_accents(news.select("news_id", "text"), "text")
-    toks = texts.select("news_id", F.explode(tokens("text")).alias("term"))
-    hits = toks.join(lexicon.select("term", "weight"), "term")
-    agg = hits.groupBy("news_id").agg(F.count("*").alias("matched"),
-                                      F.avg(F.col("weight").cast("double")).alias("mean_weight"))
-    return (news.select("news_id").join(agg, "news_id", "left")
-            .select("news_id",
-                    F.coalesce(F.col("matched"), F.lit(0)).cast("int").alias("matched_tokens"),
-                    F.coalesce(F.col("mean_weight"), F.lit(0.0)).alias("lexicon_score")))
+    scored = news.select("news_id", lexicon_score(F.col("text"), lexicon_weights(lexicon)).alias("found"))
+    return scored.select("news_id", F.coalesce("found.matched", F.lit(0)).alias("matched_tokens"),
+                         F.coalesce("found.score", F.lit(0.0)).alias("lexicon_score"))
 
 
 def daily_scores(news: DataFrame) -> DataFrame:

@@ -181,4 +181,4 @@ def repackage_avro(records: DataFrame, kind: str) -> DataFrame:
     schema = schemas.CLEAN_QUOTE if kind == "quotes" else schemas.CLEAN_NEWS
     return records.select(F.col("ticker").alias("key"),
                           *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields],
-                          F.col("kafka_partition").cast("int"), F.col("kafka_offset").cast("long"))
+                          F.col("kafka_partition").cast("int"), F.col("kafka_offset").cast("long"), "kafka_ts")

@@ -7,35 +7,31 @@ from pyspark.sql import types as T
 
 from quotesense import schemas
 from quotesense.operators.cleaning import first_copies
-from quotesense.plans.reports import archive_quote_history
 from quotesense.session import work_dir
-from quotesense.sources.history import write_history
+from quotesense.sources.history import with_event_date
 from quotesense.sources.tables import Feeds
+from quotesense.sources.versions import VersionedTable
 
 HISTORY_SCHEMA = T.StructType(schemas.QUOTE_TICKS.fields + [T.StructField("trade_date", T.DateType())])
 
 
-def compact_quote_history(spark: SparkSession, path: str, target: str) -> None:
-    """Write a compacted version of the history at ``path`` to ``target``.
+def compact_quote_history(history: VersionedTable) -> None:
+    """Compact every trade date of ``history`` in its place.
 
     Copies of a quote share its ts, hence its trade date, so the reduction
     (earliest received_at, then lowest partition and offset) never crosses
-    dates.  The new version is written beside the old one, partitioned by
-    trade_date; readers switch to it once it is complete, so no date is ever
-    missing or half-written.  Compacting a compacted history changes nothing.
+    dates.  The new files replace a date's old ones once all are complete; a reader sees the one or the
+    other, never both or neither.  Compacting a compacted history changes nothing.
     """
-    history = spark.read.schema(HISTORY_SCHEMA).parquet(path)
-    compacted = first_copies(history)
-    write_history(compacted, target, "trade_date", mode="overwrite")
+    history.replace(first_copies(history.read()))
 
 
 def quote_history_compact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the quote table as date-partitioned history, compact it, and read the new version."""
-    root = work_dir(spark, "quote_history_compact")
-    archive_quote_history(Feeds(spark, data_dir).quote_ticks, f"{root}/v1")
-    compact_quote_history(spark, f"{root}/v1", f"{root}/v2")
-    return spark.read.schema(HISTORY_SCHEMA).parquet(f"{root}/v2").select(
-        "quote_id", "ticker", "ts", "price", "received_at", "kafka_partition", "kafka_offset", "trade_date")
+    """Store the quote table as date-partitioned history, compact it in place, and read it."""
+    history = VersionedTable(spark, work_dir(spark, "quote_history_compact"), HISTORY_SCHEMA, "trade_date")
+    history.replace(with_event_date(Feeds(spark, data_dir).quote_ticks, "trade_date"))
+    compact_quote_history(history)
+    return history.read()
 
 
 # Reference SQL (DuckDB) for the tests.

@@ -89,7 +89,7 @@ CLEAN_NEWS = T.StructType([
 ])
 
 # Avro schemas of the records published on the clean topics: the message key
-# (ticker), the clean record, and the position of the raw message it came from.
+# (ticker), the clean record, and the position and broker time of its raw message.
 CLEAN_QUOTE_AVRO = """{
   "type": "record", "name": "CleanQuote", "namespace": "quotesense",
   "fields": [
@@ -99,7 +99,8 @@ CLEAN_QUOTE_AVRO = """{
     {"name": "ts", "type": {"type": "long", "logicalType": "timestamp-micros"}},
     {"name": "price", "type": {"type": "bytes", "logicalType": "decimal", "precision": 18, "scale": 4}},
     {"name": "kafka_partition", "type": "int"},
-    {"name": "kafka_offset", "type": "long"}
+    {"name": "kafka_offset", "type": "long"},
+    {"name": "kafka_ts", "type": {"type": "long", "logicalType": "timestamp-micros"}}
   ]
 }"""
 
@@ -114,6 +115,7 @@ CLEAN_NEWS_AVRO = """{
     {"name": "text", "type": "string"},
     {"name": "score", "type": ["null", {"type": "bytes", "logicalType": "decimal", "precision": 5, "scale": 4}], "default": null},
     {"name": "kafka_partition", "type": "int"},
-    {"name": "kafka_offset", "type": "long"}
+    {"name": "kafka_offset", "type": "long"},
+    {"name": "kafka_ts", "type": {"type": "long", "logicalType": "timestamp-micros"}}
   ]
 }"""

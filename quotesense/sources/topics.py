@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quotesense import schemas
 from quotesense.session import use_utc
@@ -75,6 +76,20 @@ def read_file_topic(spark: SparkSession, topic: str, transport: dict) -> DataFra
             .load(f"{transport['path'].rstrip('/')}/{topic}"))
 
 
+def stream_clean_topic(spark: SparkSession, topic: str, transport: dict, kind: str,
+                       max_per_trigger: int | None = None) -> DataFrame:
+    """Stream the clean records of one feed (``quotes`` or ``news``), with position and broker time of their raw messages."""
+    clean = schemas.CLEAN_QUOTE if kind == "quotes" else schemas.CLEAN_NEWS
+    schema = T.StructType([*clean.fields, *(f for f in schemas.FEED_MESSAGES.fields if f.name.startswith("kafka_"))])
+    if _is_kafka(transport):
+        messages = read_topic(spark, topic, transport, max_per_trigger)
+        return messages.select(F.from_json(F.col("value").cast("string"), schema).alias("r")).select("r.*")
+    reader = spark.readStream.format("org.apache.spark.sql.avro.AvroFileFormat").schema(schema)
+    if max_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
+    return reader.load(f"{transport['path'].rstrip('/')}/{topic}/*").select(*schema.names)
+
+
 def publish_topic(records: DataFrame, topic: str, transport: dict, checkpoint: str, key_col: str | None,
                   value_cols, avro_schema: str | None = None, trigger: dict | None = None):
     """Start a streaming query that publishes ``records`` to ``topic``.

@@ -146,14 +146,15 @@ def test_live_index_resumes_from_checkpoint(spark, sf001):
 
 
 def test_compaction_is_idempotent(spark, sf001):
-    from quotesense.plans.reports import archive_quote_history
     from quotesense.plans.storage import HISTORY_SCHEMA, compact_quote_history
-    root = tempfile.mkdtemp(prefix="quotesense-compact-")
-    archive_quote_history(Feeds(spark, sf001).quote_ticks, f"{root}/v1")
-    compact_quote_history(spark, f"{root}/v1", f"{root}/v2")
-    compact_quote_history(spark, f"{root}/v2", f"{root}/v3")
-    v2 = spark.read.schema(HISTORY_SCHEMA).parquet(f"{root}/v2")
-    v3 = spark.read.schema(HISTORY_SCHEMA).parquet(f"{root}/v3")
+    from quotesense.sources.history import with_event_date
+    from quotesense.sources.versions import VersionedTable
+    history = VersionedTable(spark, tempfile.mkdtemp(prefix="quotesense-compact-"), HISTORY_SCHEMA, "trade_date")
+    history.replace(with_event_date(Feeds(spark, sf001).quote_ticks, "trade_date"))
+    compact_quote_history(history)
+    v2 = history.read()
+    compact_quote_history(history)
+    v3 = history.read()
     assert v2.count() == v2.select("quote_id").distinct().count()
     assert v2.exceptAll(v3).count() == 0 and v3.exceptAll(v2).count() == 0
 
