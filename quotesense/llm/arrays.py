@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 2 << 20
-#: A filter has 16 MB, whatever it holds.
-FILTER_BITS = 1 << 27
+#: A filter has 4 MB, whatever it holds.
+FILTER_BITS = 1 << 25
 FILTER_PARTS = 64
 
 

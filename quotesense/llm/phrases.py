@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from quotesense.llm.arrays import hash_filter, passes, text_chunks
+from quotesense.llm.arrays import hash_filter, passes
 from quotesense.llm.common import read_corpus, saved
 
 LONGEST = 4
@@ -33,6 +33,10 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 SALTS = 64
 
 
+#: Words are worked on in blocks of about so many bytes, to spare a task's memory.
+BLOCK_BYTES = 1 << 19
+
+
 def blocks(texts: list[bytes]) -> Iterator[tuple[list[bytes], np.ndarray]]:
     """The different words of some texts, and the word number at every place.
 
@@ -41,7 +45,7 @@ def blocks(texts: list[bytes]) -> Iterator[tuple[list[bytes], np.ndarray]]:
     data = b" . ".join(t.translate(PHRASE_BYTES) for t in texts) + b" . "
     start = 0
     while start < len(data):
-        end = data.find(BREAK, start + (2 << 20)) + 1 or len(data)
+        end = data.find(BREAK, start + BLOCK_BYTES) + 1 or len(data)
         coded = pa.array([BREAK, *data[start:end].replace(BREAK, b" . ").split()], pa.binary()).dictionary_encode()
         if len(coded) > 1:
             yield coded.dictionary.to_pylist(), coded.indices.to_numpy()[1:].astype(np.int64)
@@ -50,11 +54,16 @@ def blocks(texts: list[bytes]) -> Iterator[tuple[list[bytes], np.ndarray]]:
 
 def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes]]]:
     """The texts of a batch in chunks of one language each."""
-    langs = batch.column("lang")
-    for lang in langs.unique():
-        texts = batch.column("text").filter(pa.compute.equal(langs, lang))
-        for chunk in text_chunks(texts):
+    held: dict[str, tuple[list[bytes], list[int]]] = {}
+    for lang, text in zip(batch.column("lang"), batch.column("text")):
+        chunk, sizes = held.setdefault(lang.as_py(), ([], []))
+        chunk.append(text.as_py() or b"")
+        sizes.append(len(chunk[-1]))
+        if len(sizes) == 1000 or sum(sizes) > BLOCK_BYTES:
             yield lang.as_py(), chunk
+            del held[lang.as_py()]
+    for lang, (chunk, _) in held.items():
+        yield lang, chunk
 
 
 def may_be_frequent(hashes: np.ndarray, sieve: np.ndarray | None) -> np.ndarray:
