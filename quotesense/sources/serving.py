@@ -67,6 +67,14 @@ def read_keyed_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(PART)
 
 
+def one_row_per_key(rows: DataFrame, keys: list, latest_by: str | None = None) -> DataFrame:
+    """One row for each value of ``keys``: that with the largest ``latest_by``, or any if copies are equal."""
+    if latest_by is None:
+        return rows.dropDuplicates(keys)
+    best = F.max_by(F.struct(*rows.columns), F.struct(latest_by))
+    return rows.groupBy(*keys).agg(best.alias("_row")).select("_row.*")
+
+
 def merge_jdbc(batch: DataFrame, url: str, table: str, keys: list, columns: list,
                properties: dict | None = None, when_matched: str | None = None) -> None:
     """Upsert ``batch`` into a relational table with a staging table and MERGE.
@@ -107,14 +115,16 @@ def read_sql_table(spark: SparkSession, url: str, table: str, split_column: str
 
 
 def write_sql_table(records: DataFrame, url: str, table: str, keys: list, columns: list, checkpoint: str,
-                    properties: dict | None = None, when_matched: str | None = None, trigger: dict | None = None):
+                    properties: dict | None = None, when_matched: str | None = None, trigger: dict | None = None,
+                    latest_by: str | None = None):
     """Start a streaming query that upserts each micro-batch into a relational table.
 
     Every batch is reduced to one row per key before the MERGE, so a replayed
-    batch matches existing keys and inserts nothing new.
+    batch matches existing keys and inserts nothing new.  Where rows of a key differ,
+    name the column, such as ``version``, whose largest value decides.
     """
     def each(batch: DataFrame, batch_id: int) -> None:
-        merge_jdbc(batch.dropDuplicates(keys), url, table, keys, columns, properties, when_matched)
+        merge_jdbc(one_row_per_key(batch, keys, latest_by), url, table, keys, columns, properties, when_matched)
 
     writer = records.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     if trigger:

@@ -9,9 +9,12 @@ table), so jobs run unchanged on both.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.avro.functions import from_avro, to_avro
 
 from quotesense import schemas
 from quotesense.session import use_utc
@@ -42,23 +45,31 @@ def read_topic(spark: SparkSession, topic: str, transport: dict, max_per_trigger
     return reader.parquet(path).filter(F.col("topic") == topic)
 
 
-def kafka_records(records: DataFrame, key_col: str | None, value_cols) -> DataFrame:
-    """Key and JSON value columns as a Kafka sink expects them."""
+def kafka_records(records: DataFrame, key_col: str | None, value_cols, avro_schema: str | None = None) -> DataFrame:
+    """Key and value columns as a Kafka sink expects them: Avro by ``avro_schema``, JSON of ``value_cols`` without one.
+
+    Avro needs the spark-avro package on the session; Spark raises an error where it is missing.
+    """
     key = F.col(key_col).cast("string") if key_col else F.lit(None).cast("string")
-    return records.select(key.alias("key"), F.to_json(F.struct(*value_cols)).alias("value"))
+    if avro_schema:
+        fields = [f["name"] for f in json.loads(avro_schema)["fields"]]
+        value = to_avro(F.struct(*fields), avro_schema)
+    else:
+        value = F.to_json(F.struct(*value_cols))
+    return records.select(key.alias("key"), value.alias("value"))
 
 
 def publish_batch(records: DataFrame, topic: str, transport: dict, key_col: str | None,
                   value_cols, avro_schema: str | None, batch_id: int) -> None:
     """Publish one micro-batch of clean records to ``topic``.
 
-    Kafka: a keyed JSON value per record (the broker's sink is at-least-once,
-    so consumers deduplicate by id).  File transport: Avro files written with
+    Kafka: a keyed Avro record each, or JSON where no ``avro_schema`` is given (the broker's
+    sink is at-least-once, so consumers deduplicate by id).  File transport: Avro files written with
     the fixed Avro schema into a folder per batch, overwritten on replay, so a
     replayed batch leaves the topic unchanged.
     """
     if _is_kafka(transport):
-        out = kafka_records(records, key_col, value_cols).write.format("kafka").option("topic", topic)
+        out = kafka_records(records, key_col, value_cols, avro_schema).write.format("kafka").option("topic", topic)
         for k, v in transport.items():
             out = out.option(k, v)
         out.save()
@@ -83,7 +94,9 @@ def stream_clean_topic(spark: SparkSession, topic: str, transport: dict, kind: s
     schema = T.StructType([*clean.fields, *(f for f in schemas.FEED_MESSAGES.fields if f.name.startswith("kafka_"))])
     if _is_kafka(transport):
         messages = read_topic(spark, topic, transport, max_per_trigger)
-        return messages.select(F.from_json(F.col("value").cast("string"), schema).alias("r")).select("r.*")
+        avro_schema = schemas.CLEAN_QUOTE_AVRO if kind == "quotes" else schemas.CLEAN_NEWS_AVRO
+        return messages.select(from_avro(F.col("value"), avro_schema).alias("r")).select(
+            *(f"r.{name}" for name in schema.names))
     reader = spark.readStream.format("org.apache.spark.sql.avro.AvroFileFormat").schema(schema)
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))

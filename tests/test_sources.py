@@ -73,3 +73,25 @@ def test_publish_topic_round_trip(spark, sf001):
     back = read_file_topic(spark, "mkt.quotes.clean", out)
     assert back.count() == back.select("kafka_partition", "kafka_offset").distinct().count() > 0
     assert back.filter(F.col("key") != F.col("ticker")).count() == 0
+
+
+def test_upserts_keep_the_latest_version_of_a_batch(spark):
+    from quotesense.sources.serving import one_row_per_key
+    rows = spark.createDataFrame([(1, 2, "new"), (1, 1, "old"), (2, 1, None)], "news_id int, version int, text string")
+    assert sorted(map(tuple, one_row_per_key(rows, ["news_id"], "version").collect())) == [(1, 2, "new"), (2, 1, None)]
+    assert one_row_per_key(rows, ["news_id"], "version").columns == rows.columns
+
+
+def test_kafka_records_are_json_only_when_asked_for(spark):
+    from pyspark.errors import AnalysisException
+
+    from quotesense.sources.topics import kafka_records
+    rows = spark.createDataFrame([("A", 1)], "key string, n int")
+    assert kafka_records(rows, "key", ["n"]).first().value == '{"n":1}'
+    schema = '{"type": "record", "name": "r", "fields": [{"name": "n", "type": ["int", "null"]}]}'
+    try:
+        value = kafka_records(rows, "key", ["n"], schema).first().value
+    except AnalysisException as err:  # without the Avro package
+        assert "spark-avro" in str(err)
+    else:
+        assert value != b'{"n":1}'
