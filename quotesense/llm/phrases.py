@@ -143,7 +143,9 @@ def phrase_frequencies(docs: DataFrame, least: int) -> DataFrame:
         found = frequent_runs(texts, least, length, sieve)
         sieve = found if sieve is None else sieve | found
     names = [f"w{k + 1}" for k in range(LONGEST)]
-    rolled = window_counts(texts, sieve).rollup("lang", *names).agg(
+    # Summed up once before the roll-up, which takes every row to all its levels.
+    windows = window_counts(texts, sieve).groupBy("lang", *names).agg(F.sum("n").alias("n"))
+    rolled = windows.rollup("lang", *names).agg(
         F.sum("n").alias("f"), F.grouping_id().alias("left_out"))
     # The levels leave out no word, the last one, the last two and so on: 0, 1, 3, 7, 15.
     size = LONGEST - F.bit_count("left_out")
