@@ -100,7 +100,7 @@ CLEAN_QUOTE_AVRO = """{
     {"name": "price", "type": {"type": "bytes", "logicalType": "decimal", "precision": 18, "scale": 4}},
     {"name": "kafka_partition", "type": "int"},
     {"name": "kafka_offset", "type": "long"},
-    {"name": "kafka_ts", "type": {"type": "long", "logicalType": "timestamp-micros"}}
+    {"name": "kafka_ts", "type": ["null", {"type": "long", "logicalType": "timestamp-micros"}], "default": null}
   ]
 }"""
 
@@ -116,6 +116,6 @@ CLEAN_NEWS_AVRO = """{
     {"name": "score", "type": ["null", {"type": "bytes", "logicalType": "decimal", "precision": 5, "scale": 4}], "default": null},
     {"name": "kafka_partition", "type": "int"},
     {"name": "kafka_offset", "type": "long"},
-    {"name": "kafka_ts", "type": {"type": "long", "logicalType": "timestamp-micros"}}
+    {"name": "kafka_ts", "type": ["null", {"type": "long", "logicalType": "timestamp-micros"}], "default": null}
   ]
 }"""
