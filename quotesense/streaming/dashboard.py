@@ -99,7 +99,7 @@ def live_dashboard_end_to_end(spark: SparkSession, data_dir: str, files_per_batc
     """Validate both raw topics, publish clean records, and keep prices, news scores and index points per member and day."""
     folders = JobFolders(spark, "live_dashboard_end_to_end", folder)
     for kind in ("quotes", "news"):
-        replay_feed(spark, data_dir, kind, folders, files_per_batch)
+        replay_feed(kind, spark, data_dir, folders, files_per_batch)
     topics = {"path": folders.output}
     records = dashboard_records(stream_clean_topic(spark, QUOTE_CLEAN_TOPIC, topics, "quotes", files_per_batch),
                                 stream_clean_topic(spark, NEWS_CLEAN_TOPIC, topics, "news", files_per_batch))

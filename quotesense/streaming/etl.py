@@ -65,7 +65,7 @@ FEEDS = {
 }
 
 
-def replay_feed(spark: SparkSession, data_dir: str, kind: str, folders: JobFolders,
+def replay_feed(kind: str, spark: SparkSession, data_dir: str, folders: JobFolders,
                 files_per_batch: int | None = None, metrics: str | None = None) -> None:
     """Run the stored raw messages of one feed through its ETL; clean records go to ``folders.output``."""
     raw_topic, clean_cols, avro_schema, clean_topic = FEEDS[kind]
@@ -77,7 +77,7 @@ def replay_feed(spark: SparkSession, data_dir: str, kind: str, folders: JobFolde
 def quote_stream_etl(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Raw quote topic -> clean quote topic; returns the published records."""
     folders = JobFolders(spark, "quote_stream_etl", folder)
-    replay_feed(spark, data_dir, "quotes", folders)
+    replay_feed("quotes", spark, data_dir, folders)
     return read_file_topic(spark, QUOTE_CLEAN_TOPIC, {"path": folders.output}).select(
         "quote_id", "ticker", "ts", "price", "kafka_partition", "kafka_offset")
 
@@ -85,7 +85,7 @@ def quote_stream_etl(spark: SparkSession, data_dir: str, folder: str | None = No
 def news_stream_etl(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Raw news topic -> clean news topic; returns the published records."""
     folders = JobFolders(spark, "news_stream_etl", folder)
-    replay_feed(spark, data_dir, "news", folders)
+    replay_feed("news", spark, data_dir, folders)
     return read_file_topic(spark, NEWS_CLEAN_TOPIC, {"path": folders.output}).select(
         "news_id", "ticker", "ts", "category", "text", "score", "kafka_partition", "kafka_offset")
 
@@ -97,7 +97,7 @@ def stream_run_metrics(spark: SparkSession, data_dir: str, files_per_batch: int
     batches = None
     for kind in FEEDS:
         metrics = folders.sub(f"metrics/{kind}")
-        replay_feed(spark, data_dir, kind, folders, files_per_batch, metrics)
+        replay_feed(kind, spark, data_dir, folders, files_per_batch, metrics)
         found = read_back(spark, metrics, BATCH_METRICS)
         batches = found if batches is None else batches.unionByName(found)
     total = batches.groupBy("topic").agg(
