@@ -23,33 +23,29 @@ from quotesense.sources.tables import Feeds
 SEED = 42
 
 
-def score_features(news: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Latest editions with their text (headline and body, NFC) and lexicon features."""
+def score_texts(news: DataFrame) -> DataFrame:
+    """Latest editions with headline and body as one text (NFC), and the feed's score as ``label``."""
     latest = latest_news(news, "headline", "text", "score")
-    docs = compose_accents(
-        latest.select("news_id", F.concat_ws(" ", "headline", "text").alias("doc"),
-                      F.col("score").cast("double").alias("label")), "doc")
-    return docs.join(N.lexicon_scores(latest, lexicon), "news_id")
+    return compose_accents(latest.select("news_id", F.concat_ws(" ", "headline", "text").alias("doc"),
+                                         F.col("score").cast("double").alias("label")), "doc")
 
 
 def score_model_pipeline(features: int = 1 << 14, reg: float = 0.1) -> Pipeline:
-    """Letter-run tokens -> hashed TF-IDF, plus lexicon score and match count -> ridge regression."""
+    """Letter-run tokens -> hashed TF-IDF -> ridge regression."""
     return Pipeline(stages=[
         RegexTokenizer(inputCol="doc", outputCol="tokens", pattern=r"\p{L}+", gaps=False),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=features),
-        IDF(inputCol="tf", outputCol="tfidf"),
-        VectorAssembler(inputCols=["tfidf", "lexicon_score", "matched_tokens"], outputCol="features"),
+        IDF(inputCol="tf", outputCol="features"),
         LinearRegression(regParam=reg, elasticNetParam=0.0, maxIter=100)])
 
 
 def news_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the feed score of held-out items (news_id % 5 = 0) and of unscored items.
 
-    The model learns only from the other scored items; predictions are
+    The model learns from the words of the other scored items only; predictions are
     clipped to [-1, 1].  Training is deterministic (hashing, L-BFGS).
     """
-    f = Feeds(spark, data_dir)
-    data = score_features(f.news_items, f.lexicon)
+    data = score_texts(Feeds(spark, data_dir).news_items)
     held_out = F.col("news_id") % 5 == 0
     train = data.filter(~held_out & F.col("label").isNotNull())
     model = score_model_pipeline().fit(train)

@@ -76,6 +76,67 @@ def stream_index_points(spark: SparkSession, data_dir: str, files_per_batch: int
         "bucket_start", "points")
 
 
+def live_contributions(bars: DataFrame, companies: DataFrame, folders: JobFolders) -> None:
+    """What each member added to the index in every finished minute after the base minute.
+
+    Members that did not trade keep their last price, which is carried across batches.
+    A minute follows the base minute if every member had a price before it.
+    """
+    spark = bars.sparkSession
+    closes_dir, base_dir = folders.sub("state/closes"), folders.sub("state/base")
+    members = companies.select("ticker", F.col("shares").cast("decimal(20,0)").alias("shares"))
+    tickers = [r.ticker for r in members.select("ticker").collect()]  # the index's fixed member list
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        carried = load_snapshot(spark, closes_dir, batch_id, CLOSE_STATE)
+        known = load_snapshot(spark, base_dir, batch_id, BASE_STATE).first()
+        traded = batch.filter(F.col("ticker").isin(tickers)).select("ticker", "bucket_start", "close").persist()
+        until = Window.partitionBy("ticker").orderBy("bucket_start").rowsBetween(Window.unboundedPreceding, 0)
+        before = Window.partitionBy("ticker").orderBy("bucket_start").rowsBetween(Window.unboundedPreceding, -1)
+        minute = Window.partitionBy("bucket_start")
+        grid = (traded.select("bucket_start").distinct()
+                .withColumn("ticker", F.explode(F.array(*map(F.lit, tickers))))
+                .join(traded, ["ticker", "bucket_start"], "left")
+                .join(carried.select("ticker", F.col("close").alias("held")), "ticker", "left")
+                .join(members, "ticker")
+                .withColumns({"price": F.coalesce(F.last("close", True).over(until), "held"),
+                              "previous": F.coalesce(F.last("close", True).over(before), "held")})
+                .persist())
+        base = known.base_cap if known is not None else None
+        if base is None:
+            first = (grid.groupBy("bucket_start")
+                     .agg(F.sum(F.col("shares") * F.col("price")).alias("cap"), F.count("price").alias("priced"))
+                     .filter(F.col("priced") == len(tickers)).orderBy("bucket_start").first())
+            base = first.cap if first is not None else None
+        moved = F.col("shares") * (F.col("price") - F.col("previous"))
+        total = F.sum("moved").over(minute).cast("double")
+        rows = (grid.withColumns({"moved": moved, "ready": F.count("previous").over(minute)})
+                .withColumn("total", total).filter(F.col("ready") == len(tickers)))
+        points = F.lit(1000.0) * F.col("moved").cast("double") / F.lit(float(base) if base is not None else None).cast("double")
+        share = F.when(F.col("total") != 0, F.col("moved").cast("double") / F.col("total"))
+        write_batch_output(rows.select("ticker", "bucket_start", "price", points.alias("points_change"),
+                                       share.alias("share_of_move")), folders.output, batch_id)
+        last = carried.unionByName(traded).groupBy("ticker").agg(
+            F.max("bucket_start").alias("bucket_start"), F.max_by("close", "bucket_start").alias("close"))
+        save_snapshot(last, closes_dir, batch_id)
+        save_snapshot(spark.createDataFrame([] if base is None else [(Decimal(base),)], BASE_STATE), base_dir, batch_id)
+        grid.unpersist()
+        traded.unpersist()
+
+    if tickers:
+        run_until_consumed(bars.writeStream.foreachBatch(each), folders.checkpoint)
+
+
+def stream_index_contribution(spark: SparkSession, data_dir: str, files_per_batch: int | None = None,
+                              folder: str | None = None) -> DataFrame:
+    """Each minute's move of the live index by the member companies that caused it."""
+    folders = JobFolders(spark, "stream_index_contribution", folder)
+    bars = minute_bars(quotes_by_minute(stream_table(spark, data_dir, "quote_ticks", files_per_batch)))
+    live_contributions(bars, Feeds(spark, data_dir).companies, folders)
+    return read_back(spark, folders.output, "ticker string, bucket_start timestamp, price decimal(18,4), "
+                                            "points_change double, share_of_move double, batch long").drop("batch")
+
+
 def spike_alerts(bars: DataFrame, folders: JobFolders, threshold: float = 0.05) -> None:
     """Alert when a minute close moves more than ``threshold`` against the ticker's
     previous minute bar of the same UTC date; each ticker's last bar is carried."""

@@ -104,6 +104,27 @@ def stream_sentiment_windows(spark: SparkSession, data_dir: str, files_per_batch
     return _to_parquet(out, JobFolders(spark, "stream_sentiment_windows", folder))
 
 
+def news_sessions(news: DataFrame, pause_minutes: int = 30) -> DataFrame:
+    """Runs of one ticker's news in which neighbours are at most ``pause_minutes`` apart.
+
+    News without a ticker forms sessions of its own.  A session is emitted once, when no
+    on-time item can extend it.
+    """
+    # A session window ends before its gap is over, so a microsecond lets items exactly a pause apart meet.
+    session = F.session_window("ts", f"{int(pause_minutes)} minutes 1 microsecond")
+    return (news.groupBy("ticker", session)
+            .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count("*").alias("items"),
+                 F.avg(F.col("score").cast("double")).alias("mean_score"))
+            .select("ticker", "session_start", "session_end", "items", "mean_score"))
+
+
+def stream_news_sessions(spark: SparkSession, data_dir: str, files_per_batch: int | None = None,
+                         folder: str | None = None) -> DataFrame:
+    """How long and how strongly each company's stories keep going, from the live news stream."""
+    news = live_news(stream_table(spark, data_dir, "news_items", files_per_batch))
+    return _to_parquet(news_sessions(news), JobFolders(spark, "stream_news_sessions", folder))
+
+
 def related_quotes(news: DataFrame, quotes: DataFrame, horizon_minutes: int = 5) -> DataFrame:
     """Each live news item about a company with the quotes in the following minutes.
 
