@@ -30,6 +30,9 @@ BREAK = b"."
 PHRASE_BYTES = bytes(c + 32 if 65 <= c <= 90 else BREAK[0] if chr(c) in ".,;:!?" or 10 <= c <= 13 else c
                      for c in range(256))
 MIX = np.uint64(0x9E3779B97F4A7C15)
+#: The sieve counts by so much of a hash: fewer bytes to shuffle, and few collisions below 10^11 different runs.
+#: A collision can only let a rare run pass.
+COUNTED_BITS = np.uint64((1 << 40) - 1)
 SALTS = 64
 
 
@@ -100,10 +103,9 @@ def frequent_runs(texts: DataFrame, least: int, size: int, sieve: np.ndarray | N
             for lang, chunk in _by_language(batch):
                 for words, places in blocks(chunk):
                     found = run_hashes(lang, words, places, sieve, size)
-                    runs, n = np.unique(np.concatenate([found[0], found[-1]] if sieve is None else found[-1:]),
-                                        return_counts=True)
-                    real = runs > 0
-                    yield pa.RecordBatch.from_arrays([pa.array(runs[real].view(np.int64)), pa.array(n[real])], ["run", "n"])
+                    runs = np.concatenate([found[0], found[-1]] if sieve is None else found[-1:])
+                    runs, n = np.unique(runs[runs > 0] & COUNTED_BITS, return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(n)], ["run", "n"])
 
     counted = texts.mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
     return hash_filter(counted.filter(F.col("n") >= least).select(F.col("run").alias("hash")))
