@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotesense.functions.stats import change_ratio
 from quotesense.functions.sentiment import category_key, compose_accents, sentiment_label, tokens
 from quotesense.operators.asof import asof_quotes
-from quotesense.operators.cleaning import latest_news, priced_quotes
+from quotesense.operators.cleaning import latest_news
 from quotesense.sources.tables import Feeds, stored_once
 
 HORIZON_MINUTES = 60
@@ -26,7 +26,7 @@ def price_at_news_of(news: DataFrame, quotes: DataFrame) -> DataFrame:
 def price_at_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every news item, the company's last traded price at or before publication."""
     f = Feeds(spark, data_dir)
-    return price_at_news_of(f.news_items, priced_quotes(f.quote_ticks))
+    return price_at_news_of(f.news_items, f.quote_ticks)
 
 
 def impact_of(news: DataFrame, quotes: DataFrame, horizon_minutes: int = HORIZON_MINUTES) -> DataFrame:
@@ -57,13 +57,13 @@ def impact_of(news: DataFrame, quotes: DataFrame, horizon_minutes: int = HORIZON
 def news_price_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price move of the company in the hour after each news item."""
     f = Feeds(spark, data_dir)
-    return impact_of(f.news_items, priced_quotes(f.quote_ticks))
+    return impact_of(f.news_items, f.quote_ticks)
 
 
 def category_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean one-hour reaction by news category and sentiment label."""
     f = Feeds(spark, data_dir)
-    impact = impact_of(f.news_items, priced_quotes(f.quote_ticks))
+    impact = impact_of(f.news_items, f.quote_ticks)
     labels = latest_news(f.news_items, "category", "score").select(
         "news_id", category_key("category").alias("category"), sentiment_label("score").alias("label"))
     j = impact.join(labels, "news_id").filter(F.col("impact").isNotNull() & F.col("label").isNotNull())
@@ -75,7 +75,7 @@ def category_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_price_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean price reaction to news with and without each word, beside the word's lexicon weight."""
     f = Feeds(spark, data_dir)
-    impacts = stored_once(impact_of(f.news_items, priced_quotes(f.quote_ticks))
+    impacts = stored_once(impact_of(f.news_items, f.quote_ticks)
                           .filter(F.col("impact").isNotNull()).select("news_id", "impact"), "term_price_impact")
     texts = compose_accents(latest_news(f.news_items, "text").join(impacts, "news_id"), "text")
     terms = (texts.select("impact", F.explode(F.array_distinct(tokens("text"))).alias("term"))
