@@ -23,22 +23,31 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(ascii_lower(text), F.lit("")), SEPARATORS, -1), lambda w: w != "")
 
 
-def _windows(tokens: Column, length: int, keep=None) -> Column:
-    """(at, length, key) of the windows of ``length`` words; ``keep`` filters their keys."""
+def _windows(tokens: Column, length: int) -> Column:
+    """(at, length, key) of the windows of ``length`` words."""
 
     def of(hashes: Column) -> Column:
-        def key(i: Column) -> Column:
-            return F.xxhash64(*(F.get(hashes, i + k) for k in range(length)))
-
         at = F.when(F.size(hashes) >= length, F.sequence(F.lit(0), F.size(hashes) - length)) \
             .otherwise(F.array().cast("array<int>"))
-        if keep is not None:
-            at = F.filter(at, lambda i: keep(key(i)))
-        return F.transform(at, lambda i: F.struct(i.alias("at"), F.lit(length).alias("length"), key(i).alias("key")))
+        return F.transform(at, lambda i: F.struct(
+            i.alias("at"), F.lit(length).alias("length"),
+            F.xxhash64(*(F.get(hashes, i + k) for k in range(length))).alias("key")))
 
     return bound_once(F.transform(tokens, lambda w: F.xxhash64(w)), of)
 
 
+def _known_windows(tokens: str, length: int, keys: list[int]) -> Column:
+    """(at, length) of the windows of ``length`` words in column ``tokens`` whose hash is one of ``keys``.
+
+    Written as SQL text: a long list of keys is parsed in one go, where a Column for each would take seconds.
+    """
+    key = ", ".join(f"get(hashes, i + {k})" for k in range(length))
+    at = f"IF(size(hashes) >= {length}, sequence(0, size(hashes) - {length}), CAST(array() AS array<int>))"
+    found = f"filter({at}, i -> xxhash64({key}) IN ({', '.join(f'{k}L' for k in keys)}))"
+    return F.expr(f"transform(array(transform(`{tokens}`, w -> xxhash64(w))), hashes -> "
+                  f"transform({found}, i -> named_struct('at', i, 'length', {length})))[0]")
+
+
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Distinct (item_id, length, key, passage); an item with fewer words than ``window`` is one window."""
     items = benchmark.select("item_id", words(F.col("text")).alias("words")).filter(F.size("words") > 0)
@@ -75,11 +84,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     empty = F.array().cast("array<struct<at:int,length:int,passage:string>>")
     n_words = F.size(tokenized).cast("long").alias("n_words")
     if len(rows) <= max_windows:
-        found = [passages(_windows(F.col(tokenized), n, lambda key, n=n: key.isin([r.key for r in rows if r.length == n])))
-                 for n in lengths]
-        texts = [r.passage for r in rows]
-        exact = F.filter(F.concat(empty, *found), lambda p: p["passage"].isin(texts)) if rows else empty
-        return tokens.select(*kept, n_words, exact.alias("passages"))
+        found = free_name(docs, "found")
+        hits = [passages(_known_windows(tokenized, n, [r.key for r in rows if r.length == n])) for n in lengths]
+        # Words hold no quotes or backslashes, so passages can stand in SQL text.
+        texts = ", ".join(f"'{r.passage}'" for r in rows)
+        exact = F.expr(f"filter(`{found}`, p -> p.passage IN ({texts}))") if rows else empty
+        return tokens.select(*kept, n_words, F.concat(empty, *hits).alias(found)) \
+            .select(*kept, "n_words", exact.alias("passages"))
 
     lengths = [r.length for r in known.select("length").distinct().collect()]
     # Written once, so that both reads give a row the same number.
