@@ -2,7 +2,8 @@
 
 The tree generalises path segments that vary (numbers, hashes, and segments with too
 many siblings) to ``*``, but never those that a rule for the host names.  Urls that
-a fixed rule blocks serve as labels; all others count as not blocked.  A branch
+a fixed rule blocks serve as labels, as do pages that the caller has marked as bad; all
+others count as not blocked.  A branch
 whose share of blocked urls is close to that of its siblings is merged with them.
 A template is rejected if its smoothed share of blocked urls is high enough.
 """
@@ -99,11 +100,11 @@ def add_raw(urls: DataFrame, rules: tuple[HostRule, ...] = RULES) -> DataFrame:
 def template_tree(urls: DataFrame, levels: int = DEPTH) -> DataFrame:
     """Per (``host``, ``raw``): the ``template`` it generalises to and the template's ``purity``.
 
-    ``urls`` has ``host``, ``named``, ``raw`` and ``ruled``.  ``purity`` is the share of
-    urls that rules block among all of the template, smoothed towards one half.
+    ``urls`` has ``host``, ``named``, ``raw`` and ``bad``.  ``purity`` is the share of
+    bad urls among all of the template, smoothed towards one half.
     """
     leaves = saved(urls.groupBy("host", "raw").agg(
-        F.max("named").alias("named"), F.count("*").alias("urls"), F.count_if(F.col("ruled") == "block").alias("blocked"))
+        F.max("named").alias("named"), F.count("*").alias("urls"), F.count_if("bad").alias("blocked"))
         .withColumn("template", F.col("raw")), "url-paths")
     for depth in range(1, levels + 1):
         # Siblings below one parent; where there are too many, the segment is a variable.
@@ -129,14 +130,17 @@ def template_tree(urls: DataFrame, levels: int = DEPTH) -> DataFrame:
     return leaves.join(purity, ["host", "template"]).select("host", "raw", "template", "purity")
 
 
-def judge_urls(pages: DataFrame, rules: tuple[HostRule, ...] = RULES) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: tuple[HostRule, ...] = RULES, label: str | None = None) -> DataFrame:
     """Per page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` (allow or block) and ``template``.
 
     The longest fitting rule decides.  Other urls are blocked if their template's
-    share of blocked urls reaches ``BLOCK_FROM``.  Urls without a host belong to one template
+    share of bad urls reaches ``BLOCK_FROM``.  Bad are urls that a rule blocks and, of those without a
+    rule, the ones marked true in the boolean column ``label``.  Urls without a host belong to one template
     of their own.  Repeated rows are judged each; other columns are ignored.
     """
-    urls = add_raw(apply_rules(split_url(pages.select("page_id", "url")), rules), rules)
+    marked = F.col(label) if label else F.lit(False)
+    urls = add_raw(apply_rules(split_url(pages.select("page_id", "url", marked.alias("marked"))), rules), rules)
+    urls = urls.withColumn("bad", F.coalesce(F.col("ruled") == "block", "marked", F.lit(False)))
     joined = urls.join(template_tree(urls, tree_depth(rules)), ["host", "raw"], "left")
     learnt = F.when(F.col("purity") >= BLOCK_FROM, "block").otherwise("allow")
     return joined.select("page_id", "host", "path", "rule", F.coalesce("ruled", learnt).alias("verdict"),

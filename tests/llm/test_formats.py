@@ -123,3 +123,16 @@ def test_templates_reach_below_the_deepest_rule(spark):
                                    for i in range(20)], PAGES)
     found = judge_urls(pages, (HostRule("deep.test", "/a/b/c/d/bad/", "block"),))
     assert [r.page_id for r in found.filter("verdict = 'allow'").collect()] == [0]
+
+
+def test_marked_pages_block_their_template(spark):
+    # Made-up pages: a shop's spam folder, of which most pages are marked, beside a clean one with a single mark.
+    rows = [(i, f"http://shop.test/win/{i}", None if i % 6 == 0 else True) for i in range(60)]
+    rows += [(100 + i, f"http://shop.test/help/{i}", i == 0) for i in range(60)]
+    rows += [(200, "http://other.test/win/1", None), (201, None, True), (202, None, None), (203, None, None)]
+    # A rule that allows a page outweighs its mark.
+    rows += [(300 + i, f"http://good.com/win/{i}", True) for i in range(30)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, spam boolean")
+    blocked = {r.page_id for r in judge_urls(pages, label="spam").filter("verdict = 'block'").collect()}
+    assert blocked == set(range(60))
+    assert judge_urls(pages).filter("verdict = 'block'").count() == 0
