@@ -63,7 +63,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         sc.setCheckpointDir(configured)
         root = sc.getCheckpointDir()
     if not root:
-        if not sc.master.startswith("local"):
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder")
         root = tempfile.mkdtemp(prefix="quotesense-")
         sc.setCheckpointDir(root)

@@ -1,6 +1,7 @@
-"""As-of lookups and live moves where one ticker has nine tenths of all quotes (rows made up for the tests)."""
+"""As-of lookups, percentiles and live moves where one ticker has nine tenths of all quotes (rows made up for the tests)."""
 
 import datetime as dt
+import math
 import os
 import random
 from decimal import Decimal
@@ -10,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from quotesense.operators.asof import asof_quotes
+from quotesense.operators.quantiles import exact_nearest_rank
 from quotesense.streaming import stateful
 
 START = dt.datetime(2024, 1, 2, 9, tzinfo=dt.timezone.utc)
@@ -55,6 +57,19 @@ def test_lookups_without_quotes_or_probes(spark):
     assert asof_quotes(one, no_quotes).count() == asof_quotes(no_probes, no_quotes).count() == 0
 
 
+@pytest.mark.parametrize("q", [0.01, 0.5, 0.9, 0.99])
+def test_percentiles_of_tied_values(spark, q):
+    rng = random.Random(5)
+    rows = [("AAA" if rng.random() < 0.9 else "BBB", 7 if rng.random() < 0.9 else rng.randrange(50)) for _ in range(2000)]
+    rows.append(("CCC", 1))
+    found = exact_nearest_rank(spark.createDataFrame(rows + [("DDD", None)], "ticker string, delay int"), ["ticker"], "delay", q, "p")
+    want = {}
+    for ticker in ("AAA", "BBB", "CCC"):
+        values = sorted(v for t, v in rows if t == ticker)
+        want[ticker] = values[max(0, math.ceil(q * len(values)) - 1)]
+    assert [tuple(r) for r in found.orderBy("ticker").collect()] == sorted(want.items())
+
+
 @pytest.mark.parametrize("files", [1, 4])
 def test_live_moves_equal_brute_force(spark, tmp_path, files):
     rng = random.Random(3)
