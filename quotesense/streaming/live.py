@@ -9,19 +9,14 @@ quote or a news edition are dropped within the watermark before counting.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotesense.functions.stats import change_ratio
 from quotesense.operators import validation as V
-from quotesense.streaming.runtime import (LATENESS, LATENESS_SECONDS, ROW_LATENESS, JobFolders, read_back,
-                                          run_until_consumed, stream_table)
-
-
-def on_time(df: DataFrame, event: str = "ts", arrival: str = "received_at") -> DataFrame:
-    """Rows received at most the allowed lateness after their event time."""
-    late = F.unix_micros(arrival) - F.unix_micros(event)
-    return df.filter(late <= LATENESS_SECONDS * 1_000_000)
+from quotesense.streaming.runtime import LATENESS, ROW_LATENESS, JobFolders, read_back, run_until_consumed, stream_table
+from quotesense.streaming.settling import LATENESS_MICROS, on_time
+from quotesense.streaming.snapshots import load_snapshot, save_snapshot, write_batch_output
 
 
 def live_quotes(quotes: DataFrame) -> DataFrame:
@@ -66,7 +61,7 @@ def _event_time(rows: DataFrame):
 
 
 def minute_bars(quotes: DataFrame) -> DataFrame:
-    """Finished one-minute OHLC bars from a stream of live quotes (append mode)."""
+    """One-minute OHLC bars from live quotes; of a stream the finished ones (append mode)."""
     order = F.struct("ts", "quote_id")
     return (quotes.groupBy("ticker", F.window(_event_time(quotes), "1 minute"))
             .agg(F.min_by("price", order).alias("open"), F.max("price").alias("high"),
@@ -126,38 +121,109 @@ def stream_news_sessions(spark: SparkSession, data_dir: str, files_per_batch: in
 
 
 def related_quotes(news: DataFrame, quotes: DataFrame, horizon_minutes: int = 5) -> DataFrame:
-    """Each live news item about a company with the quotes in the following minutes.
+    """Each news item about a company with the quotes in the following minutes.
 
-    A stream-stream left outer join on ticker and a time range, both sides
-    watermarked, so join state is dropped once the horizon has passed; the
-    per-item aggregate is then emitted once, when final.  Time bins as long as
-    the horizon are part of the join key, so an item meets the quotes of two
-    bins and not all that are held for its ticker.
+    No item is paired with single quotes, as busy minutes have many of both.  The minutes that lie
+    whole within an item's horizon are counted once for all items.  In the minute it
+    begins in and the one it ends in, quotes and items are put in order and counted along.
     """
-    def bin_of(ts: str):
-        return F.floor(F.unix_seconds(ts) / (60 * int(horizon_minutes)))
-
-    n = news.filter(F.col("ticker").isNotNull()).select("news_id", "version", "ticker", "ts",
-                                                        F.explode(F.array(bin_of("ts"), bin_of("ts") + 1)).alias("bin"))
-    q = quotes.select(F.col("ticker").alias("q_ticker"), F.col("ts").alias("q_ts"), "quote_id", "price",
-                      bin_of("ts").alias("q_bin"))
-    cond = F.expr(f"q_ticker = ticker AND q_bin = bin AND q_ts > ts AND q_ts <= ts + INTERVAL {int(horizon_minutes)} MINUTES")
-    pairs = n.join(q, cond, "leftOuter")
-    order = F.struct("q_ts", "quote_id")
-    agg = pairs.groupBy("news_id", "version", "ticker", "ts").agg(
-        F.count("quote_id").alias("quotes_after"),
-        F.min_by("price", order).alias("first_price"),
-        F.max_by("price", order).alias("last_price"))
-    move = change_ratio(F.col("last_price"), F.col("first_price"))
-    return agg.select("news_id", "version", "ticker", "quotes_after", "first_price", "last_price", move.alias("move"))
+    minutes = int(horizon_minutes)
+
+    def minute(ts: str):
+        return F.floor(F.unix_seconds(ts) / 60)
+
+    ticks = quotes.select("ticker", minute("ts").alias("minute"), F.col("ts").alias("at"),
+                          F.struct("ts", "quote_id", "price").alias("quote"))
+    items = news.filter(F.col("ticker").isNotNull()).select(
+        "ticker", F.struct("news_id", "version", "ts").alias("item"), "ts", minute("ts").alias("begin"))
+    begins = items.select("ticker", "item", F.col("begin").alias("minute"), F.col("ts").alias("at"), F.lit(True).alias("begins"))
+    ends = items.select("ticker", "item", (F.col("begin") + minutes).alias("minute"),
+                        (F.col("ts") + F.expr(f"INTERVAL {minutes} MINUTES")).alias("at"), F.lit(False).alias("begins"))
+    within = (items.select("ticker", "item", "begin", F.explode(F.sequence("begin", F.col("begin") + minutes)).alias("minute"))
+              .filter((F.col("minute") > F.col("begin")) & (F.col("minute") < F.col("begin") + minutes)).drop("begin"))
+
+    # A quote at the very time of an item is before it, and one at the end of its horizon still counts.
+    same_minute, is_item = Window.partitionBy("ticker", "minute"), F.col("item").isNotNull()
+    up = same_minute.orderBy("at", is_item, "quote.quote_id").rowsBetween(Window.unboundedPreceding, 0)
+    down = (same_minute.orderBy(F.desc("at"), is_item.desc(), F.desc("quote.quote_id"))
+            .rowsBetween(Window.unboundedPreceding, 0))
+
+    def passed(order, first: str, last: str):
+        return F.struct(F.count("quote").over(order).alias("quotes"), F.first("quote", True).over(order).alias(first),
+                        F.last("quote", True).over(order).alias(last))
+
+    rows = ticks.unionByName(begins.unionByName(ends), allowMissingColumns=True)
+    edges = (rows.withColumns({"until": passed(up, "first", "last"), "after": passed(down, "last", "first")})
+             .filter(is_item)
+             .select("ticker", "item", *[F.when(F.col("begins"), F.col(f"after.{c}")).otherwise(F.col(f"until.{c}")).alias(c)
+                                         for c in ("quotes", "first", "last")]))
+    whole = ticks.groupBy("ticker", "minute").agg(
+        F.count("*").alias("quotes"), F.min("quote").alias("first"), F.max("quote").alias("last"))
+    found = edges.unionByName(within.join(whole, ["ticker", "minute"]).drop("minute")).groupBy("ticker", "item").agg(
+        F.sum("quotes").alias("quotes_after"), F.min("first").alias("first"), F.max("last").alias("last"))
+    first, last = F.col("first.price"), F.col("last.price")
+    return found.select("item.news_id", "item.version", "ticker", "quotes_after", first.alias("first_price"),
+                        last.alias("last_price"), change_ratio(last, first).alias("move"))
+
+
+RELATED_NEWS = ("news_id bigint, version int, ticker string, quotes_after bigint, first_price decimal(18,4), "
+                "last_price decimal(18,4), move double, batch long")
+HELD_EVENT = ("news_id bigint, version int, quote_id bigint, ticker string, ts timestamp, price decimal(18,4), "
+              "sent boolean")
+
+
+def follow_news(news: DataFrame, quotes: DataFrame, folders: JobFolders, horizon_minutes: int = 5) -> None:
+    """Write the ``related_quotes`` of every on-time news edition once, when its horizon is over.
+
+    Quotes are kept for the next micro-batch while an item may still need them, and items
+    already written while copies of them may come.  Both go by the slower of the two streams.
+    """
+    spark = news.sparkSession
+    state_dir, limit_dir = folders.sub("state/held"), folders.sub("state/settled")
+    horizon = int(horizon_minutes) * 60_000_000
+    at, is_news = F.unix_micros("ts"), F.col("news_id").isNotNull()
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        known = load_snapshot(spark, limit_dir, batch_id, "until long").first()
+        fresh = batch if known is None else batch.filter(at >= known.until)
+        rows = load_snapshot(spark, state_dir, batch_id, HELD_EVENT).unionByName(fresh)
+        newest = rows.agg(F.max(F.when(is_news, at)).alias("news"), F.max(F.when(~is_news, at)).alias("quote")).first()
+        until = known.until if known is not None else None
+        if newest.news is not None and newest.quote is not None:
+            until = min(newest.news, newest.quote) - LATENESS_MICROS
+        over = F.lit(False) if newest.quote is None else at + horizon < newest.quote - LATENESS_MICROS
+        items = (rows.filter(is_news).groupBy("news_id", "version")
+                 .agg(F.min(F.struct("ts", "ticker")).alias("r"), F.max("sent").alias("sent"))
+                 .select("news_id", "version", "r.ticker", "r.ts", "sent").withColumn("over", over).persist())
+        ticks = (rows.filter(~is_news & F.col("ticker").isNotNull()).groupBy("quote_id", "ticker", "ts")
+                 .agg(F.min("price").alias("price")))
+        write_batch_output(related_quotes(items.filter("over AND NOT sent"), ticks, horizon_minutes), folders.output, batch_id)
+        kept = F.lit(True) if until is None else at >= until
+        held = items.filter(~F.col("over") | kept).withColumn("sent", F.col("sent") | F.col("over")).drop("over")
+        needed = F.lit(True) if until is None else at > until - horizon
+        save_snapshot(rows.filter(~is_news & needed).unionByName(held, allowMissingColumns=True), state_dir, batch_id)
+        save_snapshot(spark.createDataFrame([] if until is None else [(until,)], "until long").coalesce(1),
+                      limit_dir, batch_id)
+        items.unpersist()
+
+    def null(kind: str):
+        return F.lit(None).cast(kind)
+
+    events = on_time(news).select("news_id", "version", null("bigint").alias("quote_id"), "ticker", "ts",
+                                  null("decimal(18,4)").alias("price"), F.lit(False).alias("sent")).unionByName(
+        on_time(quotes).filter(F.col("price").isNotNull()).select(
+            null("bigint").alias("news_id"), null("int").alias("version"), "quote_id", "ticker", "ts", "price",
+            F.lit(False).alias("sent")))
+    run_until_consumed(events.writeStream.foreachBatch(step), folders.checkpoint)
 
 
 def stream_related_news(spark: SparkSession, data_dir: str, files_per_batch: int | None = None,
                         folder: str | None = None) -> DataFrame:
     """Each live news item with the company's price reaction in the next five minutes."""
-    news = live_news(stream_table(spark, data_dir, "news_items", files_per_batch))
-    quotes = live_quotes(stream_table(spark, data_dir, "quote_ticks", files_per_batch))
-    return _to_parquet(related_quotes(news, quotes), JobFolders(spark, "stream_related_news", folder))
+    folders = JobFolders(spark, "stream_related_news", folder)
+    follow_news(stream_table(spark, data_dir, "news_items", files_per_batch),
+                stream_table(spark, data_dir, "quote_ticks", files_per_batch), folders)
+    return read_back(spark, folders.output, RELATED_NEWS).drop("batch")
 
 
 def reject_counts(messages: DataFrame) -> DataFrame:
