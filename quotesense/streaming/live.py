@@ -9,13 +9,15 @@ quote or a news edition are dropped within the watermark before counting.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotesense.functions.stats import change_ratio
 from quotesense.operators import validation as V
 from quotesense.streaming.runtime import LATENESS, ROW_LATENESS, JobFolders, read_back, run_until_consumed, stream_table
-from quotesense.streaming.settling import LATENESS_MICROS, on_time
+from quotesense.streaming.settling import LATENESS_MICROS, each_settled, on_time
 from quotesense.streaming.snapshots import load_snapshot, save_snapshot, write_batch_output
 
 
@@ -48,6 +50,21 @@ def quotes_by_minute(quotes: DataFrame) -> DataFrame:
             .agg(F.min("ts").alias("ts"), F.min("price").alias("price")))
 
 
+def each_finished_minute(quotes: DataFrame, folders: JobFolders, each: Callable[[DataFrame, int], None]) -> None:
+    """Call ``each(bars, batch_id)`` with the one-minute bars that a micro-batch of a quote stream finishes.
+
+    Copies of a quote share their ts, so they meet in one minute and count once.
+    """
+    def step(settled: DataFrame, batch_id: int) -> None:
+        once = (settled.groupBy("quote_id", "ticker", F.date_trunc("minute", "ts").alias("minute"))
+                .agg(F.min("ts").alias("ts"), F.min("price").alias("price")))
+        bars = minute_bars(once).persist()
+        each(bars, batch_id)
+        bars.unpersist()
+
+    each_settled(quotes, folders, step)
+
+
 def news_by_quarter(news: DataFrame) -> DataFrame:
     """On-time news editions once each, with their quarter of an hour as ``window``."""
     return (on_time(news).withWatermark("ts", LATENESS)
@@ -60,6 +77,10 @@ def _event_time(rows: DataFrame):
     return F.window_time("window") if "window" in rows.columns else F.col("ts")
 
 
+MINUTE_BAR = ("ticker string, bucket_start timestamp, open decimal(18,4), high decimal(18,4), low decimal(18,4), "
+              "close decimal(18,4), ticks bigint, batch long")
+
+
 def minute_bars(quotes: DataFrame) -> DataFrame:
     """One-minute OHLC bars from live quotes; of a stream the finished ones (append mode)."""
     order = F.struct("ts", "quote_id")
@@ -80,8 +101,10 @@ def _to_parquet(df: DataFrame, folders: JobFolders, mode: str = "append") -> Dat
 def stream_price_bars(spark: SparkSession, data_dir: str, files_per_batch: int | None = None,
                       folder: str | None = None) -> DataFrame:
     """Finished one-minute bars per company from the live quote stream."""
-    bars = minute_bars(quotes_by_minute(stream_table(spark, data_dir, "quote_ticks", files_per_batch)))
-    return _to_parquet(bars, JobFolders(spark, "stream_price_bars", folder))
+    folders = JobFolders(spark, "stream_price_bars", folder)
+    each_finished_minute(stream_table(spark, data_dir, "quote_ticks", files_per_batch), folders,
+                         lambda bars, batch_id: write_batch_output(bars, folders.output, batch_id))
+    return read_back(spark, folders.output, MINUTE_BAR).drop("batch")
 
 
 def sentiment_windows(news: DataFrame, length: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
