@@ -16,7 +16,7 @@ from quotesense.functions.stats import change_ratio
 from quotesense.functions.sentiment import sentiment_label
 from quotesense.operators.index import index_series
 from quotesense.sources.tables import Feeds
-from quotesense.streaming.live import minute_bars, quotes_by_minute
+from quotesense.streaming.live import each_finished_minute, minute_bars, quotes_by_minute
 from quotesense.streaming.runtime import JobFolders, read_back, run_until_consumed, stream_table
 from quotesense.streaming.snapshots import load_snapshot, save_snapshot, write_batch_output
 
@@ -76,13 +76,13 @@ def stream_index_points(spark: SparkSession, data_dir: str, files_per_batch: int
         "bucket_start", "points")
 
 
-def live_contributions(bars: DataFrame, companies: DataFrame, folders: JobFolders) -> None:
+def live_contributions(quotes: DataFrame, companies: DataFrame, folders: JobFolders) -> None:
     """What each member added to the index in every finished minute after the base minute.
 
     Members that did not trade keep their last price, which is carried across batches.
     A minute follows the base minute if every member had a price before it.
     """
-    spark = bars.sparkSession
+    spark = quotes.sparkSession
     closes_dir, base_dir = folders.sub("state/closes"), folders.sub("state/base")
     members = companies.select("ticker", F.col("shares").cast("decimal(20,0)").alias("shares"))
     tickers = [r.ticker for r in members.select("ticker").collect()]  # the index's fixed member list
@@ -124,15 +124,14 @@ def live_contributions(bars: DataFrame, companies: DataFrame, folders: JobFolder
         traded.unpersist()
 
     if tickers:
-        run_until_consumed(bars.writeStream.foreachBatch(each), folders.checkpoint)
+        each_finished_minute(quotes, folders, each)
 
 
 def stream_index_contribution(spark: SparkSession, data_dir: str, files_per_batch: int | None = None,
                               folder: str | None = None) -> DataFrame:
     """Each minute's move of the live index by the member companies that caused it."""
     folders = JobFolders(spark, "stream_index_contribution", folder)
-    bars = minute_bars(quotes_by_minute(stream_table(spark, data_dir, "quote_ticks", files_per_batch)))
-    live_contributions(bars, Feeds(spark, data_dir).companies, folders)
+    live_contributions(stream_table(spark, data_dir, "quote_ticks", files_per_batch), Feeds(spark, data_dir).companies, folders)
     return read_back(spark, folders.output, "ticker string, bucket_start timestamp, price decimal(18,4), "
                                             "points_change double, share_of_move double, batch long").drop("batch")
 
