@@ -7,6 +7,7 @@ ticker's last bar) kept in per-batch snapshots (``streaming.snapshots``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,15 +26,15 @@ BASE_STATE = "base_cap decimal(38,4)"
 _EPOCH = "1970-01-01 00:00:00"
 
 
-def live_index(bars: DataFrame, companies: DataFrame, folders: JobFolders) -> None:
-    """Index points per finished minute, members' last closes carried across batches.
+def index_step(companies: DataFrame, folders: JobFolders) -> Callable[[DataFrame, int], None]:
+    """What writes a batch's index points from its finished bars, members' last closes carried across batches.
 
     A batch's member bars are preceded by the carried closes (placed at the
     epoch so they sort first); the index series is rebuilt for the batch's
     minutes.  The base capitalisation is a single value: once the first
     complete minute has fixed it, it is read back from the snapshot.
     """
-    spark = bars.sparkSession
+    spark = companies.sparkSession
     closes_dir, base_dir = folders.sub("state/closes"), folders.sub("state/base")
     epoch = F.lit(_EPOCH).cast("timestamp")
 
@@ -63,15 +64,20 @@ def live_index(bars: DataFrame, companies: DataFrame, folders: JobFolders) -> No
                       base_dir, batch_id)
         series.unpersist()
 
-    run_until_consumed(bars.writeStream.foreachBatch(each), folders.checkpoint)
+    return each
+
+
+def live_index(bars: DataFrame, companies: DataFrame, folders: JobFolders) -> None:
+    """Index points per finished minute from a stream of bars."""
+    run_until_consumed(bars.writeStream.foreachBatch(index_step(companies, folders)), folders.checkpoint)
 
 
 def stream_index_points(spark: SparkSession, data_dir: str, files_per_batch: int | None = None,
                         folder: str | None = None) -> DataFrame:
     """The index level minute by minute from the live quote stream."""
     folders = JobFolders(spark, "stream_index_points", folder)
-    bars = minute_bars(quotes_by_minute(stream_table(spark, data_dir, "quote_ticks", files_per_batch)))
-    live_index(bars, Feeds(spark, data_dir).companies, folders)
+    each_finished_minute(stream_table(spark, data_dir, "quote_ticks", files_per_batch), folders,
+                         index_step(Feeds(spark, data_dir).companies, folders))
     return read_back(spark, folders.output, "bucket_start timestamp, points double, batch long").select(
         "bucket_start", "points")
 

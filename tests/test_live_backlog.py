@@ -33,7 +33,8 @@ def test_news_reactions_equal_brute_force(spark):
     assert {r.news_id: (r.quotes_after, r.first_price, r.last_price) for r in got.collect()} == want
 
 
-JOBS = [live.stream_related_news, live.stream_price_bars, alerts.stream_index_contribution]
+JOBS = [live.stream_related_news, live.stream_price_bars, alerts.stream_index_contribution,
+        alerts.stream_index_points]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
