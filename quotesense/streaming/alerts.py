@@ -17,7 +17,7 @@ from quotesense.functions.stats import change_ratio
 from quotesense.functions.sentiment import sentiment_label
 from quotesense.operators.index import index_series
 from quotesense.sources.tables import Feeds
-from quotesense.streaming.live import each_finished_minute, minute_bars, quotes_by_minute
+from quotesense.streaming.live import each_finished_minute
 from quotesense.streaming.runtime import JobFolders, read_back, run_until_consumed, stream_table
 from quotesense.streaming.snapshots import load_snapshot, save_snapshot, write_batch_output
 
@@ -142,10 +142,10 @@ def stream_index_contribution(spark: SparkSession, data_dir: str, files_per_batc
                                             "points_change double, share_of_move double, batch long").drop("batch")
 
 
-def spike_alerts(bars: DataFrame, folders: JobFolders, threshold: float = 0.05) -> None:
+def spike_alerts(quotes: DataFrame, folders: JobFolders, threshold: float = 0.05) -> None:
     """Alert when a minute close moves more than ``threshold`` against the ticker's
     previous minute bar of the same UTC date; each ticker's last bar is carried."""
-    spark = bars.sparkSession
+    spark = quotes.sparkSession
     state_dir = folders.sub("state/last_bar")
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -164,15 +164,14 @@ def spike_alerts(bars: DataFrame, folders: JobFolders, threshold: float = 0.05)
         last = rows.groupBy("ticker").agg(F.max_by(F.struct("bucket_start", "close"), "bucket_start").alias("b"))
         save_snapshot(last.select("ticker", "b.bucket_start", "b.close"), state_dir, batch_id)
 
-    run_until_consumed(bars.writeStream.foreachBatch(each), folders.checkpoint)
+    each_finished_minute(quotes, folders, each)
 
 
 def stream_price_spike_alerts(spark: SparkSession, data_dir: str, files_per_batch: int | None = None,
                               folder: str | None = None) -> DataFrame:
     """Minute closes more than five percent away from the previous minute bar."""
     folders = JobFolders(spark, "stream_price_spike_alerts", folder)
-    bars = minute_bars(quotes_by_minute(stream_table(spark, data_dir, "quote_ticks", files_per_batch)))
-    spike_alerts(bars, folders, 0.05)
+    spike_alerts(stream_table(spark, data_dir, "quote_ticks", files_per_batch), folders, 0.05)
     schema = ("ticker string, bucket_start timestamp, prev_close decimal(18,4), close decimal(18,4), "
               "ret double, batch long")
     return read_back(spark, folders.output, schema).select("ticker", "bucket_start", "prev_close", "close", "ret")

@@ -38,18 +38,6 @@ def live_news(news: DataFrame) -> DataFrame:
             .dropDuplicatesWithinWatermark(["news_id", "version"]))
 
 
-def quotes_by_minute(quotes: DataFrame) -> DataFrame:
-    """On-time priced quotes once each, with their minute as ``window``.
-
-    Copies share their ts, so they meet in one window.  Lateness is judged by the
-    window's end, which no on-time row can miss, and bars over these windows finish
-    in the same micro-batch.
-    """
-    return (on_time(quotes).filter(F.col("price").isNotNull()).withWatermark("ts", LATENESS)
-            .groupBy("quote_id", "ticker", F.window("ts", "1 minute"))
-            .agg(F.min("ts").alias("ts"), F.min("price").alias("price")))
-
-
 def each_finished_minute(quotes: DataFrame, folders: JobFolders, each: Callable[[DataFrame, int], None]) -> None:
     """Call ``each(bars, batch_id)`` with the one-minute bars that a micro-batch of a quote stream finishes.
 

@@ -34,7 +34,7 @@ def test_news_reactions_equal_brute_force(spark):
 
 
 JOBS = [live.stream_related_news, live.stream_price_bars, alerts.stream_index_contribution,
-        alerts.stream_index_points]
+        alerts.stream_index_points, alerts.stream_price_spike_alerts]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
