@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from quotesense import schemas
-from quotesense.streaming import alerts, live
+from quotesense.streaming import alerts, live, stateful
 
 START = dt.datetime(2024, 1, 2, 9, tzinfo=dt.timezone.utc)
 
@@ -33,8 +33,8 @@ def test_news_reactions_equal_brute_force(spark):
     assert {r.news_id: (r.quotes_after, r.first_price, r.last_price) for r in got.collect()} == want
 
 
-JOBS = [live.stream_related_news, live.stream_price_bars, alerts.stream_index_contribution,
-        alerts.stream_index_points, alerts.stream_price_spike_alerts]
+JOBS = [live.stream_related_news, live.stream_price_bars, alerts.stream_index_contribution, alerts.stream_index_points,
+        alerts.stream_price_spike_alerts, stateful.stream_company_moves]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
