@@ -1,4 +1,4 @@
-"""Live views computed with Spark's own streaming state.
+"""Live views of quotes, news and messages.
 
 Event time is the trade or publication time.  A row counts only when it is
 on time (received at most two minutes after its event time); the watermark
