@@ -104,14 +104,15 @@ def ngram_frequencies(docs: DataFrame, n: int) -> np.ndarray:
             for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts")):
                 totals[part] = totals.get(part, 0) + np.frombuffer(counts.as_py(), np.int64)
         if totals:
-            yield rows(totals.values(), list(totals))
+            most = np.iinfo(np.int32).max
+            yield rows([np.minimum(t, most).astype(np.int32) for t in totals.values()], list(totals))
 
     kinds = "part int, counts binary"
     summed = docs.select("text").mapInArrow(count, kinds).repartition("part").mapInArrow(add, kinds)
-    frequencies = np.zeros((COUNTER_PARTS, width), np.int64)
+    frequencies = np.zeros((COUNTER_PARTS, width), np.int32)
     for row in summed.collect():  # a fixed number of counters, whatever the corpus
-        frequencies[row.part] = np.frombuffer(row.counts, np.int64)
-    return np.minimum(frequencies.reshape(-1), np.iinfo(np.int32).max).astype(np.int32)
+        frequencies[row.part] = np.frombuffer(row.counts, np.int32)
+    return frequencies.reshape(-1)
 
 
 def profile(grams: np.ndarray) -> bytes:

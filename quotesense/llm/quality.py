@@ -23,6 +23,8 @@ from quotesense.llm.common import free_name, read_corpus
 
 CLASSES = 1 << 14
 WIDTH = 48
+#: Context vectors are added up in so many parts.
+VECTOR_PARTS = 16
 REPEATED = 0
 HIDDEN = 32
 NEIGHBOURS = 2
@@ -143,11 +145,26 @@ def context_vectors(docs: DataFrame) -> np.ndarray:
                         add()
                         n_waiting = 0
         add()
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
+        yield pa.RecordBatch.from_arrays([pa.array(range(VECTOR_PARTS), pa.int32()), pa.array(
+            [part.tobytes() for part in total.reshape(VECTOR_PARTS, -1)], pa.binary())], ["part", "vectors"])
 
-    rows = docs.select("text").repartition(8).mapInArrow(gather, "total binary").collect()
-    total = sum((np.frombuffer(r.total) for r in rows), np.zeros(size)).reshape(CLASSES, WIDTH)
-    return (total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1e-9)).astype(np.float32)
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, vectors in zip(batch.column("part").to_pylist(), batch.column("vectors")):
+                totals[part] = totals.get(part, 0) + np.frombuffer(vectors.as_py())
+        for part, total in totals.items():
+            total = total.reshape(-1, WIDTH)
+            unit = (total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1e-9)).astype(np.float32)
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([unit.tobytes()], pa.binary())],
+                                             ["part", "vectors"])
+
+    kinds = "part int, vectors binary"
+    summed = docs.select("text").repartition(8).mapInArrow(gather, kinds).repartition("part").mapInArrow(unite, kinds)
+    found = np.zeros((VECTOR_PARTS, size // VECTOR_PARTS), np.float32)
+    for row in summed.collect():  # each vector once, however many tasks counted
+        found[row.part] = np.frombuffer(row.vectors, np.float32)
+    return found.reshape(CLASSES, WIDTH)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> QualityModel:

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from quotesense.llm.quality import document_quality, fit_quality, held_out, score_quality
+from quotesense.llm.quality import CLASSES, WIDTH, context_vectors, document_quality, fit_quality, held_out, score_quality
 
 
 def test_held_out_accuracy(spark, sf001):
@@ -24,3 +24,16 @@ def test_odd_rows_and_labels(spark, odd_docs, no_docs):
     one_label = fit_quality(odd_docs, odd_docs.withColumn("quality", F.lit(1)))
     assert all(r.score > 0.5 for r in score_quality(odd_docs, one_label).collect())
     assert [r.h for r in spark.range(4).select(held_out(F.col("id")).alias("h")).collect()].count(None) == 0
+
+
+def test_word_vectors_are_collected_once(spark, odd_docs, monkeypatch):
+    received, collect = [], type(odd_docs).collect
+
+    def measured(df):
+        rows = collect(df)
+        received.extend(len(v) for row in rows for v in row if isinstance(v, (bytes, bytearray)))
+        return rows
+
+    monkeypatch.setattr(type(odd_docs), "collect", measured)
+    assert context_vectors(odd_docs).any()
+    assert sum(received) == CLASSES * WIDTH * 4
