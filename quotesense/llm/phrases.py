@@ -13,9 +13,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -33,6 +35,10 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 #: The sieve counts by so much of a hash: fewer bytes to shuffle, and few collisions below 10^11 different runs.
 #: A collision can only let a rare run pass.
 COUNTED_BITS = np.uint64((1 << 40) - 1)
+#: The first 12 of these bits name the part of the runs that are added up together.
+PART_SHIFT = np.uint64(28)
+#: A task adds up so many occurrences at once before it sends them on.
+HELD_RUNS = 1 << 22
 SALTS = 64
 
 
@@ -92,6 +98,28 @@ def run_hashes(lang: str, words: list[bytes], places: np.ndarray, sieve: np.ndar
     return runs
 
 
+def packed_runs(runs: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Ascending runs and their counts in a few bytes each: one row (``part``, ``runs``) for each part.
+
+    A part holds the gaps between its runs and the counts.  Their lowest bytes come first, then the next ones and so
+    on, so that the high bytes, nearly all 0, compress to nothing.
+    """
+    parts, first = np.unique(runs >> PART_SHIFT, return_index=True)
+    gaps = np.diff(runs, prepend=runs[:1])
+    gaps[first] = runs[first] & np.uint64((1 << int(PART_SHIFT)) - 1)
+    planes = np.stack([gaps.astype("<u4"), counts.astype("<u4")]).view(np.uint8).reshape(2, -1, 4).transpose(0, 2, 1).reshape(8, -1)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(parts.astype(np.int32)), pa.array([x.tobytes() for x in np.split(planes, first[1:], axis=1)], pa.binary())],
+        ["part", "runs"])
+
+
+def unpacked_runs(part: int, packed: bytes) -> np.ndarray:
+    """The runs of a part and their counts, as two rows."""
+    planes = np.frombuffer(packed, np.uint8).reshape(2, 4, -1).transpose(0, 2, 1)
+    gaps, counts = np.ascontiguousarray(planes).view("<u4")[..., 0].astype(np.int64)
+    return np.stack([gaps.cumsum() + (part << int(PART_SHIFT)), counts])
+
+
 def frequent_runs(texts: DataFrame, least: int, size: int, sieve: np.ndarray | None) -> np.ndarray:
     """A filter of the runs of ``size`` words with ``least`` occurrences or more; the first one holds single words too.
 
@@ -99,22 +127,36 @@ def frequent_runs(texts: DataFrame, least: int, size: int, sieve: np.ndarray | N
     windows are shuffled then, and results stay the same.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, held = [], 0
         for batch in batches:
             for lang, chunk in _by_language(batch):
                 for words, places in blocks(chunk):
                     found = run_hashes(lang, words, places, sieve, size)
-                    runs = np.concatenate([found[0], found[-1]] if sieve is None else found[-1:])
-                    runs, n = np.unique(runs[runs > 0] & COUNTED_BITS, return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(n)], ["run", "n"])
-
-    counted = texts.mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
-    return hash_filter(counted.filter(F.col("n") >= least).select(F.col("run").alias("hash")))
+                    for runs in [found[0], found[-1]] if sieve is None else found[-1:]:
+                        waiting.append(runs[runs > 0] & COUNTED_BITS)
+                        held += len(waiting[-1])
+                    if held > HELD_RUNS:
+                        yield packed_runs(*np.unique(np.concatenate(waiting), return_counts=True))
+                        waiting, held = [], 0
+        if held:
+            yield packed_runs(*np.unique(np.concatenate(waiting), return_counts=True))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch.column("part").to_pylist(), batch.column("runs")))
+        for part, group in groupby(rows, key=lambda row: row[0]):
+            runs, counts = np.concatenate([unpacked_runs(part, packed.as_py()) for _, packed in group], axis=1)
+            runs, at = np.unique(runs, return_inverse=True)
+            yield pa.RecordBatch.from_arrays([pa.array(runs[np.bincount(at, counts) >= least])], ["hash"])
+
+    counted = texts.mapInArrow(count, "part int, runs binary").repartition("part").sortWithinPartitions("part")
+    return hash_filter(counted.mapInArrow(add, "hash long"))
 
 
 def window_counts(texts: DataFrame, sieve: np.ndarray) -> DataFrame:
-    """Occurrences of every window ``w1`` to ``w4`` per ``lang``; an empty word is padding, also in place of a rare one."""
-    names = [f"w{k + 1}" for k in range(LONGEST)]
+    """Occurrences of every ``window`` per ``lang``: four words joined by spaces.
 
+    An empty word is padding, also in place of a rare one.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, chunk in _by_language(batch):
@@ -127,11 +169,11 @@ def window_counts(texts: DataFrame, sieve: np.ndarray) -> DataFrame:
                     new = np.flatnonzero(np.append(True, (table[:, 1:] != table[:, :-1]).any(axis=0))[:table.shape[1]])
                     n = np.diff(np.append(new, table.shape[1]))
                     known = pa.array([b"", *words[1:]], pa.binary())
+                    window = pc.binary_join_element_wise(*(known.take(pa.array(c[new])) for c in table), b" ")
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * len(n), pa.string()), *(known.take(pa.array(c[new])) for c in table), pa.array(n)],
-                        ["lang", *names, "n"])
+                        [pa.array([lang] * len(n), pa.string()), window, pa.array(n)], ["lang", "window", "n"])
 
-    return texts.mapInArrow(count, f"lang string, {', '.join(f'{c} binary' for c in names)}, n long")
+    return texts.mapInArrow(count, "lang string, window binary, n long")
 
 
 def phrase_frequencies(docs: DataFrame, least: int) -> DataFrame:
@@ -146,12 +188,14 @@ def phrase_frequencies(docs: DataFrame, least: int) -> DataFrame:
         sieve = found if sieve is None else sieve | found
     names = [f"w{k + 1}" for k in range(LONGEST)]
     # Summed up once before the roll-up, which takes every row to all its levels.
-    windows = window_counts(texts, sieve).groupBy("lang", *names).agg(F.sum("n").alias("n"))
+    windows = window_counts(texts, sieve).groupBy("lang", "window").agg(F.sum("n").alias("n"))
+    word = F.split(F.col("window").cast("string"), " ")
+    windows = windows.select("lang", *(word[k].alias(c) for k, c in enumerate(names)), "n")
     rolled = windows.rollup("lang", *names).agg(
         F.sum("n").alias("f"), F.grouping_id().alias("left_out"))
     # The levels leave out no word, the last one, the last two and so on: 0, 1, 3, 7, 15.
     size = LONGEST - F.bit_count("left_out")
-    words = F.array(*(F.col(c).cast("string") for c in names))
+    words = F.array(*names)
     phrase = F.array_join(F.slice(words, F.lit(1), F.greatest(size, F.lit(0))), " ")
     last = F.when(size > 0, F.try_element_at(words, F.greatest(size, F.lit(1))))
     return rolled.filter(size >= 0).filter((size == 0) | ((last != "") & (F.col("f") >= least))) \

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -14,7 +15,7 @@ from xxhash import xxh64_intdigest
 from quotesense.llm.importance import (Spans, bucket_counts, document_importance, importance_sample, importance_scores,
                                        intern, ranked_draw)
 from quotesense.llm.languages import document_languages, fit_languages, predict_languages
-from quotesense.llm.phrases import blocks, document_phrases, mined_phrases
+from quotesense.llm.phrases import COUNTED_BITS, blocks, document_phrases, mined_phrases, packed_runs, unpacked_runs
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -70,6 +71,16 @@ def test_phrases_of_odd_texts(spark, odd_docs, no_docs):
     assert mined_phrases(no_docs).count() == 0
 
 
+def test_counted_runs_are_shuffled_in_few_bytes():
+    random = np.random.default_rng(1)
+    runs = np.unique(random.integers(0, 1 << 63, 1_000_000, dtype=np.uint64) & COUNTED_BITS)
+    counts = random.choice([1, 1, 1, 1, 1, 1, 2, 70_000], len(runs))
+    rows = packed_runs(runs, counts).to_pylist()
+    found = np.concatenate([unpacked_runs(r["part"], r["runs"]) for r in rows], axis=1)
+    assert (found == [runs.astype(np.int64), counts]).all()
+    assert len(pa.compress(b"".join(r["runs"] for r in rows), "lz4", asbytes=True)) < 5 * len(runs)
+
+
 def test_blocks_of_long_texts_hold_every_word():
     texts = [b"a b " * 600_000, b"", b"c. " * 900_000, b"d"]
     found = Counter()
